@@ -156,3 +156,25 @@ def commit_documents_with_files(git_commits: DataFrame, changes: DataFrame, git_
     return commit_documents(git_commits).join(files, ["repo_id", "id"], "left").withColumn(
         "files", F.coalesce("files", empty)
     )
+
+
+def upsert_commit_docs(store: DataFrame, batch: DataFrame) -> DataFrame:
+    """Replace whole commit documents by (repo_id, id); stored keys not in the batch stay.
+
+    A key repeated in the batch keeps one document; applying a batch twice
+    gives the same rows.
+    """
+    key = ["repo_id", "id"]
+    fresh = batch.dropDuplicates(key)
+    return store.join(fresh.select(*key), key, "left_anti").unionByName(fresh.select(*store.columns))
+
+
+def upsert_file_docs(store: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Replace file documents by (repo_id, id) with the winning candidate of each id.
+
+    ``candidates`` carry ``priority``; the winner is chosen as in ``pick_winners``.
+    """
+    key = ["repo_id", "id"]
+    cols = ["repo_id", "id", "path", "branch", "text", "changed_commit_id"]
+    wins = pick_winners(candidates).select(*cols)
+    return store.select(*cols).join(wins.select(*key), key, "left_anti").unionByName(wins)
