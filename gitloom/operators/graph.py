@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +85,36 @@ def jump_table(git_commits: DataFrame, hops: int = DEFAULT_HOPS) -> DataFrame:
                 .select(F.col("x.repo_id").alias("repo_id"), F.col("x.src").alias("src"), F.col("y.dst").alias("dst"))
                 .distinct()
             )
-    return within
+    # Kept hash-partitioned and sorted on the walk's join key, so each frontier
+    # round shuffles only the frontier, never the table.  A checkpoint does not
+    # remember its partitioning, so the partitioned copy is persisted on top of
+    # it; a lost executor recomputes its blocks from the checkpoint files.
+    spark = git_commits.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = cut(within).repartition(parts, "repo_id", "src").sortWithinPartitions("repo_id", "src")
+    return persist_partitioned(table)
+
+
+def persist_partitioned(df: DataFrame) -> DataFrame:
+    """Persist ``df`` so that joins see its hash partitioning.
+
+    Adaptive execution may re-plan a cached query, so by default Spark hides a
+    cached plan's partitioning; the setting is switched off only while this
+    one plan is cached, and restored after.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    return out
 
 
 def ancestors(
@@ -107,7 +137,8 @@ def ancestors(
     visited = frontier
     for _ in range(MAX_ROUNDS):
         reached = (
-            frontier.join(jumps.withColumnRenamed("src", "commit_id"), ["repo_id", "commit_id"])
+            frontier.withColumnRenamed("commit_id", "src")
+            .join(jumps, ["repo_id", "src"])
             .select("repo_id", *labels, F.col("dst").alias("commit_id"))
             .distinct()
         )
@@ -205,9 +236,14 @@ def new_commits(tracked_branches, remote_refs, git_commits, hops: int = DEFAULT_
     return new_commits_from(jumps, git_commits, tracked_branches, heads)
 
 
-def abandoned_commits(tracked_branches, remote_refs, git_commits, commit_queue, hops: int = DEFAULT_HOPS) -> DataFrame:
-    """anc(checkpoints ∪ queued commits) minus anc(all tips), per repository."""
-    jumps = jump_table(git_commits, hops)
+def abandoned_commits(
+    tracked_branches, remote_refs, git_commits, commit_queue, hops: int = DEFAULT_HOPS, jumps: DataFrame | None = None
+) -> DataFrame:
+    """anc(checkpoints ∪ queued commits) minus anc(all tips), per repository.
+
+    ``jumps`` is a jump table already built for ``git_commits``, if any.
+    """
+    jumps = jumps if jumps is not None else jump_table(git_commits, hops)
     heads = branch_heads(tracked_branches, remote_refs)
     starts = (
         tracked_branches.where(F.col("indexed_commit_id").isNotNull())

@@ -49,17 +49,20 @@ def in_scope_branches(tracked_branches: DataFrame, repositories: DataFrame) -> D
     return tracked_branches.join(ids, "repo_id", "left_semi")
 
 
-def discover(t: Tables, now: datetime = DEFAULT_NOW, data_dir: str = DEFAULT_DATA_DIR) -> State:
+def discover(
+    t: Tables, now: datetime = DEFAULT_NOW, data_dir: str = DEFAULT_DATA_DIR, jumps: DataFrame | None = None
+) -> State:
     """Register requests, reconcile sync states and queue every commit not yet seen.
 
     Returns the new state; the file queue is passed through unchanged.
+    ``jumps`` is a jump table already built for the commits, if any.
     """
     registered = catalog.register_repositories(t.repositories, t.repo_requests, now, data_dir)
     reconciled = catalog.reconcile_sync_state(registered, t.mirror_probes, now)
     repositories = catalog.apply_sync_state(registered, reconciled)
     branches = in_scope_branches(catalog.register_branches(t.tracked_branches, t.repo_requests), registered)
     heads = graph.branch_heads(branches, t.remote_refs)
-    jumps = graph.jump_table(t.git_commits)
+    jumps = jumps if jumps is not None else graph.jump_table(t.git_commits)
     found = graph.new_commits_from(jumps, t.git_commits, branches, heads)
     queue = catalog.enqueue_commits(t.commit_queue, found)
     return State(repositories, branches, queue, t.file_queue)
@@ -128,14 +131,16 @@ def run_index(
     now: datetime = DEFAULT_NOW,
     data_dir: str = DEFAULT_DATA_DIR,
     state: State | None = None,
+    jumps: DataFrame | None = None,
 ) -> DataFrame:
     """One indexing run from the tables of ``t`` (and the documents under ``store_root``).
 
     Without a previous store every tip file is indexed, which is a rebuild;
     with one, only touched paths are rewritten.  Returns the file store written
-    to ``out_root``.
+    to ``out_root``.  The commit graph's jump table is built once per run.
     """
-    state = state or discover(t, now, data_dir)
+    jumps = jumps if jumps is not None else graph.jump_table(t.git_commits)
+    state = state or discover(t, now, data_dir, jumps=jumps)
     branches = cut(state.tracked_branches)
     heads = graph.branch_heads(branches, t.remote_refs)
 
@@ -161,7 +166,9 @@ def run_index(
     file_docs = prior_files.join(fresh.select(*key), key, "left_anti").unionByName(fresh)
 
     # Deletions: vanished or binary files, and commits abandoned by force-pushes.
-    removed = cut(maintenance.apply_deletions(branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, queue))
+    removed = cut(
+        maintenance.apply_deletions(branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, queue, jumps=jumps)
+    )
     gone_files = removed.where(F.col("doc_type") == "file").select("repo_id", "id")
     gone_commits = removed.where(F.col("doc_type") == "commit").select("repo_id", "id")
     file_docs = file_docs.join(gone_files, key, "left_anti")
@@ -276,9 +283,10 @@ def rebuild_repositories(
         repo_ids = corrupted_repositories(t.repositories)
     state = rebuild_state(t, repo_ids)
     heads = graph.branch_heads(state.tracked_branches, t.remote_refs)
-    found = graph.reachable(graph.jump_table(t.git_commits), t.git_commits, heads)
+    jumps = graph.jump_table(t.git_commits)
+    found = graph.reachable(jumps, t.git_commits, heads)
     state.commit_queue = catalog.enqueue_commits(state.commit_queue, found)
-    store = run_index(spark, _Only(t, state), out_root, None, now, state=state)
+    store = run_index(spark, _Only(t, state), out_root, None, now, state=state, jumps=jumps)
     return store.select("repo_id", "id", "path", "text", "changed_commit_id")
 
 

@@ -48,18 +48,30 @@ def ngram_match(
     """Documents holding any or all of a query's distinct grams in a field."""
     t = Tables(spark, root)
     if doc_type == "file":
-        postings = search.build_postings(file_store(t).select("repo_id", "id", field), None, fields=(field,))
+        docs = file_store(t).select("repo_id", "id", field)
     else:
-        commits = graph.distinct_commits(t.git_commits).select("repo_id", F.col("commit_id").alias("id"), "message")
-        postings = search.build_postings(None, commits)
-    return search.match(postings, search.query_frame(spark, queries), doc_type, field, mode)
+        docs = graph.distinct_commits(t.git_commits).select("repo_id", F.col("commit_id").alias("id"), "message")
+    return search.match_scan(docs, field, queries, mode)
 
 
-def find_string(spark: SparkSession, root: str, queries: Sequence[str] = DEFAULT_QUERIES, field: str = "text") -> DataFrame:
-    """Winning file documents whose field contains a query, as a substring scan finds them."""
+def find_string(
+    spark: SparkSession,
+    root: str,
+    queries: Sequence[str] = DEFAULT_QUERIES,
+    field: str = "text",
+    postings_root: str | None = None,
+) -> DataFrame:
+    """Winning file documents whose field contains a query, as a substring scan finds them.
+
+    With ``postings_root`` (a store folder written by an indexing run) the
+    stored postings narrow the candidates first; without it the documents are
+    scanned once for all queries together.
+    """
     t = Tables(spark, root)
     store = file_store(t).select("repo_id", "id", "path", *([field] if field != "path" else []))
-    postings = search.build_postings(store, None, fields=(field,))
+    postings = None
+    if postings_root is not None:
+        postings = spark.read.parquet(f"{postings_root.rstrip('/')}/postings.parquet")
     hits = search.find_string(store, postings, queries, field=field)
     return hits.select("query", "repo_id", "id", "path")
 
@@ -70,8 +82,7 @@ def ranked_search(
     """Best k winning file documents per query by BM25 over n-grams."""
     t = Tables(spark, root)
     store = file_store(t).select("repo_id", "id", "path", *([field] if field != "path" else []))
-    postings = search.build_postings(store, None, fields=(field,))
-    scores = search.bm25(postings, search.query_frame(spark, queries), "file", field)
+    scores = search.bm25_scan(store, field, queries)
     best = search.top_k(scores, k)
     return best.join(store.select("repo_id", "id", "path"), ["repo_id", "id"]).select(
         "query", F.col("rank").cast("int").alias("rank"), "repo_id", "id", "path", "score"
@@ -84,8 +95,7 @@ def rank_commit_messages(
     """Best k commits per query by BM25 over the n-grams of their messages."""
     t = Tables(spark, root)
     commits = graph.distinct_commits(t.git_commits).select("repo_id", F.col("commit_id").alias("id"), "message")
-    postings = search.build_postings(None, commits)
-    scores = search.bm25(postings, search.query_frame(spark, queries), "commit", "message")
+    scores = search.bm25_scan(commits, "message", queries)
     return search.top_k(scores, k).select(
         "query", F.col("rank").cast("int").alias("rank"), "repo_id", F.col("id").alias("commit_id"), "score"
     )
