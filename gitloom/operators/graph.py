@@ -13,7 +13,8 @@ near-uniform hashes, so no single repository lands in one task.  Each round is
 checkpointed, so lineage stays short and a lost executor redoes one round.
 
 Nothing here collects to the driver or builds all ancestor pairs: the jump
-table is bounded by ``commits * (hops + 1)`` for linear history.
+table holds at most ``MAX_GROWTH`` rows per commit and link; a merge-heavy
+history gets fewer steps per round instead of a larger table.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from pyspark.sql import functions as F
 from gitloom.checkpoints import cut
 
 DEFAULT_HOPS = 32
+# Largest jump table, in rows per commit and parent link of the history; a
+# linear history (one link per commit) reaches the full 32 steps at 33 rows per
+# commit, within this bound.
+MAX_GROWTH = 24
 # Guard against corrupt input that would never converge.
 MAX_ROUNDS = 1_000_000
 
@@ -58,16 +63,20 @@ def present_links(git_commits: DataFrame) -> DataFrame:
     )
 
 
-def jump_table(git_commits: DataFrame, hops: int = DEFAULT_HOPS) -> DataFrame:
-    """(repo_id, src, dst): dst is src or an ancestor of src within ``hops`` steps.
+def jump_table(git_commits: DataFrame, hops: int = DEFAULT_HOPS, max_growth: int = MAX_GROWTH) -> DataFrame:
+    """(repo_id, src, dst): dst is src or an ancestor of src within some number of steps.
 
     Built by doubling: within(2d) = within(d) ∪ exact(d) ∘ within(d), and
     exact(2d) = exact(d) ∘ exact(d), where exact(d) holds pairs joined by some
-    path of exactly d links.
+    path of exactly d links.  Doubling stops at ``hops`` steps, or earlier
+    when the next table would hold more than ``max_growth`` rows per commit
+    and link: merge-heavy histories have many ancestors within a few steps,
+    and a bounded table only means a few more walk rounds.
     """
     links = present_links(git_commits)
     selfs = commit_nodes(git_commits).select("repo_id", F.col("commit_id").alias("src"), F.col("commit_id").alias("dst"))
     within = cut(links.unionByName(selfs).distinct())
+    limit = max_growth * within.count()
     exact = links
     reach = 1
     while reach < hops:
@@ -76,7 +85,10 @@ def jump_table(git_commits: DataFrame, hops: int = DEFAULT_HOPS) -> DataFrame:
             .join(within.alias("y"), (F.col("x.repo_id") == F.col("y.repo_id")) & (F.col("x.dst") == F.col("y.src")))
             .select(F.col("x.repo_id").alias("repo_id"), F.col("x.src").alias("src"), F.col("y.dst").alias("dst"))
         )
-        within = cut(within.unionByName(step).distinct())
+        wider = cut(within.unionByName(step).distinct())
+        if wider.count() > limit:
+            break
+        within = wider
         reach *= 2
         if reach < hops:
             exact = cut(
@@ -89,10 +101,8 @@ def jump_table(git_commits: DataFrame, hops: int = DEFAULT_HOPS) -> DataFrame:
     # round shuffles only the frontier, never the table.  A checkpoint does not
     # remember its partitioning, so the partitioned copy is persisted on top of
     # it; a lost executor recomputes its blocks from the checkpoint files.
-    spark = git_commits.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = cut(within).repartition(parts, "repo_id", "src").sortWithinPartitions("repo_id", "src")
-    return persist_partitioned(table)
+    parts = int(git_commits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return persist_partitioned(within.repartition(parts, "repo_id", "src").sortWithinPartitions("repo_id", "src"))
 
 
 def persist_partitioned(df: DataFrame) -> DataFrame:

@@ -107,3 +107,22 @@ def test_abandoned_after_force_push(spark):
     )
     got = {r.commit_id for r in history.abandoned_commits(spark, root).collect()}
     assert got == {hexid("lost1"), hexid("lost2")}
+
+
+def test_bounded_jump_table_walks_the_same(spark):
+    """A merge-heavy history with a tight table bound still gives every ancestor."""
+    from gitloom.operators import graph
+    from gitloom.sources.tables import schema
+
+    rows, prev = [], None
+    for i in range(60):
+        side = hexid(f"side{i}")
+        rows.append(commit(REPO, side, [prev] if prev else [], 2 * i))
+        main = hexid(f"main{i}")
+        rows.append(commit(REPO, main, [prev, side] if prev else [side], 2 * i + 1))
+        prev = main
+    gc = spark.createDataFrame(rows, schema("git_commits"))
+    heads = spark.createDataFrame([(REPO, "main", prev)], "repo_id STRING, name STRING, tip_id STRING")
+    jumps = graph.jump_table(gc, max_growth=2)
+    got = {r.commit_id for r in graph.reachable(jumps, gc, heads).collect()}
+    assert got == brute_anc(rows, REPO, [prev])
