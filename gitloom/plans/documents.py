@@ -134,3 +134,24 @@ def export_file_documents_json(spark: SparkSession, root: str, out_dir: str | No
     )
     json_lines.write_documents(rows, "file", out_dir)
     return json_lines.read_documents(spark, out_dir)
+
+
+def index_size_report(spark: SparkSession, root: str) -> DataFrame:
+    """Size of each repository's share of the index: (repo_id, commit_docs, file_docs, text_chars).
+
+    Commit documents count distinct commits; file documents are the winning
+    documents at the tracked tips and ``text_chars`` their decoded length in
+    code points, for sizing the search server.
+    """
+    t = Tables(spark, root)
+    commits = graph.distinct_commits(t.git_commits).groupBy("repo_id").agg(F.count(F.lit(1)).alias("commit_docs"))
+    store = docs.winning_file_documents(t.tracked_branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs)
+    files = store.groupBy("repo_id").agg(
+        F.count(F.lit(1)).alias("file_docs"), F.sum(F.char_length("text")).cast("bigint").alias("text_chars")
+    )
+    return commits.join(files, "repo_id", "full_outer").select(
+        "repo_id",
+        F.coalesce("commit_docs", F.lit(0)).cast("bigint").alias("commit_docs"),
+        F.coalesce("file_docs", F.lit(0)).cast("bigint").alias("file_docs"),
+        F.coalesce("text_chars", F.lit(0)).cast("bigint").alias("text_chars"),
+    )

@@ -172,3 +172,23 @@ def validate_git_objects(spark: SparkSession, root: str, out_dir: str | None = N
             df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
         quarantine.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/quarantine.parquet")
     return quarantine
+
+
+def branch_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Commits per UTC month reachable from each tracked remote tip: (repo_id, name, month, commits).
+
+    An overview of how active each indexed branch has been; the per-branch
+    walk is the same as for ``reachable_commits_per_branch``.
+    """
+    t = Tables(spark, root)
+    heads = graph.branch_heads(t.tracked_branches, t.remote_refs)
+    reach = graph.reachable(graph.jump_table(t.git_commits), t.git_commits, heads, per_branch=True)
+    times = graph.distinct_commits(t.git_commits).select("repo_id", "commit_id", "epoch_seconds")
+    # Days since the epoch make the month independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.col("epoch_seconds") / F.lit(86400)).cast("int"))
+    month = F.date_format(day, "yyyy-MM")
+    return (
+        reach.join(times, ["repo_id", "commit_id"])
+        .groupBy("repo_id", "name", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("commits"))
+    )
