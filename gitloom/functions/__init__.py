@@ -6,12 +6,13 @@ the JVM; none of them is a Python UDF.
 
 from gitloom.functions.blobs import decode_text, is_binary, is_valid_text
 from gitloom.functions.dates import rfc3339
-from gitloom.functions.grams import grams, identifiers, keywords
+from gitloom.functions.grams import gram_bag, grams, identifiers, keywords
 from gitloom.functions.ids import file_id, mirror_path, repo_id
 
 __all__ = [
     "decode_text",
     "file_id",
+    "gram_bag",
     "grams",
     "identifiers",
     "is_binary",

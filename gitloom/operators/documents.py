@@ -53,6 +53,15 @@ def blob_flags(git_blobs: DataFrame) -> DataFrame:
     ).dropDuplicates(["blob_id"])
 
 
+def wanted_flags(git_blobs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(blob_id, is_binary, size) of the ``wanted`` ids (column blob_id).
+
+    Flags are computed inside the scan and only ids and flags are shuffled:
+    the blob bytes never leave the task that read them.
+    """
+    return blob_flags(git_blobs).join(wanted.select("blob_id").distinct(), "blob_id", "left_semi")
+
+
 def blob_texts(git_blobs: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """(blob_id, text, valid) for text blobs, optionally only the ``wanted`` ids."""
     blobs = git_blobs
@@ -73,7 +82,7 @@ def branch_priority(tracked_branches: DataFrame) -> DataFrame:
 def text_candidates(tracked_branches, remote_refs, git_commits, git_trees, git_blobs) -> DataFrame:
     """Text blobs at each tracked tip: (repo_id, branch, path, id, object_id, tip_id, priority)."""
     blobs = tip_blobs(tracked_branches, remote_refs, git_commits, git_trees)
-    flags = blob_flags(git_blobs.join(blobs.select(F.col("object_id").alias("blob_id")).distinct(), "blob_id", "left_semi"))
+    flags = wanted_flags(git_blobs, blobs.select(F.col("object_id").alias("blob_id")))
     return (
         blobs.join(flags.where(~F.col("is_binary")).select(F.col("blob_id").alias("object_id")), "object_id")
         .join(branch_priority(tracked_branches), ["repo_id", "name"])
