@@ -141,25 +141,41 @@ def ancestors(
     gets its own ancestor set.
     """
     keys = ["repo_id", *labels, "commit_id"]
+    spark = git_commits.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = commit_nodes(git_commits)
-    frontier = cut(starts.select(*keys).join(nodes, ["repo_id", "commit_id"], "left_semi").distinct())
-    parts = [frontier]
-    visited = frontier
-    for _ in range(MAX_ROUNDS):
-        reached = (
-            frontier.withColumnRenamed("commit_id", "src")
-            .join(jumps, ["repo_id", "src"])
-            .select("repo_id", *labels, F.col("dst").alias("commit_id"))
-            .distinct()
-        )
-        fresh = cut(reached.join(visited, keys, "left_anti"))
-        if fresh.isEmpty():
-            break
-        parts.append(fresh)
-        visited = cut(visited.unionByName(fresh)) if len(parts) % 8 == 0 else visited.unionByName(fresh)
-        frontier = fresh
-    else:
-        raise RuntimeError("ancestor walk did not converge")
+
+    def settle(df: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        # A reliable checkpoint for recovery, and a persisted copy partitioned on
+        # the walk key so later anti joins against it move only the new rows.
+        saved = cut(df.repartition(n_parts, *keys))
+        held = persist_partitioned(saved.repartition(n_parts, *keys).sortWithinPartitions(*keys))
+        return saved, held, held.count()
+
+    saved, held, size = settle(starts.select(*keys).join(nodes, ["repo_id", "commit_id"], "left_semi").distinct())
+    parts, held_parts = [saved], [held]
+    frontier = held
+    try:
+        for _ in range(MAX_ROUNDS):
+            if size == 0:
+                break
+            fresh = (
+                frontier.withColumnRenamed("commit_id", "src")
+                .join(jumps, ["repo_id", "src"])
+                .select("repo_id", *labels, F.col("dst").alias("commit_id"))
+                .distinct()
+            )
+            for seen in held_parts:
+                fresh = fresh.join(seen, keys, "left_anti")
+            saved, held, size = settle(fresh)
+            parts.append(saved)
+            held_parts.append(held)
+            frontier = held
+        else:
+            raise RuntimeError("ancestor walk did not converge")
+    finally:
+        for held in held_parts:
+            held.unpersist()
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
