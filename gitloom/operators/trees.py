@@ -30,6 +30,20 @@ MAX_DEPTH = 4096
 EMPTY_TREE = ""
 
 
+def held_entries(entries: DataFrame) -> DataFrame:
+    """``entries`` held hash-partitioned and sorted on (repo_id, tree_id) for one descent.
+
+    Every level of a descent joins its frontier with the entries; held this
+    way, a level shuffles only its frontier.  Callers unpersist it when the
+    descent ends.
+    """
+    from gitloom.operators.graph import persist_partitioned
+
+    n_parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = entries.repartition(n_parts, "repo_id", "tree_id").sortWithinPartitions("repo_id", "tree_id")
+    return persist_partitioned(keyed)
+
+
 def tree_entries(git_trees: DataFrame, raw: bool = False) -> DataFrame:
     """Distinct entries.  With ``raw`` the name stays binary; otherwise only
     valid UTF-8 names are kept, as strings."""
@@ -48,31 +62,35 @@ def flatten(roots: DataFrame, entries: DataFrame, raw: bool = False) -> DataFram
     """
     roots = roots.select("repo_id", "root_tree_id").distinct()
     sep = F.lit(bytearray(b"/")) if raw else F.lit("/")
-    ent = entries.select("repo_id", "tree_id", "name", "kind", "object_id", "mode")
-    level = cut(
-        roots.join(ent.withColumnRenamed("tree_id", "root_tree_id"), ["repo_id", "root_tree_id"])
-        .select("repo_id", "root_tree_id", F.col("name").alias("path"), "kind", "object_id", "mode")
-    )
-    parts = [level]
-    for _ in range(MAX_DEPTH):
-        frontier = level.where(F.col("kind") == "tree").select(
-            "repo_id", "root_tree_id", F.col("path").alias("prefix"), F.col("object_id").alias("tree_id")
-        )
+    ent = held_entries(entries.select("repo_id", "tree_id", "name", "kind", "object_id", "mode"))
+    try:
         level = cut(
-            frontier.join(ent, ["repo_id", "tree_id"]).select(
-                "repo_id",
-                "root_tree_id",
-                F.concat("prefix", sep, "name").alias("path"),
-                "kind",
-                "object_id",
-                "mode",
-            )
+            roots.withColumnRenamed("root_tree_id", "tree_id")
+            .join(ent, ["repo_id", "tree_id"])
+            .select("repo_id", F.col("tree_id").alias("root_tree_id"), F.col("name").alias("path"), "kind", "object_id", "mode")
         )
-        if level.isEmpty():
-            break
-        parts.append(level)
-    else:
-        raise RuntimeError("tree descent did not converge")
+        parts = [level]
+        for _ in range(MAX_DEPTH):
+            frontier = level.where(F.col("kind") == "tree").select(
+                "repo_id", "root_tree_id", F.col("path").alias("prefix"), F.col("object_id").alias("tree_id")
+            )
+            level = cut(
+                frontier.join(ent, ["repo_id", "tree_id"]).select(
+                    "repo_id",
+                    "root_tree_id",
+                    F.concat("prefix", sep, "name").alias("path"),
+                    "kind",
+                    "object_id",
+                    "mode",
+                )
+            )
+            if level.isEmpty():
+                break
+            parts.append(level)
+        else:
+            raise RuntimeError("tree descent did not converge")
+    finally:
+        ent.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -91,20 +109,23 @@ def reachable_trees(roots: DataFrame, entries: DataFrame) -> DataFrame:
     """
     visited = cut(roots.select("repo_id", "tree_id").distinct())
     frontier = visited
-    subtrees = entries.where(F.col("kind") == "tree").select("repo_id", "tree_id", "object_id")
-    for _ in range(MAX_DEPTH):
-        nxt = cut(
-            frontier.join(subtrees, ["repo_id", "tree_id"])
-            .select("repo_id", F.col("object_id").alias("tree_id"))
-            .distinct()
-            .join(visited, ["repo_id", "tree_id"], "left_anti")
-        )
-        if nxt.isEmpty():
-            break
-        visited = cut(visited.unionByName(nxt))
-        frontier = nxt
-    else:
-        raise RuntimeError("tree descent did not converge")
+    subtrees = held_entries(entries.where(F.col("kind") == "tree").select("repo_id", "tree_id", "object_id"))
+    try:
+        for _ in range(MAX_DEPTH):
+            nxt = cut(
+                frontier.join(subtrees, ["repo_id", "tree_id"])
+                .select("repo_id", F.col("object_id").alias("tree_id"))
+                .distinct()
+                .join(visited, ["repo_id", "tree_id"], "left_anti")
+            )
+            if nxt.isEmpty():
+                break
+            visited = cut(visited.unionByName(nxt))
+            frontier = nxt
+        else:
+            raise RuntimeError("tree descent did not converge")
+    finally:
+        subtrees.unpersist()
     return visited
 
 
@@ -119,7 +140,9 @@ def diff_tree_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     or addition of the blob plus the folder's contents.
     """
     keys = ["repo_id", "old_root", "new_root", "prefix"]
-    ent = entries.select("repo_id", "tree_id", "name", "kind", "object_id")
+    ent = held_entries(entries.select("repo_id", "tree_id", "name", "kind", "object_id"))
+    ent_old = ent.withColumnRenamed("kind", "o_kind").withColumnRenamed("object_id", "o_id")
+    ent_new = ent.withColumnRenamed("kind", "n_kind").withColumnRenamed("object_id", "n_id")
     state = cut(
         pairs.select("repo_id", "old_root", "new_root")
         .distinct()
@@ -134,53 +157,56 @@ def diff_tree_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
         )
     )
     parts = []
-    for _ in range(MAX_DEPTH):
-        old = state.join(
-            ent.select("repo_id", F.col("tree_id").alias("old_tree"), "name", F.col("kind").alias("o_kind"), F.col("object_id").alias("o_id")),
-            ["repo_id", "old_tree"],
-        ).drop("old_tree", "new_tree")
-        new = state.join(
-            ent.select("repo_id", F.col("tree_id").alias("new_tree"), "name", F.col("kind").alias("n_kind"), F.col("object_id").alias("n_id")),
-            ["repo_id", "new_tree"],
-        ).drop("old_tree", "new_tree")
-        both = old.join(new, [*keys, "name"], "full_outer").where(
-            ~((F.col("o_kind") == F.col("n_kind")) & (F.col("o_id") == F.col("n_id"))) | F.col("o_id").isNull() | F.col("n_id").isNull()
-        )
-        both = cut(
-            both.withColumn(
-                "path", F.when(F.col("prefix") == "", F.col("name")).otherwise(F.concat("prefix", F.lit("/"), "name"))
-            ).drop("name")
-        )
-        o_blob = F.coalesce(F.col("o_kind") == "blob", F.lit(False))
-        n_blob = F.coalesce(F.col("n_kind") == "blob", F.lit(False))
-        o_tree = F.coalesce(F.col("o_kind") == "tree", F.lit(False))
-        n_tree = F.coalesce(F.col("n_kind") == "tree", F.lit(False))
-        changes = both.where(o_blob | n_blob).select(
-            "repo_id",
-            "old_root",
-            "new_root",
-            "path",
-            F.when(o_blob & n_blob, F.lit("Modified")).when(o_blob, F.lit("Deleted")).otherwise(F.lit("Added")).alias("status"),
-            F.when(o_blob, F.col("o_id")).alias("old_id"),
-            F.when(n_blob, F.col("n_id")).alias("new_id"),
-        )
-        # A blob on both sides with other ids is one Modified row; a blob facing
-        # a non-blob is a lone Deleted or Added.
-        parts.append(changes)
-        state = cut(
-            both.where(o_tree | n_tree).select(
-                "repo_id",
-                "old_root",
-                "new_root",
-                F.col("path").alias("prefix"),
-                F.when(o_tree, F.col("o_id")).otherwise(F.lit(EMPTY_TREE)).alias("old_tree"),
-                F.when(n_tree, F.col("n_id")).otherwise(F.lit(EMPTY_TREE)).alias("new_tree"),
+    o_blob = F.coalesce(F.col("o_kind") == "blob", F.lit(False))
+    n_blob = F.coalesce(F.col("n_kind") == "blob", F.lit(False))
+    o_tree = F.coalesce(F.col("o_kind") == "tree", F.lit(False))
+    n_tree = F.coalesce(F.col("n_kind") == "tree", F.lit(False))
+    try:
+        for _ in range(MAX_DEPTH):
+            old = (
+                state.drop("new_tree").withColumnRenamed("old_tree", "tree_id").join(ent_old, ["repo_id", "tree_id"]).drop("tree_id")
             )
-        )
-        if state.isEmpty():
-            break
-    else:
-        raise RuntimeError("tree descent did not converge")
+            new = (
+                state.drop("old_tree").withColumnRenamed("new_tree", "tree_id").join(ent_new, ["repo_id", "tree_id"]).drop("tree_id")
+            )
+            differs = ~((F.col("o_kind") == F.col("n_kind")) & (F.col("o_id") == F.col("n_id")))
+            both = old.join(new, [*keys, "name"], "full_outer").where(
+                differs | F.col("o_id").isNull() | F.col("n_id").isNull()
+            )
+            both = cut(
+                both.withColumn(
+                    "path", F.when(F.col("prefix") == "", F.col("name")).otherwise(F.concat("prefix", F.lit("/"), "name"))
+                ).drop("name")
+            )
+            # A blob on both sides with other ids is one Modified row; a blob facing
+            # a non-blob is a lone Deleted or Added.
+            parts.append(
+                both.where(o_blob | n_blob).select(
+                    "repo_id",
+                    "old_root",
+                    "new_root",
+                    "path",
+                    F.when(o_blob & n_blob, F.lit("Modified")).when(o_blob, F.lit("Deleted")).otherwise(F.lit("Added")).alias("status"),
+                    F.when(o_blob, F.col("o_id")).alias("old_id"),
+                    F.when(n_blob, F.col("n_id")).alias("new_id"),
+                )
+            )
+            state = cut(
+                both.where(o_tree | n_tree).select(
+                    "repo_id",
+                    "old_root",
+                    "new_root",
+                    F.col("path").alias("prefix"),
+                    F.when(o_tree, F.col("o_id")).otherwise(F.lit(EMPTY_TREE)).alias("old_tree"),
+                    F.when(n_tree, F.col("n_id")).otherwise(F.lit(EMPTY_TREE)).alias("new_tree"),
+                )
+            )
+            if state.isEmpty():
+                break
+        else:
+            raise RuntimeError("tree descent did not converge")
+    finally:
+        ent.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
