@@ -105,8 +105,8 @@ def jump_table(git_commits: DataFrame, hops: int = DEFAULT_HOPS, max_growth: int
     return persist_partitioned(within.repartition(parts, "repo_id", "src").sortWithinPartitions("repo_id", "src"))
 
 
-def persist_partitioned(df: DataFrame) -> DataFrame:
-    """Persist ``df`` so that joins see its hash partitioning.
+def persist_partitioned(df: DataFrame, with_count: bool = False):
+    """Persist ``df`` so that joins see its hash partitioning (and its row count on request).
 
     Adaptive execution may re-plan a cached query, so by default Spark hides a
     cached plan's partitioning; the setting is switched off only while this
@@ -118,13 +118,13 @@ def persist_partitioned(df: DataFrame) -> DataFrame:
     spark.conf.set(key, "false")
     try:
         out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out.count()
+        size = out.count()
     finally:
         if before is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-    return out
+    return (out, size) if with_count else out
 
 
 def ancestors(
@@ -146,11 +146,13 @@ def ancestors(
     nodes = commit_nodes(git_commits)
 
     def settle(df: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        # A reliable checkpoint for recovery, and a persisted copy partitioned on
-        # the walk key so later anti joins against it move only the new rows.
-        saved = cut(df.repartition(n_parts, *keys))
-        held = persist_partitioned(saved.repartition(n_parts, *keys).sortWithinPartitions(*keys))
-        return saved, held, held.count()
+        # A reliable checkpoint for recovery, and a persisted copy of it held
+        # partitioned on the walk key, so later anti joins against it move only
+        # the new rows.  The copy is built from the checkpoint, never from the
+        # round's plan, so every round starts from a one-step plan.
+        saved = cut(df)
+        held, size = persist_partitioned(saved.repartition(n_parts, *keys).sortWithinPartitions(*keys), with_count=True)
+        return saved, held, size
 
     saved, held, size = settle(starts.select(*keys).join(nodes, ["repo_id", "commit_id"], "left_semi").distinct())
     parts, held_parts = [saved], [held]
