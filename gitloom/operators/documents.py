@@ -79,9 +79,13 @@ def branch_priority(tracked_branches: DataFrame) -> DataFrame:
     return tracked_branches.groupBy("repo_id", "name").agg(F.min("priority").alias("priority"))
 
 
-def text_candidates(tracked_branches, remote_refs, git_commits, git_trees, git_blobs) -> DataFrame:
-    """Text blobs at each tracked tip: (repo_id, branch, path, id, object_id, tip_id, priority)."""
-    blobs = tip_blobs(tracked_branches, remote_refs, git_commits, git_trees)
+def text_candidates(tracked_branches, remote_refs, git_commits, git_trees, git_blobs, blobs: DataFrame | None = None) -> DataFrame:
+    """Text blobs at each tracked tip: (repo_id, branch, path, id, object_id, tip_id, priority).
+
+    ``blobs`` is the tips' blob listing (``tip_blobs``) when already computed.
+    """
+    if blobs is None:
+        blobs = tip_blobs(tracked_branches, remote_refs, git_commits, git_trees)
     flags = wanted_flags(git_blobs, blobs.select(F.col("object_id").alias("blob_id")))
     return (
         blobs.join(flags.where(~F.col("is_binary")).select(F.col("blob_id").alias("object_id")), "object_id")

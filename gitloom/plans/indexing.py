@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gitloom.checkpoints import cut, work_dir
-from gitloom.operators import catalog, graph, maintenance, search
+from gitloom.operators import catalog, graph, maintenance, search, trees
 from gitloom.operators import documents as docs
 from gitloom.plans.catalog import (
     DEFAULT_DATA_DIR,
@@ -104,9 +104,9 @@ def read_store(spark: SparkSession, store_root: str | None, name: str) -> DataFr
     return spark.read.parquet(table_path(store_root, name))
 
 
-def file_candidates(branches: DataFrame, t: Tables) -> DataFrame:
+def file_candidates(branches: DataFrame, t: Tables, tips: DataFrame | None = None) -> DataFrame:
     """Text blobs at every tracked tip, with the branch's priority."""
-    return docs.text_candidates(branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs)
+    return docs.text_candidates(branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, blobs=tips)
 
 
 def touched_paths(branches: DataFrame, t: Tables) -> DataFrame:
@@ -114,10 +114,10 @@ def touched_paths(branches: DataFrame, t: Tables) -> DataFrame:
     return branch_changes(branches, t.remote_refs, t.git_commits, t.git_trees)
 
 
-def incremental_documents(branches: DataFrame, t: Tables) -> DataFrame:
+def incremental_documents(branches: DataFrame, t: Tables, tips: DataFrame | None = None) -> DataFrame:
     """File documents of the touched paths, each from the winning branch holding it as text."""
     touched = touched_paths(branches, t).select("repo_id", "path").distinct()
-    cands = file_candidates(branches, t).join(touched, ["repo_id", "path"], "left_semi")
+    cands = file_candidates(branches, t, tips).join(touched, ["repo_id", "path"], "left_semi")
     return docs.with_text(docs.pick_winners(cands), t.git_blobs).select(
         "repo_id", "id", "path", "branch", "text", F.col("tip_id").alias("changed_commit_id")
     )
@@ -143,6 +143,8 @@ def run_index(
     state = state or discover(t, now, data_dir, jumps=jumps)
     branches = cut(state.tracked_branches)
     heads = graph.branch_heads(branches, t.remote_refs)
+    # Every blob at every tracked tip, listed once for documents and deletions.
+    tips = cut(trees.tip_blobs(branches, t.remote_refs, t.git_commits, t.git_trees))
 
     # Commit documents for every queued commit that is not Indexed yet.
     queue = cut(state.commit_queue)
@@ -157,17 +159,19 @@ def run_index(
     prior_files = read_store(spark, store_root, "file_docs")
     if prior_files is None:
         prior_files = spark.createDataFrame([], ", ".join(f"{c} STRING" for c in FILE_STORE_COLUMNS))
-        fresh = docs.with_text(docs.pick_winners(file_candidates(branches, t)), t.git_blobs).select(
+        fresh = docs.with_text(docs.pick_winners(file_candidates(branches, t, tips)), t.git_blobs).select(
             "repo_id", "id", "path", "branch", "text", F.col("tip_id").alias("changed_commit_id")
         )
     else:
-        fresh = incremental_documents(branches, t)
+        fresh = incremental_documents(branches, t, tips)
     key = ["repo_id", "id"]
     file_docs = prior_files.join(fresh.select(*key), key, "left_anti").unionByName(fresh)
 
     # Deletions: vanished or binary files, and commits abandoned by force-pushes.
     removed = cut(
-        maintenance.apply_deletions(branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, queue, jumps=jumps)
+        maintenance.apply_deletions(
+            branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, queue, jumps=jumps, tips=tips
+        )
     )
     gone_files = removed.where(F.col("doc_type") == "file").select("repo_id", "id")
     gone_commits = removed.where(F.col("doc_type") == "commit").select("repo_id", "id")
