@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 from gitloom.checkpoints import cut
 
 DEFAULT_HOPS = 32
+# Tables with more rows than this are held hash-partitioned on their join key
+# for the length of a walk; smaller ones are left to adaptive execution, which
+# broadcasts them or shuffles them cheaply.
+HOLD_ROWS = 1_000_000
 # Largest jump table, in rows per commit and parent link of the history; a
 # linear history (one link per commit) reaches the full 32 steps at 33 rows per
 # commit, within this bound.
@@ -76,7 +80,8 @@ def jump_table(git_commits: DataFrame, hops: int = DEFAULT_HOPS, max_growth: int
     links = present_links(git_commits)
     selfs = commit_nodes(git_commits).select("repo_id", F.col("commit_id").alias("src"), F.col("commit_id").alias("dst"))
     within = cut(links.unionByName(selfs).distinct())
-    limit = max_growth * within.count()
+    size = within.count()
+    limit = max_growth * size
     exact = links
     reach = 1
     while reach < hops:
@@ -86,9 +91,10 @@ def jump_table(git_commits: DataFrame, hops: int = DEFAULT_HOPS, max_growth: int
             .select(F.col("x.repo_id").alias("repo_id"), F.col("x.src").alias("src"), F.col("y.dst").alias("dst"))
         )
         wider = cut(within.unionByName(step).distinct())
-        if wider.count() > limit:
+        wider_size = wider.count()
+        if wider_size > limit:
             break
-        within = wider
+        within, size = wider, wider_size
         reach *= 2
         if reach < hops:
             exact = cut(
@@ -101,6 +107,8 @@ def jump_table(git_commits: DataFrame, hops: int = DEFAULT_HOPS, max_growth: int
     # round shuffles only the frontier, never the table.  A checkpoint does not
     # remember its partitioning, so the partitioned copy is persisted on top of
     # it; a lost executor recomputes its blocks from the checkpoint files.
+    if size <= HOLD_ROWS:
+        return within
     parts = int(git_commits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return persist_partitioned(within.repartition(parts, "repo_id", "src").sortWithinPartitions("repo_id", "src"))
 
@@ -151,7 +159,10 @@ def ancestors(
         # the new rows.  The copy is built from the checkpoint, never from the
         # round's plan, so every round starts from a one-step plan.
         saved = cut(df)
-        held, size = persist_partitioned(saved.repartition(n_parts, *keys).sortWithinPartitions(*keys), with_count=True)
+        size = saved.count()
+        if size <= HOLD_ROWS:
+            return saved, saved, size
+        held = persist_partitioned(saved.repartition(n_parts, *keys).sortWithinPartitions(*keys))
         return saved, held, size
 
     saved, held, size = settle(starts.select(*keys).join(nodes, ["repo_id", "commit_id"], "left_semi").distinct())
@@ -177,7 +188,8 @@ def ancestors(
             raise RuntimeError("ancestor walk did not converge")
     finally:
         for held in held_parts:
-            held.unpersist()
+            if held.is_cached:
+                held.unpersist()
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

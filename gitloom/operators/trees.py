@@ -34,11 +34,15 @@ def held_entries(entries: DataFrame) -> DataFrame:
     """``entries`` held hash-partitioned and sorted on (repo_id, tree_id) for one descent.
 
     Every level of a descent joins its frontier with the entries; held this
-    way, a level shuffles only its frontier.  Callers unpersist it when the
+    way, a level shuffles only its frontier.  Tables up to ``HOLD_ROWS`` rows
+    are returned as they are.  Callers unpersist a held table when the
     descent ends.
     """
-    from gitloom.operators.graph import persist_partitioned
+    from gitloom.operators.graph import HOLD_ROWS, persist_partitioned
 
+    if entries.count() <= HOLD_ROWS:
+        # Small enough for adaptive execution to broadcast or shuffle cheaply.
+        return entries
     n_parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = entries.repartition(n_parts, "repo_id", "tree_id").sortWithinPartitions("repo_id", "tree_id")
     return persist_partitioned(keyed)
@@ -90,7 +94,8 @@ def flatten(roots: DataFrame, entries: DataFrame, raw: bool = False) -> DataFram
         else:
             raise RuntimeError("tree descent did not converge")
     finally:
-        ent.unpersist()
+        if ent.is_cached:
+            ent.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -125,7 +130,8 @@ def reachable_trees(roots: DataFrame, entries: DataFrame) -> DataFrame:
         else:
             raise RuntimeError("tree descent did not converge")
     finally:
-        subtrees.unpersist()
+        if subtrees.is_cached:
+            subtrees.unpersist()
     return visited
 
 
@@ -206,7 +212,8 @@ def diff_tree_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
         else:
             raise RuntimeError("tree descent did not converge")
     finally:
-        ent.unpersist()
+        if ent.is_cached:
+            ent.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

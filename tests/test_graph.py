@@ -126,3 +126,11 @@ def test_bounded_jump_table_walks_the_same(spark):
     jumps = graph.jump_table(gc, max_growth=2)
     got = {r.commit_id for r in graph.reachable(jumps, gc, heads).collect()}
     assert got == brute_anc(rows, REPO, [prev])
+
+
+def test_walk_with_held_tables(spark, monkeypatch):
+    """The partitioned, persisted layout used for large tables gives the same walk."""
+    from gitloom.operators import graph
+
+    monkeypatch.setattr(graph, "HOLD_ROWS", 0)
+    test_walks_and_bases(spark)
