@@ -26,21 +26,38 @@ from gitloom.checkpoints import cut
 
 # Guard against corrupt input that would never converge.
 MAX_DEPTH = 4096
+# Tree tables read from more bytes than this are held hash-partitioned during
+# a descent; smaller ones are left to adaptive execution.
+HOLD_BYTES = 256 * 1024 * 1024
 # Stand-in for "no tree" in a diff pair, so join keys are never null.
 EMPTY_TREE = ""
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads (0 when it reads none), from the file listing alone."""
+    files = df.inputFiles()
+    if not files:
+        return 0
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def held_entries(entries: DataFrame) -> DataFrame:
     """``entries`` held hash-partitioned and sorted on (repo_id, tree_id) for one descent.
 
     Every level of a descent joins its frontier with the entries; held this
-    way, a level shuffles only its frontier.  Tables up to ``HOLD_ROWS`` rows
-    are returned as they are.  Callers unpersist a held table when the
+    way, a level shuffles only its frontier.  Tables read from up to ``HOLD_BYTES`` of
+    files are returned as they are.  Callers unpersist a held table when the
     descent ends.
     """
-    from gitloom.operators.graph import HOLD_ROWS, persist_partitioned
+    from gitloom.operators.graph import persist_partitioned
 
-    if entries.count() <= HOLD_ROWS:
+    if input_bytes(entries) <= HOLD_BYTES:
         # Small enough for adaptive execution to broadcast or shuffle cheaply.
         return entries
     n_parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))

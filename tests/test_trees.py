@@ -107,8 +107,6 @@ def test_flatten_keeps_raw_names(spark):
 
 def test_descent_with_held_entries(spark, monkeypatch):
     """The partitioned, persisted entries used for large tables give the same diff."""
-    from gitloom.operators import graph
-
-    monkeypatch.setattr(graph, "HOLD_ROWS", 0)
+    monkeypatch.setattr(trees, "HOLD_BYTES", -1)
     test_diff_matches_brute_force(spark)
     test_flatten_keeps_raw_names(spark)
