@@ -9,8 +9,11 @@ texts of that language cost.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -37,7 +40,8 @@ _UNIT = np.uint64(16)
 
 def letters_only(word: str) -> str:
     """The word's letters in lower case."""
-    return "".join(filter(str.isalpha, word)).lower()
+    word = word.strip(punctuation)
+    return word.lower() if word.isalpha() else "".join(filter(str.isalpha, word)).lower()
 
 
 def words_of(text: str) -> list[str]:
@@ -140,13 +144,14 @@ class Identifier:
             self.rows[where, -1] = [len(plain[i]) for i in some]
         return range(at, at + len(words))
 
-    def costs(self, text: str) -> tuple[np.ndarray, int]:
-        """Bits per letter under each language, and the number of letters."""
-        words = words_of(text)
-        self.memory.learn(words)
-        at = np.fromiter(map(self.memory.__getitem__, words), np.int64, len(words))
-        sums = self.rows[at].sum(axis=0)
-        return sums[:-1] / max(sums[-1], 1), int(sums[-1])
+    def costs(self, texts: list[str]) -> Iterator[tuple[np.ndarray, int]]:
+        """For each text, bits per letter under each language and the number of letters."""
+        split = [words_of(t) for t in texts]
+        self.memory.learn(chain.from_iterable(split))
+        for words in split:
+            at = np.fromiter(map(self.memory.__getitem__, words), np.int64, len(words))
+            sums = self.rows[at].sum(axis=0)
+            yield sums[:-1] / max(sums[-1], 1), int(sums[-1])
 
 
 def ngram_counts(docs: DataFrame) -> DataFrame:
@@ -158,10 +163,7 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                words: dict[str, int] = {}
-                for text in texts:
-                    for w in words_of(text):
-                        words[w] = words.get(w, 0) + 1
+                words = Counter(chain.from_iterable(map(words_of, texts)))
                 plain = [(p, n) for w, n in words.items() if (p := letters_only(w))]
                 if plain:
                     keys, _ = ngram_keys([p for p, _ in plain])
@@ -207,12 +209,10 @@ def identify(docs: DataFrame, models: dict[str, Model], usual: dict[str, tuple[f
         if not loaded:
             loaded.append(Identifier(models))
         who = loaded[0]
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             out = []
-            for text in batch.column(1):
-                text = text.as_py()
-                bits, letters = who.costs(text) if text and models else (None, 0)
-                if not letters:
+            for bits, letters in who.costs([text or "" for text in batch.column(1).to_pylist()]):
+                if not letters or not models:
                     out.append(("und", 0.0, None, False))
                     continue
                 best = int(bits.argmin())

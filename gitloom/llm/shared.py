@@ -41,9 +41,10 @@ class WordMemory(dict):
 
     def learn(self, words: Iterable[str]) -> None:
         """Make sure that every one of ``words`` can be looked up."""
-        new = [w for w in set(words) if w not in self]
+        met = set(words)
+        new = [w for w in met if w not in self]
         if len(self) + len(new) > self.most and self:
             self.clear()
-            new = list(set(words))
+            new = list(met)
         if new:
             self.update(zip(new, self.compute(new), strict=True))

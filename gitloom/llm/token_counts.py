@@ -4,7 +4,9 @@ The tokenizer is run as a transducer that emits counts in place of tokens. It
 drops white space and never joins text across it, so between two words it is
 always in the same state. A transition reads one whole word and carries the
 number of tokens that the word emits; transitions are compiled when a word is
-first met, by asking the tokenizer itself.
+first met. Words of plain Latin letters, digits and punctuation are compiled
+from the tokenizer's merge table; whatever else a text may hold is compiled by
+asking the tokenizer itself.
 
 A text is read in chunks that may cut through words. What a chunk does to the
 state is summed up by its ``Span``: the open word at its start, the tokens of the
@@ -14,12 +16,14 @@ so the counts of a text follow from a scan over its chunks.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,13 @@ from gitloom.llm.shared import WordMemory, table
 #: Characters of a chunk.
 CHUNK = 1 << 16
 
+#: Words whose lower case and normal form are plain: ASCII and the letters of Latin-1.
+PLAIN = regex.compile(r"[!-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]*")
+#: How the tokenizer splits a word before merging.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Ends each part; it stands for the tokenizer's own mark and occurs in no plain word.
+END = "\x01"
+
 
 class Span(NamedTuple):
     """``tail`` is None if the chunk has no white space: it is then part of one word."""
@@ -37,6 +48,29 @@ class Span(NamedTuple):
     tail: str | None
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter by which a byte-level vocabulary writes each byte: itself if it prints, else one from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in prints]
+    return {chr(b): b for b in prints} | {chr(256 + k): b for k, b in enumerate(rest)}
+
+
+def merge_table(path: str):
+    """The tokenizer's merges over bytes, with ``END`` in place of its end-of-word suffix."""
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    letters, suffix = byte_letters(), model["end_of_word_suffix"]
+    ranks = {bytes([b]): b for b in range(256)}
+    ranks |= {bytes([b]) + END.encode(): 256 + b for b in range(256)}
+    for merge in model["merges"]:
+        token = "".join(merge.split(" ") if isinstance(merge, str) else merge)
+        body = bytes(letters[c] for c in token.removesuffix(suffix))
+        ranks.setdefault(body + END.encode() * token.endswith(suffix), len(ranks))
+    return tiktoken.Encoding("merges", pat_str=f"[^{END}]*{END}", mergeable_ranks=ranks, special_tokens={})
+
+
 class Transducer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -44,10 +78,17 @@ class Transducer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merges = merge_table(path)
         self.emitted = WordMemory(self._compile)
 
     def _compile(self, words: list[str]) -> list[int]:
-        return [len(e) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        merged, counts = self.merges.encode_ordinary, []
+        for word in words:
+            if PLAIN.fullmatch(word) and "<|" not in word:
+                counts.append(len(merged("".join(p + END for p in PARTS.findall(word.lower())))))
+            else:
+                counts.append(len(self.tokenizer.encode(word, add_special_tokens=False)))
+        return counts
 
     def span(self, chunk: str) -> Span:
         words = chunk.replace("\n", " ").split(" ")
