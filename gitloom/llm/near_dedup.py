@@ -11,11 +11,12 @@ form one group, of which the smallest id stays.
 3. Signatures are cut into bands; nodes with an equal band share a bucket. A
    bucket of n nodes gives n - 1 candidate links, all to the node that shares
    most buckets with others: copies of one original then meet the original.
-4. Full shingle sets confirm each candidate.
-5. Nodes that are still apart from their bucket's centre are compared with the
-   rest of the bucket by 128-bit sketches inside the join, and confirmed
-   likewise. So no pair that shares a bucket is left out, and only pairs that
-   look alike are ever written.
+4. Full shingle sets confirm each candidate, and say in which shingles a node
+   differs from its centre.
+5. Nodes that are still apart from their centre's group are compared with all
+   others of that centre. The differences from the centre, which are short, give
+   the exact similarity of any two. So no pair that shares a bucket is left out,
+   and only links are ever written.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +35,9 @@ from gitloom.llm.shared import saved, table
 BINS = 128
 #: 32 bands of 4: a pair at similarity 0.8 shares no bucket once in 20 million.
 BAND_ROWS = 4
-#: Sketch bits in which a pair at similarity 0.8 may differ: 12.8 expected, plus 4.5 deviations.
-SKETCH_SLACK = 28
+#: Nodes on either side of one comparison, and shingles compared at a time.
+SIDE = 512
+SLICE = 4096
 
 _RANDOM = np.random.default_rng(20_170_806)
 _PROBES = np.array([_RANDOM.permutation(BINS) for _ in range(BINS)])
@@ -84,46 +87,34 @@ def band_keys(sig: np.ndarray) -> np.ndarray:
     return _mix((sig * _ODD[:BINS]).reshape(-1, BAND_ROWS).sum(axis=1) + np.arange(BINS // BAND_ROWS, dtype=np.uint64))
 
 
-def sketch(sig: np.ndarray) -> np.ndarray:
-    """One bit of each bin, as two 64-bit numbers."""
-    bits = (_mix(sig * _ODD[:BINS]) >> np.uint64(63)).astype(np.uint8)
-    return np.packbits(bits).view(np.int64)
-
-
 def _signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: its id, set size, the key of its set, bucket keys and sketch."""
+    """Per document: its id, set size, the key of its set and its bucket keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                sizes, keys, buckets, sketches = [], [], [], []
+                sizes, keys, buckets = [], [], []
                 for text in part.column(1):
                     h = shingle_hashes(text.as_py(), words)
                     sizes.append(len(h))
                     keys.append(xxhash.xxh3_128_digest(h.tobytes()) if len(h) else None)
-                    sig = signature(h) if len(h) else None
-                    buckets.append(_signed(band_keys(sig)) if len(h) else None)
-                    sketches.append(sketch(sig) if len(h) else (0, 0))
+                    buckets.append(_signed(band_keys(signature(h))) if len(h) else None)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         pa.array(sizes, pa.int64()),
                         pa.array(keys, pa.binary()),
                         pa.array(buckets, pa.list_(pa.int64())),
-                        pa.array([int(s[0]) for s in sketches], pa.int64()),
-                        pa.array([int(s[1]) for s in sketches], pa.int64()),
                     ],
-                    names=["id", "n_shingles", "node", "buckets", "sketch0", "sketch1"],
+                    names=["id", "n_shingles", "node", "buckets"],
                 )
 
-    return docs.mapInArrow(
-        run, "id long, n_shingles long, node binary, buckets array<long>, sketch0 long, sketch1 long"
-    )
+    return docs.mapInArrow(run, "id long, n_shingles long, node binary, buckets array<long>")
 
 
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -144,19 +135,84 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "node binary, hashes array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets reach the similarity."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("of_a")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("hashes").alias("of_b")), "b"
+def _compared(stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, centre) with both set sizes together and the shingles that only one of them has."""
+    both = stars.join(sets.select("node", F.col("hashes").alias("own")), "node").join(
+        sets.select(F.col("node").alias("centre"), F.col("hashes").alias("its")), "centre"
     )
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total"))
-        .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared")))
-        .select("a", "b")
+    differing = F.concat(F.array_except("own", "its"), F.array_except("its", "own"))
+    return both.select(
+        "node", "centre", F.size("own").alias("size"), F.size("its").alias("centre_size"), differing.alias("differing")
     )
 
 
+def _alike(total, differing, percent: int):
+    """Whether sets of ``total`` size together that differ in ``differing`` shingles reach the similarity."""
+    return 100 * (total - differing) >= percent * (total + differing)
+
+
+def links_between(apart: pd.DataFrame, others: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links (a, b) between nodes of two tables of one centre: node, label, size, differing.
+
+    Two sets differ where just one of them differs from the centre. One link is
+    enough for each node of ``apart`` and each label of ``others``.
+    """
+    mine, theirs = (
+        (np.concatenate(t["differing"].to_list()), np.repeat(np.arange(len(t)), t["differing"].map(len)))
+        for t in (apart, others)
+    )
+    common = np.intersect1d(mine[0], theirs[0])
+    shared = np.zeros((len(apart), len(others)), np.float32)
+    for at in range(0, len(common), SLICE):
+        part, sides = common[at : at + SLICE], []
+        for (values, rows), n in ((mine, len(apart)), (theirs, len(others))):
+            place = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            there = part[place] == values
+            side = np.zeros((n, len(part)), np.float32)
+            side[rows[there], place[there]] = 1
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    counts = [t["differing"].map(len).to_numpy(np.int64) for t in (apart, others)]
+    differing = counts[0][:, None] + counts[1][None] - 2 * shared.astype(np.int64)
+    total = apart["size"].to_numpy(np.int64)[:, None] + others["size"].to_numpy(np.int64)[None]
+    new = apart["label"].to_numpy()[:, None] != others["label"].to_numpy()[None]
+    a, b = np.nonzero(new & _alike(total, differing, percent))
+    found = pd.DataFrame(
+        {"a": apart["node"].to_numpy()[a], "b": others["node"].to_numpy()[b], "label": others["label"].to_numpy()[b]}
+    )
+    return found.drop_duplicates(["a", "label"])[["a", "b"]]
+
+
+def _links_past_centres(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Links of nodes outside their centre's group with the centre's other nodes."""
+    rows = (
+        compared.join(labels, "node", "left")
+        .join(labels.select(F.col("node").alias("centre"), F.col("label").alias("main")), "centre", "left")
+        .withColumn("label", F.coalesce("label", "node"))
+        .withColumn("apart", F.col("label") != F.coalesce("main", "centre"))
+        .select("centre", "node", "label", "size", "differing", "apart")
+    )
+    rows = saved(rows, "past-centres")
+    parts = (
+        rows.groupBy("centre")
+        .agg(F.count("*").alias("n"), F.count(F.when(F.col("apart"), 1)).alias("n_apart"))
+        .where("n > 1 and n_apart > 0")
+        .select("centre", F.ceil(F.col("n") / SIDE).alias("all"), F.ceil(F.col("n_apart") / SIDE).alias("some"))
+    )
+    rows = rows.join(parts, "centre")
+    # Every part of the one side meets every part of the other, in a task of its own.
+    own = {n: F.pmod(F.xxhash64("node"), F.col(n)) for n in ("all", "some")}
+    every = {n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)) for n in ("all", "some")}
+    others = rows.withColumn("i", own["all"]).withColumn("j", every["some"]).withColumn("apart", F.lit(False))
+    apart = rows.where("apart").withColumn("j", own["some"]).withColumn("i", every["all"])
+
+    def run(both: pd.DataFrame) -> pd.DataFrame:
+        a, b = both[both["apart"]], both[~both["apart"]]
+        return links_between(a, b, percent) if len(a) and len(b) else pd.DataFrame({"a": [], "b": []})
+
+    return others.unionByName(apart).groupBy("centre", "i", "j").applyInPandas(run, "a binary, b binary")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, label) for every linked node; nodes that reach each other share a label.
 
@@ -193,7 +249,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nodes = saved(
         signed.where("node is not null")
         .groupBy("node")
-        .agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("buckets", "sketch0", "sketch1"))),
+        .agg(F.min("id").alias("id"), F.first("buckets").alias("buckets")),
         "nodes",
     )
 
@@ -211,26 +267,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = saved(
         _shingle_sets(docs.join(wanted, "id").select("text"), words).dropDuplicates(["node"]), "shingle-sets"
     )
-    links = saved(_confirmed(stars.toDF("a", "b"), sets, percent), "links")
+    compared = saved(_compared(stars, sets), "compared")
+    alike = _alike(F.col("size") + F.col("centre_size"), F.size("differing"), percent)
+    links = saved(compared.where(alike).select("node", "centre").toDF("a", "b"), "links")
     labels = components(links)
-
-    # What the stars left apart: a node outside its centre's group, against all others of the bucket.
-    looks = nodes.select("node", "sketch0", "sketch1").join(labels, "node", "left")
-    looks = looks.withColumn("label", F.coalesce("label", "node"))
-    seen = members.select("bucket", "node").join(looks, "node")
-    middle = centres.join(looks.select(F.col("node").alias("centre"), F.col("label").alias("main")), "centre")
-    apart = saved(seen.join(middle.select("bucket", "main"), "bucket").where("label != main").drop("main"), "apart")
-    a, b = apart.alias("a"), seen.alias("b")
-    differing = F.bit_count(F.col("a.sketch0").bitwiseXOR(F.col("b.sketch0"))) + F.bit_count(
-        F.col("a.sketch1").bitwiseXOR(F.col("b.sketch1"))
-    )
-    rest = a.join(
-        b,
-        (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.label") != F.col("b.label"))
-        & (differing <= SKETCH_SLACK),
-    ).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-    more = saved(_confirmed(rest.distinct(), sets, percent), "links")
+    more = saved(_links_past_centres(compared, labels, percent), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
 
