@@ -6,6 +6,9 @@ the day), so it does not depend on the session time zone.
 
 from __future__ import annotations
 
+import math
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +41,10 @@ def rfc3339(epoch_seconds: Column | str, offset_minutes: Column | str) -> Column
         F.format_string("%02d:%02d", (absolute / 60).cast("int"), F.pmod(absolute, F.lit(60)).cast("int")),
     )
     return F.concat(date_part, F.lit("T"), time_part, zone)
+
+
+def epoch(instant: datetime) -> int:
+    """First whole second since the epoch that is not before ``instant``; a naive datetime is read as UTC."""
+    if instant.tzinfo is None:
+        instant = instant.replace(tzinfo=timezone.utc)
+    return math.ceil(instant.timestamp())

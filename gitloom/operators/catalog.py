@@ -161,6 +161,14 @@ def register_branches(tracked_branches: DataFrame, repo_requests: DataFrame) ->
     return tracked_branches.unionByName(new_rows)
 
 
+def lookup_branches(repo_requests: DataFrame, tracked_branches: DataFrame) -> DataFrame:
+    """The stored rows of every requested branch; names are compared exactly."""
+    asked = requested_branches(repo_requests).select("repo_id", "name").distinct()
+    return tracked_branches.join(asked, ["repo_id", "name"], "left_semi").select(
+        "repo_id", "name", "indexed_commit_id", "priority"
+    )
+
+
 def tracked_branch_tips(tracked_branches: DataFrame, git_refs: DataFrame) -> DataFrame:
     """Local tip of each tracked branch; a branch missing from the mirror is reported."""
     refs = git_refs.select("repo_id", F.col("branch").alias("name"), "commit_id").dropDuplicates(["repo_id", "name"])

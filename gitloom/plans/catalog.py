@@ -41,6 +41,12 @@ def lookup_repositories(spark: SparkSession, root: str) -> DataFrame:
     return catalog.lookup_repositories(t.repo_requests, t.repositories)
 
 
+def lookup_branches(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked rows, with their checkpoints, of the branches that requests name."""
+    t = Tables(spark, root)
+    return catalog.lookup_branches(t.repo_requests, t.tracked_branches)
+
+
 def reconcile_sync_state(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Sync state of every repository from its latest mirror probe."""
     t = Tables(spark, root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ DEFAULT_PATH_QUERIES = ("docs/", ".rs", "café", "config")
 # Text asked of the history when no other is given.
 DEFAULT_TEXT_QUERIES = ("naïve café", "is_empty", "MAX_SYNC")
 DEFAULT_CHANGE_TYPE = "Deleted"
+# Branches without a commit since then are stale.
+DEFAULT_BEFORE = datetime(2018, 1, 1)
 
 
 def parent_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -192,3 +195,14 @@ def branch_activity(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("repo_id", "name", month.alias("month"))
         .agg(F.count(F.lit(1)).alias("commits"))
     )
+
+
+def stale_branches(spark: SparkSession, root: str, before: datetime = DEFAULT_BEFORE) -> DataFrame:
+    """Tracked branches on which nothing has happened since an instant, for cleanup."""
+    t = Tables(spark, root)
+    return hist.stale_branches(t.tracked_branches, t.remote_refs, t.git_commits, before)
+
+
+def author_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Who wrote how many commits in each repository."""
+    return hist.author_statistics(Tables(spark, root).git_commits)
