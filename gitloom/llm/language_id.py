@@ -31,7 +31,7 @@ DISCOUNT = 0.75
 #: Texts from which the usual cost of a text in each language is measured.
 CALIBRATION_TEXTS = 2000
 #: Deviations beyond the usual cost at which a text is rejected.
-REJECT_AT = 8.0
+REJECT_AT = 20.0
 #: Letters that count as independent evidence at most, for the score.
 EVIDENCE = 50
 

@@ -98,6 +98,8 @@ def posteriors(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]:
     Estimates how often each labeller, when it speaks, is right about good and
     about poor documents. Silence says nothing.
     """
+    if not patterns:
+        return {}
     names = list(patterns)
     counts = np.array([patterns[p] for p in names], float)
     votes = np.array([[[v == k for k in (GOOD, POOR)] for v in p] for p in names], float)
@@ -117,6 +119,8 @@ def posteriors(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]:
 
 def train(vectors: np.ndarray, labels: np.ndarray, steps: int = STEPS) -> np.ndarray:
     """Weights of a logistic scorer for labels between 0 and 1; both classes count alike."""
+    if not len(vectors):
+        return np.zeros(vectors.shape[1])
     scale = np.sqrt((vectors**2).mean(axis=0)) + 1e-3
     x = vectors / scale
     balance = labels / max(labels.sum(), 1) + (1 - labels) / max((1 - labels).sum(), 1)

@@ -85,7 +85,8 @@ def template_purities(urls: DataFrame) -> DataFrame:
         return leaves.groupBy(*key).agg(*sums)
 
     n, blocked = leaves.agg(F.sum("leaf_n"), F.sum("leaf_blocked")).first()
-    everywhere = F.lit((blocked or 0) / (n or 1))
+    # Not above a half: a host without examples isn't blocked for what others do.
+    everywhere = F.lit(min(0.5, (blocked or 0) / (n or 1)))
     tree = leaves.join(summed("host", "host"), "host").join(summed("folder", "host", "folder"), ["host", "folder"])
     tree = tree.withColumn("purity", _purity("host", everywhere))
     for own in ("folder", "leaf"):
