@@ -114,9 +114,19 @@ def touched_paths(branches: DataFrame, t: Tables) -> DataFrame:
     return branch_changes(branches, t.remote_refs, t.git_commits, t.git_trees)
 
 
-def incremental_documents(branches: DataFrame, t: Tables, tips: DataFrame | None = None) -> DataFrame:
-    """File documents of the touched paths, each from the winning branch holding it as text."""
-    touched = touched_paths(branches, t).select("repo_id", "path").distinct()
+def incremental_documents(
+    branches: DataFrame, t: Tables, tips: DataFrame | None = None, deleted: bool = False
+) -> DataFrame:
+    """File documents of the touched paths, each from the winning branch holding it as text.
+
+    With ``deleted`` a path that a branch lost counts as touched too, since
+    another branch's version may take its place.
+    """
+    if deleted:
+        changed = trees.diff_checkpoint_to_tip(branches, t.remote_refs, t.git_commits, t.git_trees)
+    else:
+        changed = touched_paths(branches, t)
+    touched = changed.select("repo_id", "path").distinct()
     cands = file_candidates(branches, t, tips).join(touched, ["repo_id", "path"], "left_semi")
     return docs.with_text(docs.pick_winners(cands), t.git_blobs).select(
         "repo_id", "id", "path", "branch", "text", F.col("tip_id").alias("changed_commit_id")
@@ -146,13 +156,14 @@ def run_index(
     # Every blob at every tracked tip, listed once for documents and deletions.
     tips = cut(trees.tip_blobs(branches, t.remote_refs, t.git_commits, t.git_trees))
 
-    # Commit documents for every queued commit that is not Indexed yet.
+    # Commit documents for every queued commit that is not Indexed yet or has no document in the store.
     queue = cut(state.commit_queue)
-    waiting = queue.where(F.col("state") != "Indexed").select("repo_id", "id")
-    batch = docs.commit_documents(t.git_commits).join(waiting, ["repo_id", "id"], "left_semi")
     prior_commits = read_store(spark, store_root, "commit_docs")
     if prior_commits is None:
         prior_commits = spark.createDataFrame([], schema("commit_docs"))
+    stored = prior_commits.select("repo_id", "id").withColumn("stored", F.lit(True))
+    waiting = queue.join(stored, ["repo_id", "id"], "left").where("state != 'Indexed' or stored is null")
+    batch = docs.commit_documents(t.git_commits).join(waiting.select("repo_id", "id"), ["repo_id", "id"], "left_semi")
     commit_docs = docs.upsert_commit_docs(prior_commits, batch)
 
     # File documents: every tip file on a rebuild, else the touched paths only.
@@ -163,7 +174,7 @@ def run_index(
             "repo_id", "id", "path", "branch", "text", F.col("tip_id").alias("changed_commit_id")
         )
     else:
-        fresh = incremental_documents(branches, t, tips)
+        fresh = incremental_documents(branches, t, tips, deleted=True)
     key = ["repo_id", "id"]
     file_docs = prior_files.join(fresh.select(*key), key, "left_anti").unionByName(fresh)
 
@@ -202,11 +213,17 @@ def run_index(
         .join(gone_paths.withColumnRenamed("id", "_fid"), ["repo_id", "_fid"], "left_anti")
         .drop("_fid")
     )
-    file_queue = catalog.mark_files_indexed(file_queue, changes)
+    # A file whose document is in the store is indexed, whichever run queued it.
+    written = file_queue.join(file_docs.select("repo_id", "path"), ["repo_id", "path"], "left_semi")
+    done = changes.unionByName(written.select("repo_id", "branch", "path", "changed_commit_id"))
+    file_queue = catalog.mark_files_indexed(file_queue, done)
 
     # Checkpoints move to the tips last, once everything above is written.
-    repositories = state.repositories.withColumn(
-        "indexed_datetime", F.lit(now).cast("timestamp")
+    indexed = heads.select(F.col("repo_id").alias("id")).distinct().withColumn("_indexed", F.lit(now).cast("timestamp"))
+    repositories = (
+        state.repositories.join(indexed, "id", "left")
+        .withColumn("indexed_datetime", F.coalesce("_indexed", "indexed_datetime"))
+        .select(*state.repositories.columns)
     )
     tips = heads.select("repo_id", "name", F.col("tip_id").alias("commit_id"))
     advanced = catalog.advance_checkpoints(branches, tips)

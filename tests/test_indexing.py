@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from builders import commit, hexid, write_tables
 from gitloom.plans import indexing
 from gitloom.sources.tables import Tables, table_path
 
@@ -34,3 +35,43 @@ def test_rerun_and_incremental_equal_rebuild(spark, tiny):
     assert queue.where("state <> 'Indexed'").count() == 0
     again = spark.read.parquet(table_path(second, "tracked_branches"))
     assert rows(again, again.columns) == rows(spark.read.parquet(table_path(first, "tracked_branches")), again.columns)
+
+
+def test_a_deleted_file_gives_way_to_another_branch(spark):
+    """Two branches hold one file; the branch that wins it deletes it between two runs."""
+    uri = "https://code.example.com/two.git"
+    repo, a1, a2, b1 = hexid(uri), hexid("a1"), hexid("a2"), hexid("b1")
+    commits = [commit(repo, a1, [], t=1), commit(repo, a2, [a1], t=2), commit(repo, b1, [], t=1)]
+    trees = [
+        (repo, hexid("tree-" + a1), bytearray(b"f.txt"), "blob", hexid("text of A"), "100644"),
+        (repo, hexid("tree-" + a2), bytearray(b"g.txt"), "blob", hexid("text of A"), "100644"),
+        (repo, hexid("tree-" + b1), bytearray(b"f.txt"), "blob", hexid("text of B"), "100644"),
+    ]
+    blobs = [(hexid(text), bytearray(text.encode())) for text in ("text of A", "text of B")]
+    state = {
+        "repositories": [(repo, uri, None, "Cloned", None, None, None)],
+        "tracked_branches": [(repo, "a", None, 1), (repo, "b", None, 0)],
+        "commit_queue": [(a1, repo, "Indexed")],
+        "file_queue": [(repo, "b", "f.txt", hexid("older"), None)],
+    }
+    rest = {"git_commits": commits, "git_trees": trees, "git_blobs": blobs, "git_refs": [], "repo_requests": [],
+            "mirror_probes": [], "ref_updates": []}
+    root = write_tables(spark, rest | state | {"remote_refs": [(repo, "a", a1), (repo, "b", b1)]})
+    later = write_tables(spark, {"remote_refs": [(repo, "a", a2), (repo, "b", b1)]})
+
+    first = tempfile.mkdtemp(prefix="gitloom-run1-") + "/store"
+    store = indexing.index_repositories(spark, root, out_root=first)
+    assert rows(store, ["path", "text"]) == [("f.txt", "text of A")]
+    found = spark.read.parquet(table_path(first, "commit_docs"))
+    queue = spark.read.parquet(table_path(first, "commit_queue"))
+    assert rows(found, ["id"]) == rows(queue, ["id"])
+    assert spark.read.parquet(table_path(first, "file_queue")).where("indexed_commit_id is null").isEmpty()
+
+    class Next(Tables):
+        def __getattr__(self, name):
+            folder = first if name in state else later if name == "remote_refs" else root
+            return self.spark.read.parquet(table_path(folder, name))
+
+    second = tempfile.mkdtemp(prefix="gitloom-run2-") + "/store"
+    store = indexing.run_index(spark, Next(spark, root), second, store_root=first)
+    assert rows(store, ["path", "text"]) == [("f.txt", "text of B"), ("g.txt", "text of A")]
