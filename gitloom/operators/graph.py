@@ -1,43 +1,38 @@
-"""Commit graph: parent links, ancestor walks, merge bases, new and abandoned commits.
+"""Commit graph: parent links, ancestor sets, merge bases, new and abandoned commits.
 
 ``anc(X)`` is X together with all its ancestors through ``parent_ids`` inside one
 repository.  A parent id that is missing from ``git_commits`` ends the walk.
 
-The walk is a distributed frontier search.  A plain frontier join needs one
-round (one Spark job) per level of history, and histories can be thousands of
-commits deep.  So we first build a *jump table*: for every commit, all commits
-reachable within ``hops`` parent steps (built by doubling in log2(hops) joins).
-Each search round then advances ``hops`` levels at once, and the number of
-rounds is depth / hops.  Rows are keyed by ``(repo_id, commit_id)``, which are
-near-uniform hashes, so no single repository lands in one task.  Each round is
-checkpointed, so lineage stays short and a lost executor redoes one round.
-
-Nothing here collects to the driver or builds all ancestor pairs: the jump
-table holds at most ``MAX_GROWTH`` rows per commit and link; a merge-heavy
-history gets fewer steps per round instead of a larger table.
+Histories can be very deep, so nothing here steps from commit to parent.
+``lay_out`` first puts every commit on a *line*: a run of first parents, from
+its newest commit (place 0) back in time.  A commit's ancestors on its own
+line are simply all later places, so an ancestor set is one row per line it
+touches: ``(line, place)``, meaning "this line from that place on".  Only links
+between lines have to be followed, and one round follows all of them at once:
+the rounds grow with how deeply branches are nested in branches, not with
+the length of the history or the number of merges.
+
+Sets in this form are intersected, subtracted and counted by comparing places;
+they are turned into commits only where commits are the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gitloom.checkpoints import cut
 
-DEFAULT_HOPS = 32
-# Tables with more rows than this are held hash-partitioned on their join key
-# for the length of a walk; smaller ones are left to adaptive execution, which
-# broadcasts them or shuffles them cheaply.
-HOLD_ROWS = 1_000_000
-# Largest jump table, in rows per commit and parent link of the history; a
-# linear history (one link per commit) reaches the full 32 steps at 33 rows per
-# commit, within this bound.
-MAX_GROWTH = 24
-# Guard against corrupt input that would never converge.
-MAX_ROUNDS = 1_000_000
+
+@dataclass
+class Lines:
+    """A history laid out in lines."""
+
+    places: DataFrame  # repo_id, commit_id, line, place: one row per commit
+    links: DataFrame  # repo_id, line, place, to_line, to_place: parent links between lines
 
 
 def distinct_commits(git_commits: DataFrame) -> DataFrame:
@@ -56,144 +51,124 @@ def commit_nodes(git_commits: DataFrame) -> DataFrame:
     return git_commits.select("repo_id", "commit_id").distinct()
 
 
-def present_links(git_commits: DataFrame) -> DataFrame:
-    """Child → parent links whose parent exists in the same repository."""
-    nodes = commit_nodes(git_commits).withColumnRenamed("commit_id", "parent_id")
-    return (
-        parent_edges(git_commits)
-        .join(nodes, ["repo_id", "parent_id"], "left_semi")
-        .select("repo_id", F.col("commit_id").alias("src"), F.col("parent_id").alias("dst"))
-        .distinct()
+def lay_out(git_commits: DataFrame) -> Lines:
+    """Put every commit on a line of first parents.
+
+    First parents form a forest.  Where several children share a first parent,
+    the line goes on from the child with the longest run of descendants (ties:
+    the greater newest commit id), so a trunk stays one line however many
+    branches leave it.  Each commit learns its farthest descendant by doubling:
+    after round k it knows those within 2^k steps, so a history of a million
+    commits takes twenty rounds.  That descendant names the line and its
+    distance is the place.  Raises ValueError if first parents form a cycle.
+    """
+    nodes = commit_nodes(git_commits)
+    present = cut(
+        parent_edges(git_commits).join(
+            nodes.withColumnRenamed("commit_id", "parent_id"), ["repo_id", "parent_id"], "left_semi"
+        )
+    )
+    first = present.where("ord = 0").select("repo_id", "commit_id", F.col("parent_id").alias("up"))
+    state = cut(
+        nodes.join(first, ["repo_id", "commit_id"], "left").withColumn(
+            "newest", F.struct(F.lit(0).cast("bigint").alias("place"), F.col("commit_id").alias("line"))
+        )
+    )
+    step, commits = 1, state.count()
+    while not (climbing := state.where("up is not null")).isEmpty():
+        if step > commits:
+            raise ValueError("first parents form a cycle")
+        farther = F.struct((F.col("newest.place") + step).alias("place"), F.col("newest.line").alias("line"))
+        below = climbing.groupBy("repo_id", F.col("up").alias("commit_id")).agg(F.max(farther).alias("farther"))
+        above = state.select("repo_id", F.col("commit_id").alias("up"), F.col("up").alias("higher"))
+        # Commits that have reached a root stay out of the join, where their nulls would meet in one task.
+        climbed = climbing.join(above, ["repo_id", "up"]).select("repo_id", "commit_id", F.col("higher").alias("up"), "newest")
+        state = cut(
+            climbed.unionByName(state.where("up is null"))
+            .join(below, ["repo_id", "commit_id"], "left")
+            .select("repo_id", "commit_id", "up", F.greatest("newest", F.coalesce("farther", "newest")).alias("newest"))
+        )
+        step *= 2
+    places = state.select("repo_id", "commit_id", "newest.line", "newest.place")
+    to = places.select(
+        "repo_id", F.col("commit_id").alias("parent_id"), F.col("line").alias("to_line"), F.col("place").alias("to_place")
     )
+    links = (
+        present.join(places, ["repo_id", "commit_id"])
+        .join(to, ["repo_id", "parent_id"])
+        .where("line <> to_line")
+        .select("repo_id", "line", "place", "to_line", "to_place")
+    )
+    return Lines(places, cut(links))
 
 
-def jump_table(git_commits: DataFrame, hops: int = DEFAULT_HOPS, max_growth: int = MAX_GROWTH) -> DataFrame:
-    """(repo_id, src, dst): dst is src or an ancestor of src within some number of steps.
+def ancestors(lines: Lines, starts: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """anc(starts) per label group, as (repo_id, *labels, line, place).
 
-    Built by doubling: within(2d) = within(d) ∪ exact(d) ∘ within(d), and
-    exact(2d) = exact(d) ∘ exact(d), where exact(d) holds pairs joined by some
-    path of exactly d links.  Doubling stops at ``hops`` steps, or earlier
-    when the next table would hold more than ``max_growth`` rows per commit
-    and link: merge-heavy histories have many ancestors within a few steps,
-    and a bounded table only means a few more walk rounds.
+    ``starts`` has ``repo_id``, ``commit_id`` and the ``labels`` columns; commits
+    that are not in the repository are left out.  Each label group (for
+    example a branch) gets its own set.
     """
-    links = present_links(git_commits)
-    selfs = commit_nodes(git_commits).select("repo_id", F.col("commit_id").alias("src"), F.col("commit_id").alias("dst"))
-    within = cut(links.unionByName(selfs).distinct())
-    size = within.count()
-    limit = max_growth * size
-    exact = links
-    reach = 1
-    while reach < hops:
-        step = (
-            exact.alias("x")
-            .join(within.alias("y"), (F.col("x.repo_id") == F.col("y.repo_id")) & (F.col("x.dst") == F.col("y.src")))
-            .select(F.col("x.repo_id").alias("repo_id"), F.col("x.src").alias("src"), F.col("y.dst").alias("dst"))
+    keys = ["repo_id", *labels, "line"]
+    seen = cut(
+        starts.join(lines.places, ["repo_id", "commit_id"])
+        .groupBy(*keys)
+        .agg(F.min("place").alias("place"))
+        .withColumn("before", F.lit(None).cast("bigint"))
+        .withColumn("fresh", F.lit(True))
+    )
+    while not (fresh := seen.where("fresh")).isEmpty():
+        # Only the part of a line that the last round added can lead anywhere new.
+        found = (
+            fresh.alias("f")
+            .join(lines.links.alias("l"), ["repo_id", "line"])
+            .where("l.place >= f.place and (f.before is null or l.place < f.before)")
+            .groupBy("repo_id", *labels, F.col("to_line").alias("line"))
+            .agg(F.min("to_place").alias("found"))
         )
-        wider = cut(within.unionByName(step).distinct())
-        wider_size = wider.count()
-        if wider_size > limit:
-            break
-        within, size = wider, wider_size
-        reach *= 2
-        if reach < hops:
-            exact = cut(
-                exact.alias("x")
-                .join(exact.alias("y"), (F.col("x.repo_id") == F.col("y.repo_id")) & (F.col("x.dst") == F.col("y.src")))
-                .select(F.col("x.repo_id").alias("repo_id"), F.col("x.src").alias("src"), F.col("y.dst").alias("dst"))
-                .distinct()
+        seen = cut(
+            seen.select(*keys, F.col("place").alias("before"))
+            .join(found, keys, "full_outer")
+            .select(
+                *keys,
+                F.least("before", "found").alias("place"),
+                "before",
+                F.expr("found is not null and (before is null or found < before)").alias("fresh"),
             )
-    # Kept hash-partitioned and sorted on the walk's join key, so each frontier
-    # round shuffles only the frontier, never the table.  A checkpoint does not
-    # remember its partitioning, so the partitioned copy is persisted on top of
-    # it; a lost executor recomputes its blocks from the checkpoint files.
-    if size <= HOLD_ROWS:
-        return within
-    parts = int(git_commits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return persist_partitioned(within.repartition(parts, "repo_id", "src").sortWithinPartitions("repo_id", "src"))
-
-
-def persist_partitioned(df: DataFrame, with_count: bool = False):
-    """Persist ``df`` so that joins see its hash partitioning (and its row count on request).
-
-    Adaptive execution may re-plan a cached query, so by default Spark hides a
-    cached plan's partitioning; the setting is switched off only while this
-    one plan is cached, and restored after.
-    """
-    spark = df.sparkSession
-    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        size = out.count()
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-    return (out, size) if with_count else out
-
-
-def ancestors(
-    jumps: DataFrame,
-    git_commits: DataFrame,
-    starts: DataFrame,
-    labels: Sequence[str] = (),
-) -> DataFrame:
-    """anc(starts) per label group.
-
-    ``starts`` has ``repo_id``, ``commit_id`` and the ``labels`` columns; the
-    result has one row per (repo_id, *labels, commit_id) reached, limited to
-    commits present in ``git_commits``.  Each label group (for example a branch)
-    gets its own ancestor set.
+        )
+    return seen.select(*keys, "place")
+
+
+def minus(left: DataFrame, right: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """``left`` without ``right``: (…, line, place, end), each line from ``place`` up to before ``end``.
+
+    A null ``end`` means to the end of the line.
     """
-    keys = ["repo_id", *labels, "commit_id"]
-    spark = git_commits.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = commit_nodes(git_commits)
+    keys = ["repo_id", *labels, "line"]
+    return left.join(right.withColumnRenamed("place", "end"), keys, "left").where("end is null or place < end")
 
-    def settle(df: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        # A reliable checkpoint for recovery, and a persisted copy of it held
-        # partitioned on the walk key, so later anti joins against it move only
-        # the new rows.  The copy is built from the checkpoint, never from the
-        # round's plan, so every round starts from a one-step plan.
-        saved = cut(df)
-        size = saved.count()
-        if size <= HOLD_ROWS:
-            return saved, saved, size
-        held = persist_partitioned(saved.repartition(n_parts, *keys).sortWithinPartitions(*keys))
-        return saved, held, size
-
-    saved, held, size = settle(starts.select(*keys).join(nodes, ["repo_id", "commit_id"], "left_semi").distinct())
-    parts, held_parts = [saved], [held]
-    frontier = held
-    try:
-        for _ in range(MAX_ROUNDS):
-            if size == 0:
-                break
-            fresh = (
-                frontier.withColumnRenamed("commit_id", "src")
-                .join(jumps, ["repo_id", "src"])
-                .select("repo_id", *labels, F.col("dst").alias("commit_id"))
-                .distinct()
-            )
-            for seen in held_parts:
-                fresh = fresh.join(seen, keys, "left_anti")
-            saved, held, size = settle(fresh)
-            parts.append(saved)
-            held_parts.append(held)
-            frontier = held
-        else:
-            raise RuntimeError("ancestor walk did not converge")
-    finally:
-        for held in held_parts:
-            if held.is_cached:
-                held.unpersist()
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+
+def commits_of(lines: Lines, sets: DataFrame) -> DataFrame:
+    """The commits of ancestor sets, or of what ``minus`` left of them, with the sets' labels."""
+    labels = [c for c in sets.columns if c not in ("repo_id", "line", "place", "end")]
+    inside = F.col("c.place") >= F.col("s.place")
+    if "end" in sets.columns:
+        inside &= F.col("s.end").isNull() | (F.col("c.place") < F.col("s.end"))
+    return (
+        lines.places.alias("c").join(sets.alias("s"), ["repo_id", "line"]).where(inside).select("repo_id", *labels, "commit_id")
+    )
+
+
+def among_ancestors(lines: Lines, rows: DataFrame, sets: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """The ``rows`` whose ``commit_id`` lies in the ancestor set of their labels."""
+    bounds = sets.withColumnRenamed("place", "_from").withColumnRenamed("line", "_line")
+    placed = lines.places.select("repo_id", "commit_id", F.col("line").alias("_line"), F.col("place").alias("_place"))
+    return (
+        rows.join(placed, ["repo_id", "commit_id"])
+        .join(bounds, ["repo_id", *labels, "_line"])
+        .where("_place >= _from")
+        .drop("_line", "_place", "_from")
+    )
 
 
 def branch_heads(tracked_branches: DataFrame, remote_refs: DataFrame) -> DataFrame:
@@ -203,94 +178,115 @@ def branch_heads(tracked_branches: DataFrame, remote_refs: DataFrame) -> DataFra
     return names.join(tips, ["repo_id", "name"])
 
 
-def reachable(jumps, git_commits, heads: DataFrame, per_branch: bool = False) -> DataFrame:
-    """anc(tips) once per repository, or once per branch with ``per_branch``."""
+def tip_ancestors(lines: Lines, heads: DataFrame, per_branch: bool = False) -> DataFrame:
+    """anc(tips) as an ancestor set per repository, or per branch with ``per_branch``."""
     starts = heads.select("repo_id", "name", F.col("tip_id").alias("commit_id"))
-    if per_branch:
-        return ancestors(jumps, git_commits, starts, ["name"]).select("repo_id", "name", "commit_id")
-    return ancestors(jumps, git_commits, starts.drop("name")).select("repo_id", "commit_id")
+    return ancestors(lines, starts, ["name"]) if per_branch else ancestors(lines, starts)
 
 
-def checkpoint_pairs(tracked_branches: DataFrame, heads: DataFrame, git_commits: DataFrame) -> DataFrame:
-    """(repo_id, name, tip_id, checkpoint_id) where both commits exist in the repository."""
-    nodes = commit_nodes(git_commits)
-    stored = (
+def reachable(lines: Lines, heads: DataFrame, per_branch: bool = False) -> DataFrame:
+    """The commits of anc(tips), once per repository, or once per branch with ``per_branch``."""
+    return commits_of(lines, tip_ancestors(lines, heads, per_branch))
+
+
+def stored_checkpoints(tracked_branches: DataFrame) -> DataFrame:
+    """(repo_id, name, checkpoint_id) for every checkpoint stored with a branch."""
+    return (
         tracked_branches.where(F.col("indexed_commit_id").isNotNull())
         .select("repo_id", "name", F.col("indexed_commit_id").alias("checkpoint_id"))
         .distinct()
     )
-    return (
-        heads.join(stored, ["repo_id", "name"])
-        .join(nodes.withColumnRenamed("commit_id", "tip_id"), ["repo_id", "tip_id"], "left_semi")
-        .join(nodes.withColumnRenamed("commit_id", "checkpoint_id"), ["repo_id", "checkpoint_id"], "left_semi")
-    )
 
 
-def common_ancestors(jumps, git_commits, pairs: DataFrame) -> DataFrame:
-    """C = anc(tip) ∩ anc(checkpoint) per (repo_id, name, checkpoint_id)."""
-    label = ["name", "checkpoint_id"]
-    tip_side = pairs.select("repo_id", *label, F.col("tip_id").alias("commit_id"), F.lit("tip").alias("side"))
-    seen_side = pairs.select("repo_id", *label, F.col("checkpoint_id").alias("commit_id"), F.lit("seen").alias("side"))
-    walked = ancestors(jumps, git_commits, tip_side.unionByName(seen_side), [*label, "side"])
+def common_ancestors(lines: Lines, tracked_branches: DataFrame, heads: DataFrame) -> DataFrame:
+    """anc(tip) ∩ anc(checkpoint) as a set per (repo_id, name, checkpoint_id)."""
+    pairs = heads.join(stored_checkpoints(tracked_branches), ["repo_id", "name"])
+    # Branches often share tips and checkpoints; each commit's set is built once.
+    ends = pairs.select("repo_id", F.explode(F.array("tip_id", "checkpoint_id")).alias("commit_id")).distinct()
+    sets = ancestors(lines, ends.withColumn("start", F.col("commit_id")), ["start"])
+    tips = sets.select("repo_id", F.col("start").alias("tip_id"), "line", F.col("place").alias("tip_place"))
+    olds = sets.select("repo_id", F.col("start").alias("checkpoint_id"), "line", F.col("place").alias("old_place"))
     return (
-        walked.groupBy("repo_id", *label, "commit_id")
-        .agg(F.count_distinct("side").alias("sides"))
-        .where(F.col("sides") == 2)
-        .drop("sides")
+        pairs.join(tips, ["repo_id", "tip_id"])
+        .join(olds, ["repo_id", "checkpoint_id", "line"])
+        .select("repo_id", "name", "checkpoint_id", "line", F.greatest("tip_place", "old_place").alias("place"))
     )
 
 
-def merge_bases_of(common: DataFrame, git_commits: DataFrame) -> DataFrame:
-    """Members of C that are no parent of another member (C is ancestor-closed)."""
-    links = present_links(git_commits)
+def merge_bases(tracked_branches, remote_refs, git_commits) -> DataFrame:
+    """All best common ancestors of each tracked branch's tip and checkpoint.
+
+    On each line only the newest common ancestor can be one; it is unless
+    a common ancestor on another line has it as a parent.
+    """
+    lines = lay_out(git_commits)
+    common = common_ancestors(lines, tracked_branches, branch_heads(tracked_branches, remote_refs))
+    keys = ["repo_id", "name", "checkpoint_id"]
     covered = (
-        common.join(links.withColumnRenamed("src", "commit_id"), ["repo_id", "commit_id"])
-        .select("repo_id", "name", "checkpoint_id", F.col("dst").alias("commit_id"))
+        common.alias("s")
+        .join(lines.links.alias("l"), ["repo_id", "line"])
+        .where("l.place >= s.place")
+        .select(*keys, F.col("to_line").alias("line"), F.col("to_place").alias("place"))
+    )
+    best = common.join(covered, [*keys, "line", "place"], "left_anti")
+    return (
+        best.join(lines.places, ["repo_id", "line", "place"]).select("repo_id", "name", F.col("commit_id").alias("base_id")).distinct()
     )
-    return common.join(covered, ["repo_id", "name", "checkpoint_id", "commit_id"], "left_anti")
-
-
-def merge_bases(tracked_branches, remote_refs, git_commits, hops: int = DEFAULT_HOPS) -> DataFrame:
-    """All best common ancestors of each tracked branch's tip and checkpoint."""
-    jumps = jump_table(git_commits, hops)
-    heads = branch_heads(tracked_branches, remote_refs)
-    pairs = checkpoint_pairs(tracked_branches, heads, git_commits)
-    common = common_ancestors(jumps, git_commits, pairs)
-    return merge_bases_of(common, git_commits).select("repo_id", "name", F.col("commit_id").alias("base_id")).distinct()
 
 
-def new_commits_from(jumps, git_commits, tracked_branches, heads) -> DataFrame:
+def new_commits_from(lines: Lines, tracked_branches, heads) -> DataFrame:
     """anc(all tips) minus anc(all merge bases), per repository.
 
-    anc(bases of a branch) equals that branch's common set C, so the hidden set
-    is the union of the C sets and no second walk is needed.
+    The ancestors of a branch's merge bases are its common ancestors.
     """
-    pairs = checkpoint_pairs(tracked_branches, heads, git_commits)
-    hidden = common_ancestors(jumps, git_commits, pairs).select("repo_id", "commit_id").distinct()
-    return reachable(jumps, git_commits, heads).join(hidden, ["repo_id", "commit_id"], "left_anti")
+    common = common_ancestors(lines, tracked_branches, heads)
+    hidden = common.groupBy("repo_id", "line").agg(F.min("place").alias("place"))
+    return commits_of(lines, minus(tip_ancestors(lines, heads), hidden))
 
 
-def new_commits(tracked_branches, remote_refs, git_commits, hops: int = DEFAULT_HOPS) -> DataFrame:
-    jumps = jump_table(git_commits, hops)
-    heads = branch_heads(tracked_branches, remote_refs)
-    return new_commits_from(jumps, git_commits, tracked_branches, heads)
+def new_commits(tracked_branches, remote_refs, git_commits) -> DataFrame:
+    return new_commits_from(lay_out(git_commits), tracked_branches, branch_heads(tracked_branches, remote_refs))
 
 
-def abandoned_commits(
-    tracked_branches, remote_refs, git_commits, commit_queue, hops: int = DEFAULT_HOPS, jumps: DataFrame | None = None
-) -> DataFrame:
+def abandoned_commits(tracked_branches, remote_refs, git_commits, commit_queue, lines: Lines | None = None) -> DataFrame:
     """anc(checkpoints ∪ queued commits) minus anc(all tips), per repository.
 
-    ``jumps`` is a jump table already built for ``git_commits``, if any.
+    ``lines`` is the layout of ``git_commits``, if there is one already.
     """
-    jumps = jumps if jumps is not None else jump_table(git_commits, hops)
-    heads = branch_heads(tracked_branches, remote_refs)
+    lines = lines or lay_out(git_commits)
     starts = (
-        tracked_branches.where(F.col("indexed_commit_id").isNotNull())
-        .select("repo_id", F.col("indexed_commit_id").alias("commit_id"))
+        stored_checkpoints(tracked_branches)
+        .select("repo_id", F.col("checkpoint_id").alias("commit_id"))
         .unionByName(commit_queue.select("repo_id", F.col("id").alias("commit_id")))
         .distinct()
     )
-    old = ancestors(jumps, git_commits, starts)
-    live = reachable(jumps, git_commits, heads)
-    return old.join(live, ["repo_id", "commit_id"], "left_anti")
+    live = tip_ancestors(lines, branch_heads(tracked_branches, remote_refs))
+    return commits_of(lines, minus(ancestors(lines, starts), live))
+
+
+def branch_divergence(tracked_branches, remote_refs, git_commits) -> DataFrame:
+    """(repo_id, name, base, ahead, behind): commits each branch and its repository's main branch lack of each other.
+
+    The main branch is the one with the lowest priority, then the first name,
+    among those whose tip exists.  Counts come from the places where the two
+    sets start on each line; no commit is listed.
+    """
+    lines = lay_out(git_commits)
+    tips = branch_heads(tracked_branches, remote_refs).join(
+        lines.places.select("repo_id", F.col("commit_id").alias("tip_id")), ["repo_id", "tip_id"], "left_semi"
+    )
+    ranked = tips.join(tracked_branches.groupBy("repo_id", "name").agg(F.min("priority").alias("priority")), ["repo_id", "name"])
+    # A missing priority comes last.
+    order = F.struct(F.col("priority").isNull().alias("none"), "priority", "name")
+    mains = ranked.groupBy("repo_id").agg(F.min_by("name", order).alias("base"))
+    sets = tip_ancestors(lines, tips, per_branch=True)
+    own = sets.join(mains, "repo_id").withColumnRenamed("place", "own")
+    main = mains.join(sets.withColumnRenamed("name", "base"), ["repo_id", "base"]).withColumnRenamed("place", "main")
+    every = tips.select("repo_id", "name").join(main, "repo_id")
+    lengths = lines.places.groupBy("repo_id", "line").agg((F.max("place") + 1).alias("length"))
+    starts = every.join(own, ["repo_id", "name", "base", "line"], "full_outer").join(lengths, ["repo_id", "line"])
+    own_from, main_from = F.coalesce("own", "length"), F.coalesce("main", "length")
+    return starts.groupBy("repo_id", "name", "base").agg(
+        F.sum(F.greatest(main_from - own_from, F.lit(0))).cast("bigint").alias("ahead"),
+        F.sum(F.greatest(own_from - main_from, F.lit(0))).cast("bigint").alias("behind"),
+    )

@@ -19,6 +19,7 @@ strings.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,43 +27,37 @@ from gitloom.checkpoints import cut
 
 # Guard against corrupt input that would never converge.
 MAX_DEPTH = 4096
-# Tree tables read from more bytes than this are held hash-partitioned during
-# a descent; smaller ones are left to adaptive execution.
-HOLD_BYTES = 256 * 1024 * 1024
 # Stand-in for "no tree" in a diff pair, so join keys are never null.
 EMPTY_TREE = ""
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` reads (0 when it reads none), from the file listing alone."""
-    files = df.inputFiles()
-    if not files:
-        return 0
-    jvm = df.sparkSession.sparkContext._jvm
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
 def held_entries(entries: DataFrame) -> DataFrame:
     """``entries`` held hash-partitioned and sorted on (repo_id, tree_id) for one descent.
 
     Every level of a descent joins its frontier with the entries; held this
-    way, a level shuffles only its frontier.  Tables read from up to ``HOLD_BYTES`` of
-    files are returned as they are.  Callers unpersist a held table when the
-    descent ends.
-    """
-    from gitloom.operators.graph import persist_partitioned
+    way, a level shuffles only its frontier, and a lost executor reads its part
+    again.  Callers unpersist the entries when the descent ends.
 
-    if input_bytes(entries) <= HOLD_BYTES:
-        # Small enough for adaptive execution to broadcast or shuffle cheaply.
-        return entries
-    n_parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = entries.repartition(n_parts, "repo_id", "tree_id").sortWithinPartitions("repo_id", "tree_id")
-    return persist_partitioned(keyed)
+    Adaptive execution may re-plan a cached query, so by default Spark hides a
+    cached plan's partitioning from joins; that setting is off only while this
+    one plan is cached.
+    """
+    conf = entries.sparkSession.conf
+    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    parts = int(conf.get("spark.sql.shuffle.partitions"))
+    before = conf.get(key, None)
+    conf.set(key, "false")
+    try:
+        held = entries.repartition(parts, "repo_id", "tree_id").sortWithinPartitions("repo_id", "tree_id").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        held.count()
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
+    return held
 
 
 def tree_entries(git_trees: DataFrame, raw: bool = False) -> DataFrame:
@@ -111,8 +106,7 @@ def flatten(roots: DataFrame, entries: DataFrame, raw: bool = False) -> DataFram
         else:
             raise RuntimeError("tree descent did not converge")
     finally:
-        if ent.is_cached:
-            ent.unpersist()
+        ent.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -147,8 +141,7 @@ def reachable_trees(roots: DataFrame, entries: DataFrame) -> DataFrame:
         else:
             raise RuntimeError("tree descent did not converge")
     finally:
-        if subtrees.is_cached:
-            subtrees.unpersist()
+        subtrees.unpersist()
     return visited
 
 
@@ -186,12 +179,11 @@ def diff_tree_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     n_tree = F.coalesce(F.col("n_kind") == "tree", F.lit(False))
     try:
         for _ in range(MAX_DEPTH):
-            old = (
-                state.drop("new_tree").withColumnRenamed("old_tree", "tree_id").join(ent_old, ["repo_id", "tree_id"]).drop("tree_id")
-            )
-            new = (
-                state.drop("old_tree").withColumnRenamed("new_tree", "tree_id").join(ent_new, ["repo_id", "tree_id"]).drop("tree_id")
-            )
+            # "No tree" has no entries; left in, all such rows of a repository would meet in one task.
+            old = state.drop("new_tree").withColumnRenamed("old_tree", "tree_id").where(F.col("tree_id") != EMPTY_TREE)
+            new = state.drop("old_tree").withColumnRenamed("new_tree", "tree_id").where(F.col("tree_id") != EMPTY_TREE)
+            old = old.join(ent_old, ["repo_id", "tree_id"]).drop("tree_id")
+            new = new.join(ent_new, ["repo_id", "tree_id"]).drop("tree_id")
             differs = ~((F.col("o_kind") == F.col("n_kind")) & (F.col("o_id") == F.col("n_id")))
             both = old.join(new, [*keys, "name"], "full_outer").where(
                 differs | F.col("o_id").isNull() | F.col("n_id").isNull()
@@ -229,8 +221,7 @@ def diff_tree_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
         else:
             raise RuntimeError("tree descent did not converge")
     finally:
-        if ent.is_cached:
-            ent.unpersist()
+        ent.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -7,8 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gitloom.checkpoints import work_dir
 from gitloom.operators import catalog, graph, trees
-from gitloom.sources.tables import STATE_TABLES, Tables
+from gitloom.sources.tables import STATE_TABLES, Tables, write_table
 
 # Where mirrors live when a request names no folder.
 DEFAULT_DATA_DIR = "/srv/indexer"
@@ -70,10 +71,15 @@ def head_commits(spark: SparkSession, root: str) -> DataFrame:
     return catalog.head_commits(Tables(spark, root).git_refs)
 
 
-def advance_checkpoints(spark: SparkSession, root: str) -> DataFrame:
-    """Tracked branches with each checkpoint moved to the branch's remote tip."""
+def advance_checkpoints(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the tracked branches with each checkpoint moved to the branch's remote tip.
+
+    A checkpoint says that everything up to it is indexed, so call this after
+    the documents and queues are written.
+    """
     t = Tables(spark, root)
-    return catalog.advance_checkpoints(t.tracked_branches, catalog.remote_tips(t.remote_refs))
+    moved = catalog.advance_checkpoints(t.tracked_branches, catalog.remote_tips(t.remote_refs))
+    return write_table(moved, out_root or work_dir(spark, "checkpoints"), "tracked_branches")
 
 
 def repair_checkpoints(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +92,7 @@ def enqueue_commits(spark: SparkSession, root: str) -> DataFrame:
     """The commit queue with every commit reachable from a tracked remote tip added."""
     t = Tables(spark, root)
     heads = graph.branch_heads(t.tracked_branches, t.remote_refs)
-    found = graph.reachable(graph.jump_table(t.git_commits), t.git_commits, heads)
+    found = graph.reachable(graph.lay_out(t.git_commits), heads)
     return catalog.enqueue_commits(t.commit_queue, found)
 
 
@@ -117,22 +123,25 @@ def clear_commit_queue(spark: SparkSession, root: str) -> DataFrame:
     return catalog.clear_commit_queue(t.commit_queue, corrupted_repositories(t.repositories))
 
 
-def branch_changes(tracked_branches: DataFrame, remote_refs: DataFrame, git_commits: DataFrame, git_trees: DataFrame) -> DataFrame:
-    """(repo_id, branch, path, changed_commit_id): blob paths added or modified since each checkpoint."""
+def branch_diff(tracked_branches: DataFrame, remote_refs: DataFrame, git_commits: DataFrame, git_trees: DataFrame) -> DataFrame:
+    """(repo_id, branch, path, status, changed_commit_id): blob paths that differ between each checkpoint and tip."""
     roots = trees.branch_roots(tracked_branches, remote_refs, git_commits)
     pairs = roots.select("repo_id", "name", "tip_id", F.col("old_tree").alias("old_root"), F.col("tip_tree").alias("new_root"))
     diffs = trees.diff_tree_pairs(pairs, trees.tree_entries(git_trees))
-    return (
-        pairs.join(diffs, ["repo_id", "old_root", "new_root"])
-        .where(F.col("status").isin("Added", "Modified"))
-        .select("repo_id", F.col("name").alias("branch"), "path", F.col("tip_id").alias("changed_commit_id"))
+    return pairs.join(diffs, ["repo_id", "old_root", "new_root"]).select(
+        "repo_id", F.col("name").alias("branch"), "path", "status", F.col("tip_id").alias("changed_commit_id")
     )
 
 
+def now_present(diff: DataFrame) -> DataFrame:
+    """(repo_id, branch, path, changed_commit_id) of the added and modified paths of a ``branch_diff``."""
+    return diff.where(F.col("status").isin("Added", "Modified")).drop("status")
+
+
 def upsert_file_queue(spark: SparkSession, root: str) -> DataFrame:
     """The file queue with every changed path per tracked branch reset for indexing."""
     t = Tables(spark, root)
-    changes = branch_changes(t.tracked_branches, t.remote_refs, t.git_commits, t.git_trees)
+    changes = now_present(branch_diff(t.tracked_branches, t.remote_refs, t.git_commits, t.git_trees))
     return catalog.upsert_file_queue(t.file_queue, changes)
 
 
@@ -162,11 +171,3 @@ def check_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the state tables with an unknown enum value or a repeated key."""
     t = Tables(spark, root)
     return catalog.check_catalog({name: getattr(t, name) for name in STATE_TABLES})
-
-
-def drop_repositories(spark: SparkSession, root: str) -> DataFrame:
-    """Surviving state rows, tagged by table, after dropping repositories marked Deleted."""
-    t = Tables(spark, root)
-    tables = {name: getattr(t, name) for name in STATE_TABLES}
-    kept = catalog.drop_repositories(tables, deleted_repositories(t.repositories))
-    return catalog.tagged_keys(kept)

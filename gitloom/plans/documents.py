@@ -10,9 +10,9 @@ from gitloom.functions import grams
 from gitloom.operators import documents as docs
 from gitloom.operators import graph, trees
 from gitloom.operators import history as hist
-from gitloom.operators.catalog import pending_commits
+from gitloom.operators.catalog import mark_commits_indexed, pending_commits
 from gitloom.sinks import json_lines
-from gitloom.sources.tables import Tables
+from gitloom.sources.tables import Tables, read_table, write_table
 
 
 def commit_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -79,9 +79,8 @@ def file_documents_with_change_dates(spark: SparkSession, root: str) -> DataFram
     heads = graph.branch_heads(t.tracked_branches, t.remote_refs).join(
         heads_blobs.select("repo_id", "name").distinct(), ["repo_id", "name"], "left_semi"
     )
-    reach = graph.reachable(graph.jump_table(t.git_commits), t.git_commits, heads, per_branch=True)
     changed = hist.changed_paths(hist.changes_with_parents(t.git_commits, t.git_trees))
-    last = hist.last_changes(heads_blobs, changed, reach, t.git_commits)
+    last = hist.last_changes(heads_blobs, changed, heads, t.git_commits)
     return wins.select("repo_id", "id", "path", "branch").join(
         last.withColumnRenamed("name", "branch"), ["repo_id", "branch", "path"]
     ).select("repo_id", "id", "path", "branch", "changed_commit_id", "changed_date")
@@ -103,11 +102,23 @@ def upsert_commit_docs(spark: SparkSession, root: str) -> DataFrame:
     return docs.upsert_commit_docs(store, batch)
 
 
-def index_pending_commits(spark: SparkSession, root: str) -> DataFrame:
-    """Commit documents of every pending queued commit that exists."""
+def index_pending_commits(
+    spark: SparkSession, root: str, out_root: str | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Write the documents of every pending queued commit that exists and mark those commits Indexed.
+
+    ``out_root`` gets the commit store (that of ``store_root``, if given, with
+    the new documents) and then the queue.  Returns the new documents.
+    """
+    out_root = out_root or work_dir(spark, "pending-commits")
     t = Tables(spark, root)
     pending = pending_commits(t.commit_queue)
-    return docs.commit_documents(t.git_commits).join(pending, ["repo_id", "id"], "left_semi")
+    batch = docs.commit_documents(t.git_commits).join(pending, ["repo_id", "id"], "left_semi")
+    store = batch if store_root is None else docs.upsert_commit_docs(read_table(spark, store_root, "commit_docs"), batch)
+    written = write_table(store, out_root, "commit_docs").join(pending, ["repo_id", "id"], "left_semi")
+    done = written.select("repo_id", F.col("id").alias("commit_id"))
+    write_table(mark_commits_indexed(t.commit_queue, done), out_root, "commit_queue")
+    return written
 
 
 def export_documents_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gitloom.checkpoints import work_dir
 from gitloom.operators import graph, maintenance, trees
 from gitloom.operators import history as hist
-from gitloom.sources.tables import Tables
+from gitloom.sources.tables import Tables, write_table
 
 # Path fragments asked of the history when no others are given.
 DEFAULT_PATH_QUERIES = ("docs/", ".rs", "café", "config")
@@ -30,14 +31,14 @@ def reachable_commits(spark: SparkSession, root: str) -> DataFrame:
     """Commits reachable from the tracked remote tips, once per repository."""
     t = Tables(spark, root)
     heads = graph.branch_heads(t.tracked_branches, t.remote_refs)
-    return graph.reachable(graph.jump_table(t.git_commits), t.git_commits, heads)
+    return graph.reachable(graph.lay_out(t.git_commits), heads)
 
 
 def reachable_commits_per_branch(spark: SparkSession, root: str) -> DataFrame:
     """Commits reachable from each tracked remote tip, once per branch."""
     t = Tables(spark, root)
     heads = graph.branch_heads(t.tracked_branches, t.remote_refs)
-    return graph.reachable(graph.jump_table(t.git_commits), t.git_commits, heads, per_branch=True)
+    return graph.reachable(graph.lay_out(t.git_commits), heads, per_branch=True)
 
 
 def merge_bases(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +53,12 @@ def new_commits(spark: SparkSession, root: str) -> DataFrame:
     return graph.new_commits(t.tracked_branches, t.remote_refs, t.git_commits)
 
 
+def branch_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How many commits each tracked branch is ahead of and behind its repository's main branch."""
+    t = Tables(spark, root)
+    return graph.branch_divergence(t.tracked_branches, t.remote_refs, t.git_commits)
+
+
 def abandoned_commits(spark: SparkSession, root: str) -> DataFrame:
     """Commits reachable from old checkpoints or the queue but from no current tip."""
     t = Tables(spark, root)
@@ -161,20 +168,15 @@ def requested_blobs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_git_objects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantined problems of the object tables.
-
-    With ``out_dir`` the clean, deduplicated tables and the quarantine are also
-    written there, one Parquet folder each.
-    """
+    """Write clean, deduplicated object tables and the quarantine; returns the quarantined problems."""
+    out_dir = out_dir or work_dir(spark, "valid-objects")
     t = Tables(spark, root)
     quarantine, clean = maintenance.validate_git_objects(
         {"git_commits": t.git_commits, "git_trees": t.git_trees, "git_blobs": t.git_blobs}
     )
-    if out_dir is not None:
-        for name, df in clean.items():
-            df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
-        quarantine.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/quarantine.parquet")
-    return quarantine
+    for name, df in clean.items():
+        write_table(df, out_dir, name)
+    return write_table(quarantine, out_dir, "quarantine")
 
 
 def branch_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +187,7 @@ def branch_activity(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     heads = graph.branch_heads(t.tracked_branches, t.remote_refs)
-    reach = graph.reachable(graph.jump_table(t.git_commits), t.git_commits, heads, per_branch=True)
+    reach = graph.reachable(graph.lay_out(t.git_commits), heads, per_branch=True)
     times = graph.distinct_commits(t.git_commits).select("repo_id", "commit_id", "epoch_seconds")
     # Days since the epoch make the month independent of the session time zone.
     day = F.date_from_unix_date(F.floor(F.col("epoch_seconds") / F.lit(86400)).cast("int"))

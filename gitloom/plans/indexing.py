@@ -21,15 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gitloom.checkpoints import cut, work_dir
+from gitloom.functions import file_id
 from gitloom.operators import catalog, graph, maintenance, search, trees
 from gitloom.operators import documents as docs
 from gitloom.plans.catalog import (
     DEFAULT_DATA_DIR,
     DEFAULT_NOW,
-    branch_changes,
+    branch_diff,
     corrupted_repositories,
+    deleted_repositories,
+    now_present,
 )
-from gitloom.sources.tables import STATE_TABLES, Tables, read_table, schema, table_path
+from gitloom.sources.tables import STATE_TABLES, Tables, read_table, schema, table_path, write_table
 
 FILE_STORE_COLUMNS = ["repo_id", "id", "path", "branch", "text", "changed_commit_id"]
 STORE_TABLES = ("commit_docs", "file_docs", "postings")
@@ -50,31 +53,24 @@ def in_scope_branches(tracked_branches: DataFrame, repositories: DataFrame) -> D
 
 
 def discover(
-    t: Tables, now: datetime = DEFAULT_NOW, data_dir: str = DEFAULT_DATA_DIR, jumps: DataFrame | None = None
+    t: Tables, now: datetime = DEFAULT_NOW, data_dir: str = DEFAULT_DATA_DIR, lines: graph.Lines | None = None
 ) -> State:
     """Register requests, reconcile sync states and queue every commit not yet seen.
 
     Returns the new state; the file queue is passed through unchanged.
-    ``jumps`` is a jump table already built for the commits, if any.
+    ``lines`` is the layout of the commits, if there is one already.
     """
     registered = catalog.register_repositories(t.repositories, t.repo_requests, now, data_dir)
     reconciled = catalog.reconcile_sync_state(registered, t.mirror_probes, now)
     repositories = catalog.apply_sync_state(registered, reconciled)
     branches = in_scope_branches(catalog.register_branches(t.tracked_branches, t.repo_requests), registered)
     heads = graph.branch_heads(branches, t.remote_refs)
-    jumps = jumps if jumps is not None else graph.jump_table(t.git_commits)
-    found = graph.new_commits_from(jumps, t.git_commits, branches, heads)
+    lines = lines or graph.lay_out(t.git_commits)
+    found = graph.new_commits_from(lines, branches, heads)
     queue = catalog.enqueue_commits(t.commit_queue, found)
     return State(repositories, branches, queue, t.file_queue)
 
 
-def write_table(df: DataFrame, out_root: str, name: str) -> DataFrame:
-    """Write one table into a fresh store folder and return it read back."""
-    path = table_path(out_root, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def write_state(state: State, out_root: str) -> State:
     """Write the state tables, ``tracked_branches`` last."""
     repositories = write_table(state.repositories, out_root, "repositories")
@@ -109,23 +105,8 @@ def file_candidates(branches: DataFrame, t: Tables, tips: DataFrame | None = Non
     return docs.text_candidates(branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, blobs=tips)
 
 
-def touched_paths(branches: DataFrame, t: Tables) -> DataFrame:
-    """(repo_id, branch, path, changed_commit_id) added or modified since each checkpoint."""
-    return branch_changes(branches, t.remote_refs, t.git_commits, t.git_trees)
-
-
-def incremental_documents(
-    branches: DataFrame, t: Tables, tips: DataFrame | None = None, deleted: bool = False
-) -> DataFrame:
-    """File documents of the touched paths, each from the winning branch holding it as text.
-
-    With ``deleted`` a path that a branch lost counts as touched too, since
-    another branch's version may take its place.
-    """
-    if deleted:
-        changed = trees.diff_checkpoint_to_tip(branches, t.remote_refs, t.git_commits, t.git_trees)
-    else:
-        changed = touched_paths(branches, t)
+def incremental_documents(branches: DataFrame, t: Tables, changed: DataFrame, tips: DataFrame | None = None) -> DataFrame:
+    """File documents of the ``changed`` paths, each from the winning branch holding it as text."""
     touched = changed.select("repo_id", "path").distinct()
     cands = file_candidates(branches, t, tips).join(touched, ["repo_id", "path"], "left_semi")
     return docs.with_text(docs.pick_winners(cands), t.git_blobs).select(
@@ -133,6 +114,12 @@ def incremental_documents(
     )
 
 
+def without_paths(file_queue: DataFrame, gone: DataFrame) -> DataFrame:
+    """The file queue without the rows of removed files, given by document id."""
+    ids = gone.select("repo_id", F.col("id").alias("_id"))
+    return file_queue.withColumn("_id", file_id("repo_id", "path")).join(ids, ["repo_id", "_id"], "left_anti").drop("_id")
+
+
 def run_index(
     spark: SparkSession,
     t: Tables,
@@ -141,16 +128,16 @@ def run_index(
     now: datetime = DEFAULT_NOW,
     data_dir: str = DEFAULT_DATA_DIR,
     state: State | None = None,
-    jumps: DataFrame | None = None,
+    lines: graph.Lines | None = None,
 ) -> DataFrame:
     """One indexing run from the tables of ``t`` (and the documents under ``store_root``).
 
     Without a previous store every tip file is indexed, which is a rebuild;
     with one, only touched paths are rewritten.  Returns the file store written
-    to ``out_root``.  The commit graph's jump table is built once per run.
+    to ``out_root``.  The commits are laid out once per run.
     """
-    jumps = jumps if jumps is not None else graph.jump_table(t.git_commits)
-    state = state or discover(t, now, data_dir, jumps=jumps)
+    lines = lines or graph.lay_out(t.git_commits)
+    state = state or discover(t, now, data_dir, lines=lines)
     branches = cut(state.tracked_branches)
     heads = graph.branch_heads(branches, t.remote_refs)
     # Every blob at every tracked tip, listed once for documents and deletions.
@@ -166,7 +153,9 @@ def run_index(
     batch = docs.commit_documents(t.git_commits).join(waiting.select("repo_id", "id"), ["repo_id", "id"], "left_semi")
     commit_docs = docs.upsert_commit_docs(prior_commits, batch)
 
-    # File documents: every tip file on a rebuild, else the touched paths only.
+    # File documents: every tip file on a rebuild, else the touched paths only.  A path that a
+    # branch lost counts as touched, since another branch's version may take its place.
+    diff = cut(branch_diff(branches, t.remote_refs, t.git_commits, t.git_trees))
     prior_files = read_store(spark, store_root, "file_docs")
     if prior_files is None:
         prior_files = spark.createDataFrame([], ", ".join(f"{c} STRING" for c in FILE_STORE_COLUMNS))
@@ -174,14 +163,14 @@ def run_index(
             "repo_id", "id", "path", "branch", "text", F.col("tip_id").alias("changed_commit_id")
         )
     else:
-        fresh = incremental_documents(branches, t, tips, deleted=True)
+        fresh = incremental_documents(branches, t, diff, tips)
     key = ["repo_id", "id"]
     file_docs = prior_files.join(fresh.select(*key), key, "left_anti").unionByName(fresh)
 
     # Deletions: vanished or binary files, and commits abandoned by force-pushes.
     removed = cut(
         maintenance.apply_deletions(
-            branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, queue, jumps=jumps, tips=tips
+            branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, queue, lines=lines, tips=tips
         )
     )
     gone_files = removed.where(F.col("doc_type") == "file").select("repo_id", "id")
@@ -201,18 +190,9 @@ def run_index(
     queue = queue.join(gone_commits, key, "left_anti").withColumn(
         "state", F.when(F.col("state") == "Indexed", "Indexed").otherwise("NotIndexed")
     )
-    changes = touched_paths(branches, t)
+    changes = now_present(diff)
     file_queue = catalog.upsert_file_queue(state.file_queue, changes)
-    gone_paths = (
-        removed.where(F.col("doc_type") == "file")
-        .join(file_docs.select("repo_id", "id"), key, "left_anti")
-        .select("repo_id", "id")
-    )
-    file_queue = (
-        file_queue.withColumn("_fid", F.sha1(F.concat("repo_id", "path").cast("binary")))
-        .join(gone_paths.withColumnRenamed("id", "_fid"), ["repo_id", "_fid"], "left_anti")
-        .drop("_fid")
-    )
+    file_queue = without_paths(file_queue, gone_files.join(file_docs.select(*key), key, "left_anti"))
     # A file whose document is in the store is indexed, whichever run queued it.
     written = file_queue.join(file_docs.select("repo_id", "path"), ["repo_id", "path"], "left_semi")
     done = changes.unionByName(written.select("repo_id", "branch", "path", "changed_commit_id"))
@@ -245,16 +225,83 @@ def index_repositories(
     return store.select("repo_id", "id", "path", "text", "changed_commit_id")
 
 
-def incremental_file_index(spark: SparkSession, root: str) -> DataFrame:
-    """File documents rewritten by one incremental run: touched paths only."""
+def incremental_file_index(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Rewrite the documents of the paths touched since each checkpoint and mark their queue rows indexed.
+
+    Returns the documents written to ``out_root``.
+    """
+    out_root = out_root or work_dir(spark, "incremental")
+    t = Tables(spark, root)
+    changed = cut(now_present(branch_diff(t.tracked_branches, t.remote_refs, t.git_commits, t.git_trees)))
+    written = write_table(incremental_documents(t.tracked_branches, t, changed), out_root, "file_docs")
+    queue = catalog.upsert_file_queue(t.file_queue, changed)
+    write_table(catalog.mark_files_indexed(queue, changed), out_root, "file_queue")
+    return written
+
+
+def apply_deletions(
+    spark: SparkSession, root: str, out_root: str | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Remove what deletions and force-pushes left behind; returns the ids of the removed documents.
+
+    ``out_root`` gets both queues without the removed files and commits and, if
+    ``store_root`` names a document store, its documents and postings
+    without them.
+    """
+    out_root = out_root or work_dir(spark, "deletions")
     t = Tables(spark, root)
-    return incremental_documents(t.tracked_branches, t)
+    removed = write_table(
+        maintenance.apply_deletions(
+            t.tracked_branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, t.commit_queue
+        ),
+        out_root,
+        "removed",
+    )
+    key = ["repo_id", "id"]
+    files, commits = removed.where("doc_type = 'file'").select(*key), removed.where("doc_type = 'commit'").select(*key)
+    if store_root is not None:
+        write_table(read_store(spark, store_root, "file_docs").join(files, key, "left_anti"), out_root, "file_docs")
+        write_table(read_store(spark, store_root, "commit_docs").join(commits, key, "left_anti"), out_root, "commit_docs")
+        write_table(without_documents(read_store(spark, store_root, "postings"), removed), out_root, "postings")
+    write_table(without_paths(t.file_queue, files), out_root, "file_queue")
+    write_table(t.commit_queue.join(commits, key, "left_anti"), out_root, "commit_queue")
+    return removed
+
 
+def without_documents(postings: DataFrame, removed: DataFrame) -> DataFrame:
+    """Postings without those of ``removed`` (doc_type, repo_id, id), document frequencies counted anew."""
+    kept = postings.join(removed, ["doc_type", "repo_id", "id"], "left_anti")
+    return search.with_document_frequency(kept.drop("df"))
 
-def apply_deletions(spark: SparkSession, root: str) -> DataFrame:
-    """Ids of file and commit documents to remove after deletions and force-pushes."""
+
+def without_repositories(spark: SparkSession, store_root: str, ids: DataFrame) -> dict[str, DataFrame]:
+    """The document tables of a store without the rows of some repositories."""
+    kept = {n: read_store(spark, store_root, n).join(ids, "repo_id", "left_anti") for n in STORE_TABLES}
+    return kept | {"postings": search.with_document_frequency(kept["postings"].drop("df"))}
+
+
+def drop_repositories(
+    spark: SparkSession,
+    root: str,
+    out_root: str | None = None,
+    store_root: str | None = None,
+    repo_ids: DataFrame | None = None,
+) -> DataFrame:
+    """Drop repositories, by default those marked Deleted, from every table.
+
+    ``out_root`` gets the state tables and, if ``store_root`` names a document
+    store, its documents and postings without those repositories.  Returns
+    the keys of the surviving state rows, tagged by table.
+    """
+    out_root = out_root or work_dir(spark, "drop")
     t = Tables(spark, root)
-    return maintenance.apply_deletions(t.tracked_branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, t.commit_queue)
+    ids = (deleted_repositories(t.repositories) if repo_ids is None else repo_ids).select("repo_id").distinct()
+    if store_root is not None:
+        for name, rows in without_repositories(spark, store_root, ids).items():
+            write_table(rows, out_root, name)
+    kept = catalog.drop_repositories({name: getattr(t, name) for name in STATE_TABLES}, ids)
+    state = write_state(State(**kept), out_root)
+    return catalog.tagged_keys({name: getattr(state, name) for name in STATE_TABLES})
 
 
 class _Only:
@@ -270,18 +317,14 @@ class _Only:
         return getattr(self._t, name)
 
 
-def rebuild_state(t: Tables, repo_ids: DataFrame) -> State:
-    """State of the chosen repositories as if new: branches kept at null checkpoints, queues empty."""
-    ids = repo_ids.select("repo_id").distinct()
-    branches = t.tracked_branches.join(ids, "repo_id", "left_semi").withColumn(
-        "indexed_commit_id", F.lit(None).cast("string")
-    )
-    spark = t.spark
+def rebuild_state(t: Tables, ids: DataFrame) -> State:
+    """State of the chosen repositories as if new: stored and requested branches without checkpoints, queues empty."""
+    branches = catalog.register_branches(t.tracked_branches, t.repo_requests).join(ids, "repo_id", "left_semi")
     return State(
         t.repositories.join(ids.withColumnRenamed("repo_id", "id"), "id", "left_semi"),
-        branches,
-        spark.createDataFrame([], schema("commit_queue")),
-        spark.createDataFrame([], schema("file_queue")),
+        branches.withColumn("indexed_commit_id", F.lit(None).cast("string")),
+        t.spark.createDataFrame([], schema("commit_queue")),
+        t.spark.createDataFrame([], schema("file_queue")),
     )
 
 
@@ -289,26 +332,38 @@ def rebuild_repositories(
     spark: SparkSession,
     root: str,
     out_root: str | None = None,
+    store_root: str | None = None,
     repo_ids: DataFrame | None = None,
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
-    """Drop the chosen repositories' state and documents and index them again from nothing.
+    """Drop repositories, by default those stored as Corrupted, and index them again from nothing.
 
-    Without ``repo_ids`` the repositories stored as Corrupted are rebuilt.  The
-    rebuilt repositories' file store is written to ``out_root`` and returned;
-    other repositories are not read or written.
+    ``out_root`` gets whole tables: the rebuilt repositories beside the others'
+    state and, if ``store_root`` names a document store, the others' documents
+    and postings.  Returns the rebuilt file documents.
     """
     out_root = out_root or work_dir(spark, "rebuild")
     t = Tables(spark, root)
-    if repo_ids is None:
-        repo_ids = corrupted_repositories(t.repositories)
-    state = rebuild_state(t, repo_ids)
-    heads = graph.branch_heads(state.tracked_branches, t.remote_refs)
-    jumps = graph.jump_table(t.git_commits)
-    found = graph.reachable(jumps, t.git_commits, heads)
+    ids = cut((corrupted_repositories(t.repositories) if repo_ids is None else repo_ids).select("repo_id").distinct())
+    state = rebuild_state(t, ids)
+    chosen = t.git_commits.join(ids, "repo_id", "left_semi")
+    lines = graph.lay_out(chosen)
+    found = graph.reachable(lines, graph.branch_heads(state.tracked_branches, t.remote_refs))
     state.commit_queue = catalog.enqueue_commits(state.commit_queue, found)
-    store = run_index(spark, _Only(t, state), out_root, None, now, state=state, jumps=jumps)
-    return store.select("repo_id", "id", "path", "text", "changed_commit_id")
+    rebuilt_root = work_dir(spark, "rebuilt")
+    rebuilt = run_index(spark, _Only(t, state), rebuilt_root, None, now, state=state, lines=lines)
+    others = {} if store_root is None else without_repositories(spark, store_root, ids)
+    for name in STORE_TABLES:
+        table = read_store(spark, rebuilt_root, name)
+        if name in others:
+            table = others[name].unionByName(table)
+            if name == "postings":
+                table = search.with_document_frequency(table.drop("df"))
+        write_table(table, out_root, name)
+    kept = catalog.drop_repositories({name: getattr(t, name) for name in STATE_TABLES}, ids)
+    fresh = latest_state(spark, rebuilt_root)
+    write_state(State(**{name: kept[name].unionByName(getattr(fresh, name)) for name in STATE_TABLES}), out_root)
+    return rebuilt.select("repo_id", "id", "path", "text", "changed_commit_id")
 
 
 def latest_state(spark: SparkSession, root: str) -> State:

@@ -6,7 +6,6 @@ column that drifts in type fails loudly instead of silently changing a join.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -88,6 +87,13 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     return spark.read.schema(schema(name)).parquet(path)
 
 
+def write_table(df: DataFrame, out_root: str, name: str) -> DataFrame:
+    """Write one table into a fresh folder and return it read back."""
+    path = table_path(out_root, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class Tables:
     """Lazy accessor for the tables under one folder: ``Tables(spark, root).git_commits``."""
 

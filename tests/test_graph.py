@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from gitloom.plans import history
 from builders import commit, hexid, write_tables
 
@@ -109,28 +113,63 @@ def test_abandoned_after_force_push(spark):
     assert got == {hexid("lost1"), hexid("lost2")}
 
 
-def test_bounded_jump_table_walks_the_same(spark):
-    """A merge-heavy history with a tight table bound still gives every ancestor."""
+def reached(spark, rows, tip):
     from gitloom.operators import graph
     from gitloom.sources.tables import schema
 
+    lines = graph.lay_out(spark.createDataFrame(rows, schema("git_commits")))
+    heads = spark.createDataFrame([(REPO, "main", tip)], "repo_id STRING, name STRING, tip_id STRING")
+    return lines, {r.commit_id for r in graph.reachable(lines, heads).collect()}
+
+
+def test_a_merge_heavy_trunk_is_one_line(spark):
+    """Each step forks a side branch and merges it; two rounds reach everything."""
     rows, prev = [], None
-    for i in range(60):
-        side = hexid(f"side{i}")
+    for i in range(300):
+        side, main = hexid(f"side{i}"), hexid(f"main{i}")
         rows.append(commit(REPO, side, [prev] if prev else [], 2 * i))
-        main = hexid(f"main{i}")
         rows.append(commit(REPO, main, [prev, side] if prev else [side], 2 * i + 1))
         prev = main
-    gc = spark.createDataFrame(rows, schema("git_commits"))
-    heads = spark.createDataFrame([(REPO, "main", prev)], "repo_id STRING, name STRING, tip_id STRING")
-    jumps = graph.jump_table(gc, max_growth=2)
-    got = {r.commit_id for r in graph.reachable(jumps, gc, heads).collect()}
+    lines, got = reached(spark, rows, prev)
     assert got == brute_anc(rows, REPO, [prev])
-
-
-def test_walk_with_held_tables(spark, monkeypatch):
-    """The partitioned, persisted layout used for large tables gives the same walk."""
-    from gitloom.operators import graph
-
-    monkeypatch.setattr(graph, "HOLD_ROWS", 0)
-    test_walks_and_bases(spark)
+    trunk = {r.line for r in lines.places.where(lines.places.commit_id.isin([hexid(f"main{i}") for i in range(299)])).collect()}
+    assert len(trunk) == 1
+
+
+def test_ten_thousand_commits_deep(spark):
+    ids = [hexid(f"deep{i}") for i in range(10_000)]
+    rows = [commit(REPO, ids[i], ids[i - 1 : i], i) for i in range(10_000)]
+    assert reached(spark, rows, ids[8_999])[1] == set(ids[:9_000])
+
+
+def test_random_histories(spark):
+    """Walks, merge bases and divergence equal brute force on tangled graphs."""
+    rng = random.Random(5)
+    rows, branches, refs = [], [], []
+    for g in range(6):
+        repo, ids = hexid(f"random{g}"), [hexid(f"r{g}-{i}") for i in range(40)]
+        for i, cid in enumerate(ids):
+            parents = rng.sample(ids[max(0, i - 8) : i], min(i, rng.choice([0, 1, 1, 1, 2, 2, 3])))
+            rows.append(commit(repo, cid, parents, i))
+        for b in range(5):
+            branches.append((repo, f"b{b}", rng.choice(ids), rng.choice([0, 1, 2])))
+            refs.append((repo, f"b{b}", rng.choice(ids[20:])))
+    root = write_tables(spark, {"git_commits": rows, "tracked_branches": branches, "remote_refs": refs})
+    tips = {(repo, name): tip for repo, name, tip in refs}
+    bases, ahead_behind = set(), set()
+    for repo, name, old, _ in branches:
+        common = brute_anc(rows, repo, [tips[repo, name]]) & brute_anc(rows, repo, [old])
+        bases |= {(repo, name, c) for c in common if not any(c in brute_anc(rows, repo, [d]) for d in common - {c})}
+        main = min((p, n) for r, n, _, p in branches if r == repo)[1]
+        own, base = (brute_anc(rows, repo, [tips[repo, n]]) for n in (name, main))
+        ahead_behind.add((repo, name, main, len(own - base), len(base - own)))
+    assert {tuple(r) for r in history.merge_bases(spark, root).collect()} == bases
+    assert {tuple(r) for r in history.branch_divergence(spark, root).collect()} == ahead_behind
+    got = {tuple(r) for r in history.reachable_commits_per_branch(spark, root).collect()}
+    assert got == {(repo, name, c) for (repo, name), tip in tips.items() for c in brute_anc(rows, repo, [tip])}
+
+
+def test_a_cycle_is_reported(spark):
+    a, b = hexid("loop-a"), hexid("loop-b")
+    with pytest.raises(ValueError, match="cycle"):
+        reached(spark, [commit(REPO, a, [b]), commit(REPO, b, [a])], a)

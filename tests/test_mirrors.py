@@ -90,5 +90,5 @@ def test_refs_commits_trees_blobs(spark, repo):
 
     # The tables read from the mirror feed the history jobs as they are.
     heads = spark.createDataFrame([("r1", "main", head)], "repo_id STRING, name STRING, tip_id STRING")
-    reach = graph.reachable(graph.jump_table(commits), commits, heads)
+    reach = graph.reachable(graph.lay_out(commits), heads)
     assert reach.count() == len(rows)

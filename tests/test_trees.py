@@ -103,10 +103,3 @@ def test_flatten_keeps_raw_names(spark):
     assert b"\xfe/under.txt" in paths and b"\xff.bin" in paths and b"sub" in paths and b"dir" in paths
     snap = {r.path for r in history.branch_snapshots(spark, root).collect()}
     assert snap == {"a.txt", "mode.sh", "dir/b.txt", "swap"}
-
-
-def test_descent_with_held_entries(spark, monkeypatch):
-    """The partitioned, persisted entries used for large tables give the same diff."""
-    monkeypatch.setattr(trees, "HOLD_BYTES", -1)
-    test_diff_matches_brute_force(spark)
-    test_flatten_keeps_raw_names(spark)
