@@ -260,24 +260,28 @@ def apply_deletions(
     key = ["repo_id", "id"]
     files, commits = removed.where("doc_type = 'file'").select(*key), removed.where("doc_type = 'commit'").select(*key)
     if store_root is not None:
-        write_table(read_store(spark, store_root, "file_docs").join(files, key, "left_anti"), out_root, "file_docs")
-        write_table(read_store(spark, store_root, "commit_docs").join(commits, key, "left_anti"), out_root, "commit_docs")
-        write_table(without_documents(read_store(spark, store_root, "postings"), removed), out_root, "postings")
+        store = {name: read_store(spark, store_root, name) for name in STORE_TABLES}
+        kept = {
+            "file_docs": store["file_docs"].join(files, key, "left_anti"),
+            "commit_docs": store["commit_docs"].join(commits, key, "left_anti"),
+            "postings": store["postings"].join(removed, ["doc_type", *key], "left_anti"),
+        }
+        write_documents(kept, out_root)
     write_table(without_paths(t.file_queue, files), out_root, "file_queue")
     write_table(t.commit_queue.join(commits, key, "left_anti"), out_root, "commit_queue")
     return removed
 
 
-def without_documents(postings: DataFrame, removed: DataFrame) -> DataFrame:
-    """Postings without those of ``removed`` (doc_type, repo_id, id), document frequencies counted anew."""
-    kept = postings.join(removed, ["doc_type", "repo_id", "id"], "left_anti")
-    return search.with_document_frequency(kept.drop("df"))
-
-
 def without_repositories(spark: SparkSession, store_root: str, ids: DataFrame) -> dict[str, DataFrame]:
     """The document tables of a store without the rows of some repositories."""
-    kept = {n: read_store(spark, store_root, n).join(ids, "repo_id", "left_anti") for n in STORE_TABLES}
-    return kept | {"postings": search.with_document_frequency(kept["postings"].drop("df"))}
+    return {name: read_store(spark, store_root, name).join(ids, "repo_id", "left_anti") for name in STORE_TABLES}
+
+
+def write_documents(tables: dict[str, DataFrame], out_root: str) -> None:
+    """Write a store's document tables, with document frequencies that fit the postings there are now."""
+    tables = tables | {"postings": search.with_document_frequency(tables["postings"].drop("df"))}
+    for name in STORE_TABLES:
+        write_table(tables[name], out_root, name)
 
 
 def drop_repositories(
@@ -297,13 +301,45 @@ def drop_repositories(
     t = Tables(spark, root)
     ids = (deleted_repositories(t.repositories) if repo_ids is None else repo_ids).select("repo_id").distinct()
     if store_root is not None:
-        for name, rows in without_repositories(spark, store_root, ids).items():
-            write_table(rows, out_root, name)
+        write_documents(without_repositories(spark, store_root, ids), out_root)
     kept = catalog.drop_repositories({name: getattr(t, name) for name in STATE_TABLES}, ids)
     state = write_state(State(**kept), out_root)
     return catalog.tagged_keys({name: getattr(state, name) for name in STATE_TABLES})
 
 
+def recover_queues(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Restore lost work queues from the branch checkpoints, so that nothing indexed is indexed again.
+
+    What a checkpoint reaches counts as indexed, and so do the files at it; what
+    only a remote tip reaches waits.  Writes both queues to ``out_root`` and
+    returns the commit queue.
+    """
+    out_root = out_root or work_dir(spark, "recovered-queues")
+    t = Tables(spark, root)
+    lines = graph.lay_out(t.git_commits)
+    stored = graph.stored_checkpoints(t.tracked_branches)
+    done = graph.ancestors(lines, stored.withColumnRenamed("checkpoint_id", "commit_id"))
+    waiting = graph.minus(graph.tip_ancestors(lines, graph.branch_heads(t.tracked_branches, t.remote_refs)), done)
+    commits = graph.commits_of(lines, done).withColumn("state", F.lit("Indexed")).unionByName(
+        graph.commits_of(lines, waiting).withColumn("state", F.lit("NotIndexed"))
+    )
+    roots = stored.join(
+        trees.commit_trees(t.git_commits).select(
+            "repo_id", F.col("commit_id").alias("checkpoint_id"), F.col("tree_id").alias("root_tree_id")
+        ),
+        ["repo_id", "checkpoint_id"],
+    )
+    files = roots.join(trees.blobs_under(roots, trees.tree_entries(t.git_trees)), ["repo_id", "root_tree_id"]).select(
+        "repo_id",
+        F.col("name").alias("branch"),
+        "path",
+        F.col("checkpoint_id").alias("changed_commit_id"),
+        F.col("checkpoint_id").alias("indexed_commit_id"),
+    )
+    write_table(files, out_root, "file_queue")
+    return write_table(commits.select("repo_id", F.col("commit_id").alias("id"), "state"), out_root, "commit_queue")
+
+
 class _Only:
     """The tables of ``t`` with the state tables limited to some repositories."""
 
@@ -352,14 +388,11 @@ def rebuild_repositories(
     state.commit_queue = catalog.enqueue_commits(state.commit_queue, found)
     rebuilt_root = work_dir(spark, "rebuilt")
     rebuilt = run_index(spark, _Only(t, state), rebuilt_root, None, now, state=state, lines=lines)
-    others = {} if store_root is None else without_repositories(spark, store_root, ids)
-    for name in STORE_TABLES:
-        table = read_store(spark, rebuilt_root, name)
-        if name in others:
-            table = others[name].unionByName(table)
-            if name == "postings":
-                table = search.with_document_frequency(table.drop("df"))
-        write_table(table, out_root, name)
+    documents = {name: read_store(spark, rebuilt_root, name) for name in STORE_TABLES}
+    if store_root is not None:
+        others = without_repositories(spark, store_root, ids)
+        documents = {name: others[name].unionByName(documents[name]) for name in STORE_TABLES}
+    write_documents(documents, out_root)
     kept = catalog.drop_repositories({name: getattr(t, name) for name in STATE_TABLES}, ids)
     fresh = latest_state(spark, rebuilt_root)
     write_state(State(**{name: kept[name].unionByName(getattr(fresh, name)) for name in STATE_TABLES}), out_root)

@@ -8,10 +8,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gitloom.checkpoints import cut
 from gitloom.operators import documents as docs
 from gitloom.operators import graph
 from gitloom.operators import history as hist
 from gitloom.operators import search
+from gitloom.plans.documents import file_documents_with_change_dates
 from gitloom.sources.tables import Tables
 
 # Queries asked when no others are given: identifiers, prose with accents, a
@@ -22,6 +24,8 @@ DEFAULT_TERM_FIELD = "author.email"
 DEFAULT_TERMS = ("ci-bot@build.example.invalid", "saomve.joquten@example.net", "CI-Bot@build.example.invalid")
 DEFAULT_LO = datetime(2015, 1, 1, tzinfo=timezone.utc)
 DEFAULT_HI = datetime(2016, 12, 31, 23, 59, 59, tzinfo=timezone.utc)
+DEFAULT_CHANGED_FROM = DEFAULT_LO
+DEFAULT_CHANGED_TO = datetime(2019, 1, 1, tzinfo=timezone.utc)
 DEFAULT_K = 10
 
 
@@ -155,6 +159,35 @@ def find_by_commit(spark: SparkSession, root: str, ids: Sequence[str] | DataFram
     return search.find_by_commit(t.git_commits, file_store(t), ids)
 
 
+def search_files_by_change(
+    spark: SparkSession,
+    root: str,
+    terms: DataFrame | None = None,
+    lo: datetime = DEFAULT_CHANGED_FROM,
+    hi: datetime = DEFAULT_CHANGED_TO,
+) -> DataFrame:
+    """File documents of a repository, or last changed by a commit, whose last change lies in [lo, hi].
+
+    ``terms`` holds (field, value) with field repo_id or changed_commit_id; without
+    it every cloned repository and every tracked remote tip is asked for.
+    """
+    t = Tables(spark, root)
+    if terms is None:
+        cloned = t.repositories.where("sync_state = 'Cloned'").select(F.lit("repo_id").alias("field"), F.col("id").alias("value"))
+        tips = graph.branch_heads(t.tracked_branches, t.remote_refs)
+        terms = cloned.unionByName(tips.select(F.lit("changed_commit_id").alias("field"), F.col("tip_id").alias("value")))
+    terms = terms.distinct()
+    changed = search.in_range(t.git_commits, lo, hi).select("repo_id", F.col("commit_id").alias("changed_commit_id"))
+    docs = cut(file_documents_with_change_dates(spark, root).join(changed, ["repo_id", "changed_commit_id"], "left_semi"))
+    found = [
+        docs.withColumn("value", F.col(field)).join(terms.where(F.col("field") == field), "value")
+        for field in ("repo_id", "changed_commit_id")
+    ]
+    return found[0].unionByName(found[1]).select(
+        "field", "value", "repo_id", "id", "path", "changed_commit_id", "changed_date"
+    )
+
+
 def scoped_search(
     spark: SparkSession, root: str, queries: Sequence[str] = DEFAULT_QUERIES, scope: DataFrame | None = None
 ) -> DataFrame:

@@ -1,11 +1,8 @@
 """Working trees on disk: read checked-out files as strict UTF-8 text.
 
-``read_worktree`` lists a folder with Spark's binary file source; the listing
-is distributed and each file is read by one task.  Spark's file listing skips
-names that start with ``.`` or ``_``, so a folder read this way misses such
-files; ``index_worktree`` does not list at all: it reads each pending file by
-its own path inside a task (``mapInPandas``), so any name works and a file
-that cannot be read just stays pending.
+``read_worktree`` reads a whole folder; ``index_worktree`` reads each pending
+file by its own path.  Both work inside tasks with plain file names, so any
+name works, and a file that cannot be read doesn't stop the rest.
 
 Layout of a working-tree folder: ``<root>/<repo_id>/<branch>/<path>``, with
 the branch name URL-encoded (``/`` becomes ``%2F``) so that it is one folder.
@@ -14,6 +11,7 @@ the branch name URL-encoded (``/`` becomes ``%2F``) so that it is one folder.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -21,30 +19,72 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gitloom.checkpoints import cut
 from gitloom.functions import file_id
 from gitloom.operators import catalog
 
 READ_SCHEMA = "repo_id STRING, branch STRING, path STRING, changed_commit_id STRING, content BINARY, error STRING"
 
 
+def _folders_and_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The entries of each folder; names that are not UTF-8 and folders that cannot be read are left out."""
+    for batch in batches:
+        for folder in batch["path"]:
+            found = []
+            try:
+                with os.scandir(folder) as entries:
+                    for e in entries:
+                        if _is_text(e.path):
+                            found.append((e.path, e.is_dir(follow_symlinks=False)))
+            except OSError:
+                pass
+            yield pd.DataFrame(found, columns=["path", "is_folder"])
+
+
+def _is_text(name: str) -> bool:
+    try:
+        name.encode("utf-8")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+def _contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each file that can be read, one at a time, so memory holds one file rather than a batch."""
+    for batch in batches:
+        for path in batch["path"]:
+            try:
+                with open(path, "rb") as fh:
+                    yield pd.DataFrame({"path": [path], "content": [fh.read()]})
+            except OSError:
+                pass
+
+
 def read_worktree(spark: SparkSession, root: str) -> DataFrame:
     """(path, text, size) of every file under ``root`` that is valid UTF-8.
 
-    ``path`` is relative to ``root``.  Files that are not valid UTF-8 are
-    skipped; the rest go on.
+    ``root`` is a folder that every executor has mounted, and ``path`` is relative
+    to it, exactly as on disk.  Folders are listed level by level inside
+    tasks.  Files that cannot be read or are not valid UTF-8 are skipped, and
+    so are links and names that are not UTF-8; the rest go on.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "content", "length")
-    )
-    prefix = F.regexp_replace(F.col("path"), r"^file:", "")
-    base = os.path.abspath(root).rstrip("/") + "/"
-    rel = F.url_decode(F.substring(prefix, len(base) + 1, 1 << 30))
+    base = os.path.abspath(re.sub("^file:(//)?", "", root))
+    folders, files = spark.createDataFrame([(base,)], "path STRING"), None
+    while not folders.isEmpty():
+        listed = cut(folders.repartition("path").mapInPandas(_folders_and_files, "path STRING, is_folder BOOLEAN"))
+        found = listed.where("not is_folder").select("path")
+        files = found if files is None else files.unionByName(found)
+        folders = listed.where("is_folder").select("path")
     text = F.col("content").cast("string")
-    return files.where(F.is_valid_utf8(text)).select(
-        rel.alias("path"), text.alias("text"), F.col("length").cast("bigint").alias("size")
+    return (
+        files.repartition("path")
+        .mapInPandas(_contents, "path STRING, content BINARY")
+        .where(F.is_valid_utf8(text))
+        .select(
+            F.substring("path", len(base) + 2, 1 << 30).alias("path"),
+            text.alias("text"),
+            F.octet_length("content").cast("bigint").alias("size"),
+        )
     )
 
 
@@ -56,19 +96,14 @@ def worktree_file(root: str, repo_id: str, branch: str, path: str) -> str:
 def _read_files(root: str):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            contents, errors = [], []
-            for repo, branch, path in zip(batch["repo_id"], batch["branch"], batch["path"]):
+            for row in batch.itertuples(index=False):
+                content, error = None, None
                 try:
-                    with open(worktree_file(root, repo, branch, path), "rb") as fh:
-                        contents.append(fh.read())
-                    errors.append(None)
+                    with open(worktree_file(root, row.repo_id, row.branch, row.path), "rb") as fh:
+                        content = fh.read()
                 except OSError as exc:
-                    contents.append(None)
-                    errors.append(type(exc).__name__)
-            out = batch[["repo_id", "branch", "path", "changed_commit_id"]].copy()
-            out["content"] = contents
-            out["error"] = errors
-            yield out
+                    error = type(exc).__name__
+                yield pd.DataFrame([(*row, content, error)], columns=[*batch.columns, "content", "error"])
 
     return read
 

@@ -75,3 +75,33 @@ def test_a_deleted_file_gives_way_to_another_branch(spark):
     second = tempfile.mkdtemp(prefix="gitloom-run2-") + "/store"
     store = indexing.run_index(spark, Next(spark, root), second, store_root=first)
     assert rows(store, ["path", "text"]) == [("f.txt", "text of B"), ("g.txt", "text of A")]
+
+
+def test_jobs_write_a_store_without_what_they_removed(spark, tiny):
+    def fresh():
+        return tempfile.mkdtemp(prefix="gitloom-writes-") + "/store"
+
+    def table(root, name):
+        return spark.read.parquet(table_path(root, name))
+
+    first, dropped, cleaned, rebuilt = (fresh() for _ in range(4))
+    indexing.index_repositories(spark, tiny, out_root=first)
+    repo = table(first, "file_docs").select("repo_id").limit(1)
+    gone = repo.first().repo_id
+
+    indexing.drop_repositories(spark, tiny, dropped, first, repo)
+    for name in ("file_docs", "commit_docs", "postings"):
+        assert table(dropped, name).where(f"repo_id = '{gone}'").isEmpty()
+    keys = ["doc_type", "field", "gram", "repo_id", "id"]
+    assert rows(table(dropped, "postings"), keys) == rows(table(first, "postings").where(f"repo_id <> '{gone}'"), keys)
+
+    # Indexing the dropped repository again gives back the same documents and postings.
+    indexing.rebuild_repositories(spark, tiny, rebuilt, dropped, repo)
+    for name in ("file_docs", "postings"):
+        assert rows(table(rebuilt, name), table(first, name).columns) == rows(table(first, name), table(first, name).columns)
+    state = table(rebuilt, "tracked_branches")
+    assert not state.where(f"repo_id = '{gone}' and indexed_commit_id is not null").isEmpty()
+
+    removed = indexing.apply_deletions(spark, tiny, cleaned, first)
+    assert table(cleaned, "commit_queue").join(removed, ["repo_id", "id"], "left_semi").isEmpty()
+    assert table(cleaned, "postings").join(removed, ["doc_type", "repo_id", "id"], "left_semi").isEmpty()

@@ -49,3 +49,16 @@ def test_index_worktree(spark):
     listed = {r.path: r.text for r in read_worktree(spark, root).collect()}
     assert listed[f"{repo}/main/ok.txt"] == "plain text\r\n"
     assert not any(p.endswith("bad.txt") for p in listed)
+    assert {f"{repo}/main/.hidden", f"{repo}/feature%2Fx/_under.md"} <= set(listed)
+
+
+def test_names_are_read_as_they_are(spark):
+    root = tempfile.mkdtemp(prefix="gitloom-worktree-")
+    names = [".hid", "_u.py", "a+b.txt", "100%.txt", "two words.txt", "%41.txt", "deep/er/.x/é.txt", "empty"]
+    for name in names:
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write("" if name == "empty" else name)
+    os.symlink(os.path.join(root, "nowhere"), os.path.join(root, "broken"))
+    got = {r.path: (r.text, r.size) for r in read_worktree(spark, root).collect()}
+    assert got == {n: ("", 0) if n == "empty" else (n, len(n.encode())) for n in names}
