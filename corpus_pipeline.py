@@ -1,9 +1,10 @@
 """From crawled documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where ``docs`` is what the stage before it
-kept, and returns documents with the same columns; the last one returns where
-each document's tokens lie in the training sequences. Every stage's result is
-written and read again, so a lost executor never costs more than one stage.
+kept, and returns documents with the same columns; the last one returns the
+training sequences, with their token ids and the documents they hold. Every
+stage's result is written and read again, so a lost executor never costs more
+than one stage.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
-    return packing.packed_documents(docs, os.environ["TOKENIZER_DIR"])
+    return packing.training_sequences(docs, os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [

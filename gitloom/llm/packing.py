@@ -199,21 +199,52 @@ def _epoch(capacity: int):
     return run
 
 
+#: A training sequence: its ids in one string of bytes, and which piece of which document lies where.
+SEQUENCES = (
+    "sequence_id long, ids binary, "
+    "pieces array<struct<doc_id:long,piece:int,start:long,length:long,offset:long>>"
+)
+
+
+def _joined(pieces: pa.Table, places: pa.Table) -> pa.Table:
+    """The sequences of one block: each bin's pieces in the order of their offsets."""
+    at = {item: (b, o) for item, b, o in zip(*(places[c].to_pylist() for c in ("item", "bin", "offset")), strict=True)}
+    bins: dict[int, list[tuple[int, int]]] = {}
+    for row, item in enumerate(pieces["_item"].to_pylist()):
+        b, offset = at[item]
+        bins.setdefault(b, []).append((offset, row))
+    block = pieces["block"][0].as_py() if len(pieces) else 0
+    ids = pieces["ids"].to_pylist()
+    plain = pieces.select(["doc_id", "piece", "start", "length"]).to_pylist()
+    kinds = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64())]
+    inside = pa.list_(pa.struct([*kinds, ("offset", pa.int64())]))
+    rows = [sorted(found) for found in bins.values()]
+    return pa.table(
+        {
+            "sequence_id": pa.array([(block << 32) + b for b in bins], pa.int64()),
+            "ids": pa.array([b"".join(ids[i] for _, i in found) for found in rows], pa.binary()),
+            "pieces": pa.array([[plain[i] | {"offset": o} for o, i in found] for found in rows], inside),
+        }
+    )
+
+
 def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces``, which have a ``length`` of 1 to ``capacity``.
+    """Join ``pieces``, which have a ``length`` of 1 to ``capacity``, into training sequences.
 
-    Within a sequence the offsets leave no gap. Equal lengths may trade places
-    between runs over differently stored input, never the number of sequences a
-    block needs. An empty input gives an empty result.
+    Returns one row per sequence, see ``SEQUENCES``; its pieces follow each other
+    without a gap. Equal lengths may trade places between runs over differently
+    stored input, never the number of sequences a block needs. An empty input
+    gives an empty result.
     """
-    pieces = saved(pieces.withColumn("_item", F.monotonically_increasing_id()), "pieces")
-    items = pieces.where(F.col("length") < capacity).select(F.col("_item").alias("item"), "length")
-    blocks = -(-items.count() // BLOCK) or 1
+    pieces = saved(pieces.withColumn("_item", F.monotonically_increasing_id()), "pieces", "zstd")
+    short = F.col("length") < capacity
+    blocks = -(-pieces.where(short).count() // BLOCK) or 1
+    block = F.pmod(F.xxhash64("_item"), F.lit(blocks)).alias("block")
     shape = "block long, island int, item long, length long, bin long, offset long, bins int"
-    start = items.select(
-        F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"),
+    start = pieces.where(short).select(
+        block,
         F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
-        "item",
+        F.col("_item").alias("item"),
         "length",
         F.lit(0).alias("came_from"),
         F.lit(-1).cast("long").alias("bin"),
@@ -229,28 +260,33 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     ).withColumnRenamed("to", "island")
     last = saved(moved.groupBy("block", "island").applyInPandas(_epoch(capacity), shape), "epoch")
     best = last.groupBy("block").agg(F.min(F.struct("bins", "island"))["island"].alias("island"))
-    packed = last.join(best, ["block", "island"]).select(
-        F.col("item").alias("_item"),
-        (F.shiftleft("block", 32) + F.col("bin")).alias("sequence_id"),
-        "offset",
-    )
-    alone = F.col("length") >= capacity
-    return (
-        pieces.where(~alone)
-        .join(packed, "_item")
-        .unionByName(
-            pieces.where(alone).withColumns(
-                {"sequence_id": -F.col("_item") - 1, "offset": F.lit(0).cast("long")}
-            )
-        )
-        .drop("_item")
+    places = last.join(best, ["block", "island"]).select("block", "item", "bin", "offset")
+    # A block's ids are sent once, to the task that writes all its sequences.
+    joined = (
+        pieces.where(short)
+        .select("*", block)
+        .groupBy("block")
+        .cogroup(places.groupBy("block"))
+        .applyInArrow(_joined, SEQUENCES)
     )
+    whole = F.struct("doc_id", "piece", "start", "length", F.lit(0).cast("long").alias("offset"))
+    full = pieces.where(~short).select((-F.col("_item") - 1).alias("sequence_id"), "ids", F.array(whole).alias("pieces"))
+    return joined.unionByName(full)
+
+
+def training_sequences(docs: DataFrame, tokenizers: str) -> DataFrame:
+    """The tokens of ``docs`` (doc_id, text) as training sequences, see ``SEQUENCES``."""
+    return pack(token_pieces(docs.select("doc_id", "text"), tokenizers))
 
 
 def packed_documents(docs: DataFrame, tokenizers: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = token_pieces(docs.select("doc_id", "text"), tokenizers)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Where each piece of each document lies in the written sequences, with a checksum of its ids there."""
+    sequences = saved(training_sequences(docs, tokenizers), "sequences", "zstd")
+    found = sequences.select("sequence_id", "ids", F.explode("pieces").alias("p"))
+    own = F.substring("ids", (4 * F.col("p.offset") + 1).cast("int"), (4 * F.col("p.length")).cast("int"))
+    return found.select(
+        "p.doc_id", "p.piece", "p.start", "p.length", F.crc32(own).alias("ids_crc32"), "sequence_id", "p.offset"
+    )
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,14 +12,15 @@ from gitloom.checkpoints import work_dir
 REMEMBERED_WORDS = 400_000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     Later steps read the files, so a lost executor costs a reread and never the
-    work before, and the planner knows how large the table is.
+    work before, and the planner knows how large the table is. Without a
+    ``compression`` the session's own is used.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -116,6 +116,19 @@ def test_packing_keeps_every_token(docs, nothing, rows):
     assert packing.packed_documents(nothing, TOKENIZERS).isEmpty()
 
 
+def test_sequences_hold_the_tokens_of_their_documents(docs, rows):
+    encode = packing.encoder(TOKENIZERS).encode
+    texts = {r[0]: np.array([*encode(r[1] or "", allowed_special="all"), 2], "<u4") for r in rows}
+    found = packing.training_sequences(docs, TOKENIZERS).collect()
+    held = 0
+    for sequence in found:
+        ids = np.frombuffer(sequence["ids"], "<u4")
+        pieces = [texts[p["doc_id"]][p["start"] : p["start"] + p["length"]] for p in sequence["pieces"]]
+        assert len(ids) <= packing.SEQUENCE and ids.tolist() == np.concatenate(pieces).tolist()
+        held += len(ids)
+    assert held == sum(len(texts[r[0]]) for r in rows)
+
+
 def _pieces(n: int) -> list[tuple[int, int]]:
     first = n % packing.SEQUENCE or packing.SEQUENCE
     starts = [0, *range(first, n, packing.SEQUENCE)]
