@@ -2,9 +2,10 @@
 
 Iterative proportional fitting: the tokens of each cell (source, language, topic)
 are scaled to the target shares of one column after the other until all hold.
-Documents are then drawn with probabilities in proportion to their cell's
-factor; the cell that needs most keeps everything. All steps are column
-expressions over one small table of cells.
+A token budget then says how often a cell's documents are taken on average: a
+cell that needs more tokens than it has repeats its documents, so a rare class
+never thins out the others. All steps are column expressions over one small
+table of cells.
 """
 
 from __future__ import annotations
@@ -38,11 +39,16 @@ def tokens(text: Column) -> Column:
     return F.greatest(F.length(F.coalesce(text, F.lit(""))) / 4, F.lit(1.0))
 
 
-def fitted_cells(cells: DataFrame, flatten: float = FLATTEN, rounds: int = ROUNDS) -> DataFrame:
-    """Add ``weight`` (fitted tokens) and ``probability`` to ``cells``, which hold MARGINS and ``n`` tokens.
+def fitted_cells(
+    cells: DataFrame, flatten: float = FLATTEN, rounds: int = ROUNDS, budget: float | None = None
+) -> DataFrame:
+    """Add ``weight``, ``factor`` and ``probability`` to ``cells``, which hold MARGINS and ``n`` tokens.
 
-    The targets are each margin's own shares, flattened. Null classes are
-    classes of their own.
+    ``weight`` is the cell's fitted share of the ``budget`` in tokens, by default
+    as many as all cells have. ``factor`` is how often each of its documents is
+    taken on average, ``probability`` the chance that it is taken at all. The
+    targets are each margin's own shares, flattened. Null classes are classes of
+    their own.
     """
     total = F.sum("n").over(W.partitionBy())
     fitted = cells.withColumn("weight", F.col("n") / total)
@@ -61,15 +67,19 @@ def fitted_cells(cells: DataFrame, flatten: float = FLATTEN, rounds: int = ROUND
         for margin in MARGINS:
             now = F.sum("weight").over(W.partitionBy(margin))
             fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"target_{margin}") / now)
-    factor = F.col("weight") / F.col("n")
-    return saved(fitted.withColumn("probability", factor / F.max(factor).over(W.partitionBy())), "fitted")
+    tokens_wanted = total if budget is None else F.lit(float(budget))
+    share = F.col("weight") / F.sum("weight").over(W.partitionBy())
+    fitted = fitted.withColumn("factor", share * tokens_wanted / F.col("n"))
+    return saved(fitted.withColumn("probability", F.least("factor", F.lit(1.0))), "fitted")
 
 
-def mixed(docs: DataFrame, seed: int = 1) -> DataFrame:
+def mixed(docs: DataFrame, seed: int = 1, budget: float | None = None) -> DataFrame:
     """Draw from ``docs`` (doc_id, text, lang, source) so that the tokens drawn meet the targets.
 
     Returns ``row`` (all columns as they came), ``tokens``, the margins' classes,
-    ``probability`` and ``drawn``. The draw depends on doc_id and ``seed`` alone,
+    ``probability``, ``drawn`` and ``copies``, the times that the row is taken:
+    its cell's factor, rounded up or down by the draw. ``budget`` is the number
+    of tokens to draw, by default as many as ``docs`` have. The draw depends on doc_id and ``seed`` alone,
     so it can be repeated; rows without an id share one draw.
     """
     rows = docs.select(
@@ -81,20 +91,27 @@ def mixed(docs: DataFrame, seed: int = 1) -> DataFrame:
         topic(docs["text"]).alias("topic"),
     )
     cells = saved(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("n")), "cells")
-    fitted = fitted_cells(cells).select(*(F.col(m).alias(f"cell_{m}") for m in MARGINS), "probability")
+    fitted = fitted_cells(cells, budget=budget).select(
+        *(F.col(m).alias(f"cell_{m}") for m in MARGINS), "factor", "probability"
+    )
     same = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    whole = F.floor("factor")
+    copies = (whole + (draw < F.col("factor") - whole).cast("long")).cast("int")
     return rows.join(fitted, same).select(
-        "row", "tokens", *MARGINS, "probability", (draw < F.col("probability")).alias("drawn")
+        "row", "tokens", *MARGINS, "probability", (copies > 0).alias("drawn"), copies.alias("copies")
     )
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's chance to be part of the mixture, and whether it is."""
+    """Each document's chance to be part of the mixture, whether it is, and how often."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source")
-    return mixed(docs).select(F.col("row.doc_id").alias("doc_id"), *MARGINS, "tokens", "probability", "drawn")
+    return mixed(docs).select(
+        F.col("row.doc_id").alias("doc_id"), *MARGINS, "tokens", "probability", "drawn", "copies"
+    )
 
 
-def drawn_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mixture takes, all columns kept."""
-    return mixed(docs).where("drawn").select("row.*")
+def drawn_documents(docs: DataFrame, budget: float | None = None) -> DataFrame:
+    """The documents that the mixture takes, each as often as it is taken, all columns kept."""
+    taken = mixed(docs, budget=budget).where("drawn")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

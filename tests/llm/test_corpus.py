@@ -221,10 +221,22 @@ def test_mixture_meets_its_targets(docs, nothing):
     assert len(fitted) == 8 and shares["x"] / shares["y"] == pytest.approx(math.sqrt(69 / 31), rel=0.05)
     assert fitted["probability"].max() == pytest.approx(1)
     drawn = mixing.drawn_documents(docs)
-    assert drawn.columns == docs.columns and 0 < drawn.count() <= docs.count()
+    assert drawn.columns == docs.columns and 0 < drawn.distinct().count() <= docs.distinct().count()
+    assert drawn.count() == mixing.mixed(docs).agg(F.sum("copies")).first()[0]
     assert mixing.drawn_documents(nothing).isEmpty()
 
 
+def test_a_rare_class_does_not_thin_out_the_mixture(spark):
+    many = [(i, made_up("en", 60, i), "en", f"s{i % 2}") for i in range(400)]
+    table = spark.createDataFrame([*many, (400, "a rare one", "xx", "own")], "doc_id long, text string, lang string, source string")
+    size = F.sum(mixing.tokens(F.col("text")))
+    whole = table.agg(size).first()[0]
+    drawn = mixing.drawn_documents(table)
+    assert drawn.agg(size).first()[0] == pytest.approx(whole, rel=0.1)
+    assert drawn.where("doc_id = 400").count() >= 1
+    assert mixing.drawn_documents(table, whole / 4).agg(size).first()[0] == pytest.approx(whole / 4, rel=0.25)
+
+
 def test_shards_are_even_and_whole(docs, nothing, rows):
     found = sharding.reshard(docs, F.pmod("doc_id", F.lit(3)), shards=4).select("row.doc_id", "shard", "slot").toPandas()
     assert sorted(found["doc_id"]) == sorted(r[0] for r in rows)
