@@ -271,6 +271,23 @@ def test_addresses(spark):
     assert url_filters.judge_urls(table.limit(0)).isEmpty()
 
 
+def test_templates_are_judged_by_their_own_pages(spark):
+    """Made-up pages: on hosts without a rule, and beside folders that a rule blocks."""
+    good, poor = (f"<p>{text}</p>" for text in (made_up("en", 80, 1), "$ " * 80))
+    folders = {
+        "http://a.net/x/y/z/good/w": (good, "allow"),
+        "http://a.net/x/y/z/good/v": (poor, "block"),
+        "http://a.net/x/poor": (poor, "block"),
+        "http://b.com/de": (poor, "block"),
+        "http://b.com/de/more": (poor, "block"),
+        "http://b.com/en": (good, "allow"),
+    }
+    pages = [(f"{folder}/{i}", html, verdict) for folder, (html, verdict) in folders.items() for i in range(40)]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string, expected string")
+    found = {r["page_id"]: r["verdict"] for r in url_filters.judge_urls(table).collect()}
+    assert [found[i] for i in range(len(pages))] == [p[2] for p in pages]
+
+
 def test_classifier_finds_junk_without_labels(spark, nothing):
     clean = [(i, made_up("en", 80, i)) for i in range(200)]
     junk = [(200 + i, " ".join(w + "***" for w in made_up("en", 80, i).split())) for i in range(20)]
