@@ -293,7 +293,18 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, all columns kept."""
-    found = near_duplicates(docs.select("doc_id", "text"))
-    dropped = found.where("not kept").select(F.col("id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one row of each group of near-duplicates, all columns kept.
+
+    Rows are told apart by a key of their own, as a doc_id may repeat or be null.
+    The row with the smallest doc_id stays; rows without one stay only in groups
+    that have none.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows", "zstd")
+    found = near_duplicates(rows.select("key", "row.text"))
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "key")
+    first = (
+        found.join(rows.select("key", order.alias("order")), found["id"] == rows["key"])
+        .groupBy("component_id")
+        .agg(F.min("order")["key"].alias("key"))
+    )
+    return rows.join(first, "key", "left_semi").select("row.*")

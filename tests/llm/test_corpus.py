@@ -85,6 +85,14 @@ def test_near_duplicates_match_brute_force(docs, nothing, rows):
     assert near_dedup.near_duplicates(nothing.select("doc_id", "text")).isEmpty()
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three, four = (made_up("en", 80, seed) for seed in range(4))
+    table = [(2, one), (1, one), (2, two), (3, three), (3, three), (None, four), (None, four), (None, one), (4, None)]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    expected = [(1, one), (2, two), (3, three), (None, four), (4, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
 def test_links_that_miss_the_centre_are_found(spark):
     """Two copies with the same changes are alike, though neither is like the original."""
     import pandas as pd
