@@ -181,7 +181,10 @@ def _joined(tasks: DataFrame, percent: int) -> DataFrame:
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         return tree_links(tree if len(tree) else probes, probes, percent)
 
-    return tasks.groupBy("family", "i", "j").applyInPandas(run, "a long, b long")
+    # Dealt by number, as small tables can be much work: merged by size, all of it would meet in one task.
+    keys = ["family", "i", "j"]
+    parts = int(tasks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks.repartition(parts, *keys).groupBy(*keys).applyInPandas(run, "a long, b long")
 
 
 def _blocks() -> Column:
