@@ -31,9 +31,11 @@ MAX_DEPTH = 4096
 EMPTY_TREE = ""
 
 
-def held_entries(entries: DataFrame) -> DataFrame:
+def held_entries(entries: DataFrame, starts: DataFrame) -> DataFrame:
     """``entries`` held hash-partitioned and sorted on (repo_id, tree_id) for one descent.
 
+    Only the repositories of ``starts``, where the descent begins, are held.
+
     Every level of a descent joins its frontier with the entries; held this
     way, a level shuffles only its frontier, and a lost executor reads its part
     again.  Callers unpersist the entries when the descent ends.
@@ -42,6 +44,7 @@ def held_entries(entries: DataFrame) -> DataFrame:
     cached plan's partitioning from joins; that setting is off only while this
     one plan is cached.
     """
+    entries = entries.join(starts.select("repo_id").distinct(), "repo_id", "left_semi")
     conf = entries.sparkSession.conf
     key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
     parts = int(conf.get("spark.sql.shuffle.partitions"))
@@ -78,7 +81,7 @@ def flatten(roots: DataFrame, entries: DataFrame, raw: bool = False) -> DataFram
     """
     roots = roots.select("repo_id", "root_tree_id").distinct()
     sep = F.lit(bytearray(b"/")) if raw else F.lit("/")
-    ent = held_entries(entries.select("repo_id", "tree_id", "name", "kind", "object_id", "mode"))
+    ent = held_entries(entries.select("repo_id", "tree_id", "name", "kind", "object_id", "mode"), roots)
     try:
         level = cut(
             roots.withColumnRenamed("root_tree_id", "tree_id")
@@ -125,7 +128,7 @@ def reachable_trees(roots: DataFrame, entries: DataFrame) -> DataFrame:
     """
     visited = cut(roots.select("repo_id", "tree_id").distinct())
     frontier = visited
-    subtrees = held_entries(entries.where(F.col("kind") == "tree").select("repo_id", "tree_id", "object_id"))
+    subtrees = held_entries(entries.where(F.col("kind") == "tree").select("repo_id", "tree_id", "object_id"), visited)
     try:
         for _ in range(MAX_DEPTH):
             nxt = cut(
@@ -156,21 +159,12 @@ def diff_tree_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     or addition of the blob plus the folder's contents.
     """
     keys = ["repo_id", "old_root", "new_root", "prefix"]
-    ent = held_entries(entries.select("repo_id", "tree_id", "name", "kind", "object_id"))
+    pairs = cut(pairs.select("repo_id", "old_root", "new_root").distinct().where(F.col("old_root") != F.col("new_root")))
+    ent = held_entries(entries.select("repo_id", "tree_id", "name", "kind", "object_id"), pairs)
     ent_old = ent.withColumnRenamed("kind", "o_kind").withColumnRenamed("object_id", "o_id")
     ent_new = ent.withColumnRenamed("kind", "n_kind").withColumnRenamed("object_id", "n_id")
-    state = cut(
-        pairs.select("repo_id", "old_root", "new_root")
-        .distinct()
-        .where(F.col("old_root") != F.col("new_root"))
-        .select(
-            "repo_id",
-            "old_root",
-            "new_root",
-            F.lit("").alias("prefix"),
-            F.col("old_root").alias("old_tree"),
-            F.col("new_root").alias("new_tree"),
-        )
+    state = pairs.select(
+        "*", F.lit("").alias("prefix"), F.col("old_root").alias("old_tree"), F.col("new_root").alias("new_tree")
     )
     parts = []
     o_blob = F.coalesce(F.col("o_kind") == "blob", F.lit(False))
@@ -232,11 +226,13 @@ def commit_trees(git_commits: DataFrame) -> DataFrame:
     return git_commits.select("repo_id", "commit_id", "tree_id").dropDuplicates(["repo_id", "commit_id"])
 
 
-def commit_parent_pairs(git_commits: DataFrame) -> DataFrame:
+def commit_parent_pairs(git_commits: DataFrame, shallow_roots: bool = False) -> DataFrame:
     """(repo_id, commit_id, ord, parent_id, old_root, new_root) for every commit.
 
     One row per parent that exists in the repository; a root commit (no
     parents) gets one row against the empty tree with ord -1 and a null parent.
+    With ``shallow_roots`` so does a commit of which no parent exists, as where
+    a shallow clone ends.
     """
     from gitloom.operators.graph import distinct_commits
 
@@ -250,7 +246,10 @@ def commit_parent_pairs(git_commits: DataFrame) -> DataFrame:
         )
         .select("repo_id", "commit_id", F.col("ord").cast("int").alias("ord"), "parent_id", "old_root", "new_root")
     )
-    roots = commits.where(F.size("parent_ids") == 0).select(
+    roots = commits.where(F.size("parent_ids") == 0)
+    if shallow_roots:
+        roots = commits.join(linked, ["repo_id", "commit_id"], "left_anti")
+    roots = roots.select(
         "repo_id",
         "commit_id",
         F.lit(-1).cast("int").alias("ord"),

@@ -79,7 +79,7 @@ def file_documents_with_change_dates(spark: SparkSession, root: str) -> DataFram
     heads = graph.branch_heads(t.tracked_branches, t.remote_refs).join(
         heads_blobs.select("repo_id", "name").distinct(), ["repo_id", "name"], "left_semi"
     )
-    changed = hist.changed_paths(hist.changes_with_parents(t.git_commits, t.git_trees))
+    changed = hist.changed_paths(hist.changes_with_parents(t.git_commits, t.git_trees, shallow_roots=True))
     last = hist.last_changes(heads_blobs, changed, heads, t.git_commits)
     return wins.select("repo_id", "id", "path", "branch").join(
         last.withColumnRenamed("name", "branch"), ["repo_id", "branch", "path"]

@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gitloom.checkpoints import work_dir
-from gitloom.operators import graph, maintenance, trees
+from gitloom.checkpoints import cut, work_dir
+from gitloom.operators import graph, lines, maintenance, trees
+from gitloom.operators.documents import winning_candidates
 from gitloom.operators import history as hist
 from gitloom.sources.tables import Tables, write_table
 
@@ -132,6 +133,15 @@ def last_change_per_path(spark: SparkSession, root: str) -> DataFrame:
     return hist.last_change_per_path(t.tracked_branches, t.remote_refs, t.git_commits, t.git_trees)
 
 
+def blame_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Commit and author that last brought in each distinct line of each indexed file."""
+    t = Tables(spark, root)
+    files = cut(winning_candidates(t.tracked_branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs))
+    changes = hist.changes_with_parents(t.git_commits, t.git_trees, shallow_roots=True)
+    heads = graph.branch_heads(t.tracked_branches, t.remote_refs)
+    return lines.blame_lines(files.select("repo_id", "id", "path", "branch", "object_id"), changes, t.git_commits, t.git_blobs, heads)
+
+
 def path_history(spark: SparkSession, root: str, triples: DataFrame | None = None) -> DataFrame:
     """Commits of a branch that changed a path, newest first.
 

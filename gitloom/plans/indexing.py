@@ -8,8 +8,9 @@ run that dies earlier leaves an incomplete folder that the next run ignores
 (it reads the last complete one), and a rerun over the same inputs writes the
 same rows.
 
-Layout of a store folder: the four state tables plus ``commit_docs``,
-``file_docs`` and ``postings``, each ``<name>.parquet``.
+Layout of a store folder: the four state tables plus ``commit_docs`` and
+``file_docs``, each ``<name>.parquet``, and the ``index`` folder with the grams of
+both (see ``gitloom.sources.stored_index``).
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gitloom.checkpoints import cut, work_dir
 from gitloom.functions import file_id
-from gitloom.operators import catalog, graph, maintenance, search, trees
+from gitloom.operators import catalog, graph, maintenance, postings, trees
 from gitloom.operators import documents as docs
 from gitloom.plans.catalog import (
     DEFAULT_DATA_DIR,
@@ -32,10 +33,12 @@ from gitloom.plans.catalog import (
     deleted_repositories,
     now_present,
 )
+from gitloom.sources import stored_index
 from gitloom.sources.tables import STATE_TABLES, Tables, read_table, schema, table_path, write_table
 
 FILE_STORE_COLUMNS = ["repo_id", "id", "path", "branch", "text", "changed_commit_id"]
-STORE_TABLES = ("commit_docs", "file_docs", "postings")
+STORE_TABLES = ("commit_docs", "file_docs")
+KEY = ["repo_id", "id"]
 
 
 @dataclass
@@ -100,20 +103,57 @@ def read_store(spark: SparkSession, store_root: str | None, name: str) -> DataFr
     return spark.read.parquet(table_path(store_root, name))
 
 
-def file_candidates(branches: DataFrame, t: Tables, tips: DataFrame | None = None) -> DataFrame:
-    """Text blobs at every tracked tip, with the branch's priority."""
-    return docs.text_candidates(branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, blobs=tips)
+def winning_files(branches: DataFrame, t: Tables, tips: DataFrame | None = None) -> DataFrame:
+    """The winning text blob of each file id at the tracked tips, without its text."""
+    return docs.pick_winners(
+        docs.text_candidates(branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs, blobs=tips)
+    )
 
 
-def incremental_documents(branches: DataFrame, t: Tables, changed: DataFrame, tips: DataFrame | None = None) -> DataFrame:
-    """File documents of the ``changed`` paths, each from the winning branch holding it as text."""
-    touched = changed.select("repo_id", "path").distinct()
-    cands = file_candidates(branches, t, tips).join(touched, ["repo_id", "path"], "left_semi")
-    return docs.with_text(docs.pick_winners(cands), t.git_blobs).select(
+def stored_form(wins: DataFrame, git_blobs: DataFrame) -> DataFrame:
+    """Winning files as the file store holds them, with text."""
+    return docs.with_text(wins, git_blobs).select(
         "repo_id", "id", "path", "branch", "text", F.col("tip_id").alias("changed_commit_id")
     )
 
 
+def index_grams(
+    t: Tables, files: DataFrame, commits: DataFrame, prior: stored_index.Index, out_root: str
+) -> stored_index.Index:
+    """Write the index of file documents (repo_id, id, path, object_id) and commit documents (repo_id, id).
+
+    Only documents that ``prior`` lacks or holds in another version are split into
+    grams.  A commit's version tells how many of its parents the history holds, since
+    its list of changed files depends on them.
+    """
+    pairs = trees.commit_parent_pairs(t.git_commits)
+    parents = pairs.groupBy("repo_id", F.col("commit_id").alias("id")).agg(F.count("*").cast("string").alias("version"))
+    current = files.select(F.lit("file").alias("doc_type"), *KEY, F.col("object_id").alias("version")).unionByName(
+        commits.join(parents, KEY, "left").select(
+            F.lit("commit").alias("doc_type"), *KEY, F.coalesce("version", F.lit("0")).alias("version")
+        )
+    )
+
+    def postings_of(changed: DataFrame) -> DataFrame:
+        touched = files.join(changed.where("doc_type = 'file'"), KEY, "left_semi")
+        own = changed.where("doc_type = 'commit'").select("repo_id", F.col("id").alias("commit_id"))
+        commit_key = ["repo_id", "commit_id"]
+        changes = cut(postings.changed_files(pairs.join(own, commit_key, "left_semi"), t.git_trees))
+        messages = graph.distinct_commits(t.git_commits.join(own, commit_key, "left_semi"))
+        wanted = touched.select(F.col("object_id").alias("blob_id")).union(changes.where("blob_id is not null").select("blob_id"))
+        # Each blob is split once, however many documents hold it.
+        grams = write_table(
+            postings.blob_grams(docs.blob_texts(t.git_blobs, wanted)), work_dir(t.spark, "blob-grams"), "blob_grams"
+        )
+        return (
+            postings.file_postings(touched, grams)
+            .unionByName(postings.message_postings(messages))
+            .unionByName(postings.change_postings(changes, grams))
+        )
+
+    return stored_index.update_index(prior, current, postings_of, out_root)
+
+
 def without_paths(file_queue: DataFrame, gone: DataFrame) -> DataFrame:
     """The file queue without the rows of removed files, given by document id."""
     ids = gone.select("repo_id", F.col("id").alias("_id"))
@@ -153,19 +193,26 @@ def run_index(
     batch = docs.commit_documents(t.git_commits).join(waiting.select("repo_id", "id"), ["repo_id", "id"], "left_semi")
     commit_docs = docs.upsert_commit_docs(prior_commits, batch)
 
-    # File documents: every tip file on a rebuild, else the touched paths only.  A path that a
-    # branch lost counts as touched, since another branch's version may take its place.
+    # File documents: every tip file on a rebuild, else the touched paths only.  A file also counts
+    # as touched when another branch wins it now, because a branch was lost or priorities changed.
     diff = cut(branch_diff(branches, t.remote_refs, t.git_commits, t.git_trees))
+    wins = cut(winning_files(branches, t, tips))
     prior_files = read_store(spark, store_root, "file_docs")
     if prior_files is None:
         prior_files = spark.createDataFrame([], ", ".join(f"{c} STRING" for c in FILE_STORE_COLUMNS))
-        fresh = docs.with_text(docs.pick_winners(file_candidates(branches, t, tips)), t.git_blobs).select(
-            "repo_id", "id", "path", "branch", "text", F.col("tip_id").alias("changed_commit_id")
-        )
+        touched = wins
     else:
-        fresh = incremental_documents(branches, t, diff, tips)
-    key = ["repo_id", "id"]
-    file_docs = prior_files.join(fresh.select(*key), key, "left_anti").unionByName(fresh)
+        stored = prior_files.select(*KEY, F.col("branch").alias("_branch"))
+        changed = diff.select("repo_id", "path", F.lit(True).alias("_changed")).distinct()
+        touched = (
+            wins.join(stored, KEY, "left")
+            .join(changed, ["repo_id", "path"], "left")
+            .where("_changed or _branch is null or _branch <> branch")
+            .select(*wins.columns)
+        )
+    fresh = stored_form(touched, t.git_blobs)
+    key = KEY
+    file_docs = prior_files.join(wins, key, "left_semi").join(touched, key, "left_anti").unionByName(fresh)
 
     # Deletions: vanished or binary files, and commits abandoned by force-pushes.
     removed = cut(
@@ -180,10 +227,9 @@ def run_index(
     file_docs = write_table(file_docs, out_root, "file_docs")
     commit_docs = write_table(commit_docs, out_root, "commit_docs")
 
-    # Postings follow the documents whole, so replaced documents drop their old grams.
-    write_table(
-        search.build_postings(file_docs, commit_docs.select("repo_id", "id", "message")), out_root, "postings"
-    )
+    # The index takes in what changed; other documents keep the postings they have.
+    files = wins.join(file_docs, key, "left_semi")
+    index_grams(t, files, commit_docs.select(*key), stored_index.read_index(spark, store_root), out_root)
 
     # Queues: written commits become Indexed, removed ones leave; touched files are indexed.
     queue = catalog.mark_commits_indexed(queue, commit_docs.select("repo_id", F.col("id").alias("commit_id")))
@@ -233,7 +279,8 @@ def incremental_file_index(spark: SparkSession, root: str, out_root: str | None
     out_root = out_root or work_dir(spark, "incremental")
     t = Tables(spark, root)
     changed = cut(now_present(branch_diff(t.tracked_branches, t.remote_refs, t.git_commits, t.git_trees)))
-    written = write_table(incremental_documents(t.tracked_branches, t, changed), out_root, "file_docs")
+    touched = winning_files(t.tracked_branches, t).join(changed, ["repo_id", "path"], "left_semi")
+    written = write_table(stored_form(touched, t.git_blobs), out_root, "file_docs")
     queue = catalog.upsert_file_queue(t.file_queue, changed)
     write_table(catalog.mark_files_indexed(queue, changed), out_root, "file_queue")
     return written
@@ -245,7 +292,7 @@ def apply_deletions(
     """Remove what deletions and force-pushes left behind; returns the ids of the removed documents.
 
     ``out_root`` gets both queues without the removed files and commits and, if
-    ``store_root`` names a document store, its documents and postings
+    ``store_root`` names a document store, its documents and index
     without them.
     """
     out_root = out_root or work_dir(spark, "deletions")
@@ -261,12 +308,10 @@ def apply_deletions(
     files, commits = removed.where("doc_type = 'file'").select(*key), removed.where("doc_type = 'commit'").select(*key)
     if store_root is not None:
         store = {name: read_store(spark, store_root, name) for name in STORE_TABLES}
-        kept = {
-            "file_docs": store["file_docs"].join(files, key, "left_anti"),
-            "commit_docs": store["commit_docs"].join(commits, key, "left_anti"),
-            "postings": store["postings"].join(removed, ["doc_type", *key], "left_anti"),
-        }
-        write_documents(kept, out_root)
+        index = stored_index.read_index(spark, store_root)
+        write_table(store["file_docs"].join(files, key, "left_anti"), out_root, "file_docs")
+        write_table(store["commit_docs"].join(commits, key, "left_anti"), out_root, "commit_docs")
+        stored_index.write_index(stored_index.without_documents(index, removed, ["doc_type", *key]), out_root)
     write_table(without_paths(t.file_queue, files), out_root, "file_queue")
     write_table(t.commit_queue.join(commits, key, "left_anti"), out_root, "commit_queue")
     return removed
@@ -277,13 +322,6 @@ def without_repositories(spark: SparkSession, store_root: str, ids: DataFrame) -
     return {name: read_store(spark, store_root, name).join(ids, "repo_id", "left_anti") for name in STORE_TABLES}
 
 
-def write_documents(tables: dict[str, DataFrame], out_root: str) -> None:
-    """Write a store's document tables, with document frequencies that fit the postings there are now."""
-    tables = tables | {"postings": search.with_document_frequency(tables["postings"].drop("df"))}
-    for name in STORE_TABLES:
-        write_table(tables[name], out_root, name)
-
-
 def drop_repositories(
     spark: SparkSession,
     root: str,
@@ -294,14 +332,17 @@ def drop_repositories(
     """Drop repositories, by default those marked Deleted, from every table.
 
     ``out_root`` gets the state tables and, if ``store_root`` names a document
-    store, its documents and postings without those repositories.  Returns
+    store, its documents and index without those repositories.  Returns
     the keys of the surviving state rows, tagged by table.
     """
     out_root = out_root or work_dir(spark, "drop")
     t = Tables(spark, root)
     ids = (deleted_repositories(t.repositories) if repo_ids is None else repo_ids).select("repo_id").distinct()
     if store_root is not None:
-        write_documents(without_repositories(spark, store_root, ids), out_root)
+        for name, df in without_repositories(spark, store_root, ids).items():
+            write_table(df, out_root, name)
+        index = stored_index.read_index(spark, store_root)
+        stored_index.write_index(stored_index.without_documents(index, ids, ["repo_id"]), out_root)
     kept = catalog.drop_repositories({name: getattr(t, name) for name in STATE_TABLES}, ids)
     state = write_state(State(**kept), out_root)
     return catalog.tagged_keys({name: getattr(state, name) for name in STATE_TABLES})
@@ -376,7 +417,7 @@ def rebuild_repositories(
 
     ``out_root`` gets whole tables: the rebuilt repositories beside the others'
     state and, if ``store_root`` names a document store, the others' documents
-    and postings.  Returns the rebuilt file documents.
+    and index.  Returns the rebuilt file documents.
     """
     out_root = out_root or work_dir(spark, "rebuild")
     t = Tables(spark, root)
@@ -389,10 +430,15 @@ def rebuild_repositories(
     rebuilt_root = work_dir(spark, "rebuilt")
     rebuilt = run_index(spark, _Only(t, state), rebuilt_root, None, now, state=state, lines=lines)
     documents = {name: read_store(spark, rebuilt_root, name) for name in STORE_TABLES}
+    index = stored_index.read_index(spark, rebuilt_root)
     if store_root is not None:
         others = without_repositories(spark, store_root, ids)
         documents = {name: others[name].unionByName(documents[name]) for name in STORE_TABLES}
-    write_documents(documents, out_root)
+        kept_index = stored_index.without_documents(stored_index.read_index(spark, store_root), ids, ["repo_id"])
+        index = stored_index.joined(kept_index, index)
+    for name, df in documents.items():
+        write_table(df, out_root, name)
+    stored_index.write_index(index, out_root)
     kept = catalog.drop_repositories({name: getattr(t, name) for name in STATE_TABLES}, ids)
     fresh = latest_state(spark, rebuilt_root)
     write_state(State(**{name: kept[name].unionByName(getattr(fresh, name)) for name in STATE_TABLES}), out_root)

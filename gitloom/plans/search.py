@@ -8,18 +8,20 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gitloom.checkpoints import cut
+from gitloom.checkpoints import cut, work_dir
 from gitloom.operators import documents as docs
-from gitloom.operators import graph
+from gitloom.operators import graph, lines, postings, search, trees
 from gitloom.operators import history as hist
-from gitloom.operators import search
 from gitloom.plans.documents import file_documents_with_change_dates
-from gitloom.sources.tables import Tables
+from gitloom.plans.indexing import index_grams, winning_files
+from gitloom.sources import stored_index
+from gitloom.sources.tables import Tables, write_table
 
 # Queries asked when no others are given: identifiers, prose with accents, a
 # gram-less string and a mixed-case name.
 DEFAULT_QUERIES = ("is_empty", "naïve café", "sync_fetch", "BatchFetchMerge", "{ }")
 DEFAULT_MESSAGE_QUERIES = ("Merge branch", "Fix index", "naïve café", "Revert", "}")
+DEFAULT_INDEX_QUERIES = ("parse_token", "Merge branch", "café")
 DEFAULT_TERM_FIELD = "author.email"
 DEFAULT_TERMS = ("ci-bot@build.example.invalid", "saomve.joquten@example.net", "CI-Bot@build.example.invalid")
 DEFAULT_LO = datetime(2015, 1, 1, tzinfo=timezone.utc)
@@ -41,6 +43,57 @@ def build_postings(spark: SparkSession, root: str) -> DataFrame:
     return search.build_postings(file_store(t), commits)
 
 
+def build_change_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Postings of file keywords and of the path, text and keywords of the files that commits changed."""
+    t = Tables(spark, root)
+    out = work_dir(spark, "change-postings")
+    files = cut(winning_files(t.tracked_branches, t))
+    changes = cut(postings.changed_files(trees.commit_parent_pairs(t.git_commits), t.git_trees))
+    wanted = files.select(F.col("object_id").alias("blob_id")).union(changes.where("blob_id is not null").select("blob_id"))
+    grams = write_table(postings.blob_grams(docs.blob_texts(t.git_blobs, wanted)), out, "blob_grams")
+    counted = write_table(
+        postings.file_postings(files, grams, ("keywords",)).unionByName(postings.change_postings(changes, grams)), out, "postings"
+    )
+    lengths = postings.field_lengths(counted)
+    return search.with_document_frequency(counted.join(lengths, ["doc_type", "field", "repo_id", "id"]))
+
+
+def search_index(
+    spark: SparkSession,
+    root: str,
+    queries: Sequence[str] = DEFAULT_INDEX_QUERIES,
+    k: int = DEFAULT_K,
+    store_root: str | None = None,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Best k documents per query, files and commits together, from the stored index of all fields.
+
+    First brings the index of ``store_root`` (none: an empty one) up to date with the
+    tables and writes it to ``out_root``; see ``search_store`` for a search alone.
+    """
+    t = Tables(spark, root)
+    out_root = out_root or work_dir(spark, "search-index")
+    commits = graph.commit_nodes(t.git_commits).withColumnRenamed("commit_id", "id")
+    files = cut(winning_files(t.tracked_branches, t))
+    index_grams(t, files, commits, stored_index.read_index(spark, store_root), out_root)
+    return search_store(spark, out_root, queries, k)
+
+
+def search_store(
+    spark: SparkSession, store_root: str, queries: Sequence[str] = DEFAULT_INDEX_QUERIES, k: int = DEFAULT_K
+) -> DataFrame:
+    """Best k documents per query from the index that an indexing run left in a store."""
+    index = stored_index.read_index(spark, store_root)
+    asked = [(query, gram) for query, gram, _ in search.query_gram_rows(spark, queries)]
+    hits = cut(stored_index.segment_postings(index, spark, sorted({gram for _, gram in asked})))
+    return search.best_stored(hits, index.documents, spark.createDataFrame(asked, "query STRING, gram STRING"), k)
+
+
+def symbol_index(spark: SparkSession, root: str) -> DataFrame:
+    """Where each symbol of a repository is defined and used in its indexed files."""
+    return lines.symbol_index(cut(file_store(Tables(spark, root)).select("repo_id", "id", "path", "text")))
+
+
 def ngram_match(
     spark: SparkSession,
     root: str,
@@ -63,20 +116,21 @@ def find_string(
     root: str,
     queries: Sequence[str] = DEFAULT_QUERIES,
     field: str = "text",
-    postings_root: str | None = None,
+    index_root: str | None = None,
 ) -> DataFrame:
     """Winning file documents whose field contains a query, as a substring scan finds them.
 
-    With ``postings_root`` (a store folder written by an indexing run) the
-    stored postings narrow the candidates first; without it the documents are
+    With ``index_root`` (a store folder written by an indexing run) the
+    stored index narrows the candidates first; without it the documents are
     scanned once for all queries together.
     """
     t = Tables(spark, root)
     store = file_store(t).select("repo_id", "id", "path", *([field] if field != "path" else []))
-    postings = None
-    if postings_root is not None:
-        postings = spark.read.parquet(f"{postings_root.rstrip('/')}/postings.parquet")
-    hits = search.find_string(store, postings, queries, field=field)
+    stored = None
+    if index_root is not None:
+        asked = sorted({gram for _, gram, _ in search.query_gram_rows(spark, queries)})
+        stored = stored_index.segment_postings(stored_index.read_index(spark, index_root), spark, asked)
+    hits = search.find_string(store, stored, queries, field=field)
     return hits.select("query", "repo_id", "id", "path")
 
 

@@ -87,6 +87,11 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     return spark.read.schema(schema(name)).parquet(path)
 
 
+def read_parquet_as(spark: SparkSession, root: str, name: str, columns: str) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` with the given columns (DDL)."""
+    return spark.read.schema(columns).parquet(table_path(root, name))
+
+
 def write_table(df: DataFrame, out_root: str, name: str) -> DataFrame:
     """Write one table into a fresh folder and return it read back."""
     path = table_path(out_root, name)

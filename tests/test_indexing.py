@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from builders import commit, hexid, write_tables
-from gitloom.plans import indexing
+from gitloom.plans import history, indexing, search
+from gitloom.sources import stored_index
 from gitloom.sources.tables import Tables, table_path
 
 
@@ -13,6 +16,12 @@ def rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
+def postings(spark, store):
+    """Every live posting of a store's index."""
+    found = stored_index.all_postings(stored_index.read_index(spark, store), spark)
+    return rows(found, ["doc_type", "field", "gram", "repo_id", "id", "tf", "field_length", "df"])
+
+
 def test_rerun_and_incremental_equal_rebuild(spark, tiny):
     first = tempfile.mkdtemp(prefix="gitloom-run1-") + "/store"
     store1 = indexing.index_repositories(spark, tiny, out_root=first)
@@ -30,6 +39,12 @@ def test_rerun_and_incremental_equal_rebuild(spark, tiny):
     store2 = indexing.run_index(spark, Next(spark, tiny), second, store_root=first)
     assert rows(store2.select(*cols), cols) == full
 
+    # The second run had nothing to index, so it wrote no segment.
+    indexes = [stored_index.read_index(spark, store) for store in (first, second)]
+    assert indexes[0].segments == indexes[1].segments
+    columns = ["doc_type", "repo_id", "id", "version", "segment"]
+    assert rows(indexes[0].documents, columns) == rows(indexes[1].documents, columns)
+
     # Checkpoints sit at the tips now, and every queued commit is indexed.
     queue = spark.read.parquet(table_path(second, "commit_queue"))
     assert queue.where("state <> 'Indexed'").count() == 0
@@ -37,44 +52,108 @@ def test_rerun_and_incremental_equal_rebuild(spark, tiny):
     assert rows(again, again.columns) == rows(spark.read.parquet(table_path(first, "tracked_branches")), again.columns)
 
 
-def test_a_deleted_file_gives_way_to_another_branch(spark):
-    """Two branches hold one file; the branch that wins it deletes it between two runs."""
-    uri = "https://code.example.com/two.git"
-    repo, a1, a2, b1 = hexid(uri), hexid("a1"), hexid("a2"), hexid("b1")
-    commits = [commit(repo, a1, [], t=1), commit(repo, a2, [a1], t=2), commit(repo, b1, [], t=1)]
-    trees = [
-        (repo, hexid("tree-" + a1), bytearray(b"f.txt"), "blob", hexid("text of A"), "100644"),
-        (repo, hexid("tree-" + a2), bytearray(b"g.txt"), "blob", hexid("text of A"), "100644"),
-        (repo, hexid("tree-" + b1), bytearray(b"f.txt"), "blob", hexid("text of B"), "100644"),
-    ]
-    blobs = [(hexid(text), bytearray(text.encode())) for text in ("text of A", "text of B")]
-    state = {
-        "repositories": [(repo, uri, None, "Cloned", None, None, None)],
+URI = "https://code.example.com/two.git"
+STATE = ("repositories", "tracked_branches", "commit_queue", "file_queue")
+
+
+def two_branches(spark):
+    """Tables in which branches a and b hold other versions of one file, and a wins; a's next commit renames it."""
+    repo, a1, a2, b1 = hexid(URI), hexid("a1"), hexid("a2"), hexid("b1")
+    texts = {"a1": (b"f.txt", "text of A"), "a2": (b"g.txt", "text of A"), "b1": (b"f.txt", "text of B")}
+    root = write_tables(spark, {
+        "git_commits": [commit(repo, a1, [], t=1), commit(repo, a2, [a1], t=2), commit(repo, b1, [], t=1)],
+        "git_trees": [(repo, hexid("tree-" + hexid(c)), bytearray(p), "blob", hexid(x), "100644") for c, (p, x) in texts.items()],
+        "git_blobs": [(hexid(x), bytearray(x.encode())) for x in ("text of A", "text of B")],
+        "git_refs": [], "repo_requests": [], "mirror_probes": [], "ref_updates": [],
+        "repositories": [(repo, URI, None, "Cloned", None, None, None)],
         "tracked_branches": [(repo, "a", None, 1), (repo, "b", None, 0)],
         "commit_queue": [(a1, repo, "Indexed")],
         "file_queue": [(repo, "b", "f.txt", hexid("older"), None)],
-    }
-    rest = {"git_commits": commits, "git_trees": trees, "git_blobs": blobs, "git_refs": [], "repo_requests": [],
-            "mirror_probes": [], "ref_updates": []}
-    root = write_tables(spark, rest | state | {"remote_refs": [(repo, "a", a1), (repo, "b", b1)]})
-    later = write_tables(spark, {"remote_refs": [(repo, "a", a2), (repo, "b", b1)]})
+        "remote_refs": [(repo, "a", a1), (repo, "b", b1)],
+    })
+    return root, repo, {"a": a1, "a2": a2, "b": b1}
 
-    first = tempfile.mkdtemp(prefix="gitloom-run1-") + "/store"
-    store = indexing.index_repositories(spark, root, out_root=first)
-    assert rows(store, ["path", "text"]) == [("f.txt", "text of A")]
-    found = spark.read.parquet(table_path(first, "commit_docs"))
-    queue = spark.read.parquet(table_path(first, "commit_queue"))
-    assert rows(found, ["id"]) == rows(queue, ["id"])
-    assert spark.read.parquet(table_path(first, "file_queue")).where("indexed_commit_id is null").isEmpty()
+
+def next_run(spark, root, first, refs=None, priorities=None):
+    """Index again after ``first``, with other remote tips or branch priorities; returns the store's folder."""
+    later = write_tables(spark, {"remote_refs": refs}) if refs else root
 
     class Next(Tables):
         def __getattr__(self, name):
-            folder = first if name in state else later if name == "remote_refs" else root
-            return self.spark.read.parquet(table_path(folder, name))
+            folder = first if name in STATE else later if name == "remote_refs" else root
+            df = self.spark.read.parquet(table_path(folder, name))
+            if name == "tracked_branches" and priorities:
+                df = df.replace(priorities, subset=["priority"])
+            return df
 
     second = tempfile.mkdtemp(prefix="gitloom-run2-") + "/store"
-    store = indexing.run_index(spark, Next(spark, root), second, store_root=first)
-    assert rows(store, ["path", "text"]) == [("f.txt", "text of B"), ("g.txt", "text of A")]
+    indexing.run_index(spark, Next(spark, root), second, store_root=first)
+    return second
+
+
+def found_in(spark, store, query):
+    """Which files a search of the stored index finds."""
+    hits = search.search_store(spark, store, [query]).where("doc_type = 'file'")
+    return rows(hits.join(spark.read.parquet(table_path(store, "file_docs")), ["repo_id", "id"]), ["path", "text"])
+
+
+def test_another_branch_takes_over_a_file(spark):
+    """The branch that wins a file deletes it, is deleted itself, or gets a lower priority between two runs."""
+    root, repo, tips = two_branches(spark)
+    first = tempfile.mkdtemp(prefix="gitloom-run1-") + "/store"
+    store = indexing.index_repositories(spark, root, out_root=first)
+    assert rows(store, ["path", "text"]) == [("f.txt", "text of A")]
+    commits = spark.read.parquet(table_path(first, "commit_docs"))
+    assert rows(commits, ["id"]) == rows(spark.read.parquet(table_path(first, "commit_queue")), ["id"])
+    assert spark.read.parquet(table_path(first, "file_queue")).where("indexed_commit_id is null").isEmpty()
+    assert found_in(spark, first, "text") == [("f.txt", "text of A")]
+
+    both, b_only = [("f.txt", "text of B"), ("g.txt", "text of A")], [("f.txt", "text of B")]
+    moved = next_run(spark, root, first, [(repo, "a", tips["a2"]), (repo, "b", tips["b"])])
+    assert found_in(spark, moved, "text") == both
+    # Only what changed was split into grams again: the two files and the new commit.
+    index, before = stored_index.read_index(spark, moved), stored_index.read_index(spark, first)
+    new = set(index.segments) - set(before.segments)
+    assert index.documents.where(F.col("segment").isin(new)).count() == 3
+    for store in (next_run(spark, root, first, [(repo, "b", tips["b"])]), next_run(spark, root, first, priorities={1: -1})):
+        assert rows(spark.read.parquet(table_path(store, "file_docs")), ["path", "text"]) == b_only
+        assert found_in(spark, store, "text") == b_only
+
+
+def test_segments_merge_and_stay_equal_to_a_rebuild(spark, monkeypatch):
+    monkeypatch.setattr(stored_index, "MOST_SEGMENTS", 1)
+    root, repo, tips = two_branches(spark)
+    first = tempfile.mkdtemp(prefix="gitloom-run1-") + "/store"
+    indexing.index_repositories(spark, root, out_root=first)
+    refs = [(repo, "a", tips["a2"]), (repo, "b", tips["b"])]
+    moved = next_run(spark, root, first, refs)
+    assert len(stored_index.read_index(spark, moved).segments) == 1
+    rebuilt = next_run(spark, root, first, refs)
+    assert postings(spark, moved) == postings(spark, rebuilt)
+    assert {r[2] for r in postings(spark, moved) if r[1] == "files.text"} == {"tex", "ext", "text"}
+
+
+def test_a_search_opens_only_the_folders_of_its_grams(spark, tiny):
+    store = tempfile.mkdtemp(prefix="gitloom-index-") + "/store"
+    search.search_index(spark, tiny, out_root=store)
+    index = stored_index.read_index(spark, store)
+    (path,) = index.segments.values()
+    hits = stored_index.segment_postings(index, spark, ["tok"])
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    part = spark.createDataFrame([("tok",)], "gram string").select(stored_index.part_of("gram")).first()[0]
+    assert f"PartitionFilters: [isnotnull(part" in plan and f"= {part})" in plan and "PushedFilters: [" in plan
+    assert hits.count() == spark.read.parquet(path).where("gram = 'tok'").count() > 0
+
+
+def test_last_change_where_a_shallow_history_ends(spark):
+    repo = hexid("shallow")
+    trees = [(repo, hexid(t), bytearray(p), "blob", hexid(p.decode()), "100644") for t, p in (("t1", b"f"), ("t2", b"f"), ("t2", b"g"))]
+    root = write_tables(spark, {
+        "git_commits": [commit(repo, hexid("c1"), [hexid("gone")], 1, hexid("t1")), commit(repo, hexid("c2"), [hexid("c1")], 2, hexid("t2"))],
+        "git_trees": trees, "tracked_branches": [(repo, "main", None, 0)], "remote_refs": [(repo, "main", hexid("c2"))],
+    })
+    found = history.last_change_per_path(spark, root)
+    assert rows(found, ["path", "changed_commit_id"]) == [("f", hexid("c1")), ("g", hexid("c2"))]
 
 
 def test_jobs_write_a_store_without_what_they_removed(spark, tiny):
@@ -90,18 +169,20 @@ def test_jobs_write_a_store_without_what_they_removed(spark, tiny):
     gone = repo.first().repo_id
 
     indexing.drop_repositories(spark, tiny, dropped, first, repo)
-    for name in ("file_docs", "commit_docs", "postings"):
+    for name in ("file_docs", "commit_docs"):
         assert table(dropped, name).where(f"repo_id = '{gone}'").isEmpty()
-    keys = ["doc_type", "field", "gram", "repo_id", "id"]
-    assert rows(table(dropped, "postings"), keys) == rows(table(first, "postings").where(f"repo_id <> '{gone}'"), keys)
+    whole = postings(spark, first)
+    assert [r[:6] for r in postings(spark, dropped)] == [r[:6] for r in whole if r[3] != gone]
 
     # Indexing the dropped repository again gives back the same documents and postings.
     indexing.rebuild_repositories(spark, tiny, rebuilt, dropped, repo)
-    for name in ("file_docs", "postings"):
-        assert rows(table(rebuilt, name), table(first, name).columns) == rows(table(first, name), table(first, name).columns)
+    columns = table(first, "file_docs").columns
+    assert rows(table(rebuilt, "file_docs"), columns) == rows(table(first, "file_docs"), columns)
+    assert postings(spark, rebuilt) == whole
     state = table(rebuilt, "tracked_branches")
     assert not state.where(f"repo_id = '{gone}' and indexed_commit_id is not null").isEmpty()
 
     removed = indexing.apply_deletions(spark, tiny, cleaned, first)
     assert table(cleaned, "commit_queue").join(removed, ["repo_id", "id"], "left_semi").isEmpty()
-    assert table(cleaned, "postings").join(removed, ["doc_type", "repo_id", "id"], "left_semi").isEmpty()
+    documents = stored_index.read_index(spark, cleaned).documents
+    assert documents.join(removed, ["doc_type", "repo_id", "id"], "left_semi").isEmpty()
