@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,9 @@ WELL_FILLED = 0.98
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPECIAL = {"<|endoftext|>": 50256}
 
+#: The fast encoder fails on white space about ten times as long as this.
+LONG_BLANK = re.compile(r"\s{100000}")
+
 _ENCODERS: dict[str, object] = {}
 
 
@@ -53,6 +57,15 @@ def encoder(folder: str):
     return _ENCODERS[folder]
 
 
+def encode(text: str, folder: str) -> np.ndarray:
+    """The token ids of a text; one with very long white space goes through the slower library."""
+    if len(text) >= 100_000 and LONG_BLANK.search(text):
+        from tokenizers import Tokenizer
+
+        return np.array(Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids)
+    return encoder(folder).encode_to_numpy(text, allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, tokenizers: str, end_id: int = 2, longest: int = SEQUENCE) -> DataFrame:
     """Tokenise ``docs`` (doc_id long, text string) and cut what is longer than ``longest``.
 
@@ -62,13 +75,12 @@ def token_pieces(docs: DataFrame, tokenizers: str, end_id: int = 2, longest: int
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizers).encode_to_numpy
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows = []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-                    ids = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(encode(text.as_py() or "", tokenizers), end_id).astype("<u4")
                     cuts = [0, *range(len(ids) % longest or longest, len(ids) + 1, longest)]
                     if len(ids) <= longest:
                         cuts = [0, len(ids)]

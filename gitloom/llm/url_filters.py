@@ -12,7 +12,7 @@ poor branch are blocked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gitloom.llm.quality_rules import LEAST_WORDS, MOST_REPEATED_PERCENT, let, repeated_words, words_of
@@ -99,18 +99,19 @@ def template_purities(urls: DataFrame) -> DataFrame:
     # Not above a half: a host without examples isn't blocked for what others do.
     everywhere = F.lit(min(0.5, (poor or 0) / (n or 1)))
 
-    levels = leaves.select("*", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("level"))
-    levels = levels.withColumn("branch", F.slice("template", F.lit(1), F.col("level")))
+    # A branch is named by hashes of all segments down to it, so a path costs one short row a level.
+    leaves = saved(leaves.withColumn("leaf", F.monotonically_increasing_id()), "numbered-templates")
+    segments = leaves.select("leaf", "host", "n", "n_poor", F.posexplode(F.concat(F.array(F.lit("")), "template")).alias("level", "segment"))
+    down = Window.partitionBy("leaf").orderBy("level").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    name = [F.bit_xor(F.xxhash64(F.lit(salt), "level", "segment")).over(down) for salt in (1, 2)]
+    levels = segments.withColumn("branch", F.struct(*name)).drop("segment")
     branches = levels.groupBy("host", "branch").agg(F.sum("n").alias("n"), F.sum("n_poor").alias("n_poor"))
     way = F.sort_array(F.collect_list(F.struct("level", "n", "n_poor")))
     ways = (
-        levels.select("host", "template", "level", "branch")
-        .join(branches, ["host", "branch"])
-        .groupBy("host", "template")
-        .agg(way.alias("way"))
+        levels.select("leaf", "host", "level", "branch").join(branches, ["host", "branch"]).groupBy("leaf").agg(way.alias("way"))
     )
     purity = F.aggregate("way", everywhere, lambda above, b: _purity(b["n"], b["n_poor"], above))
-    return ways.select("host", "template", purity.alias("purity"))
+    return leaves.join(ways, "leaf").select("host", "template", purity.alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -15,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gitloom.llm import fill_in_middle, ngram_join, ranked_search
+from gitloom.llm import fill_in_middle, ngram_join, packing, ranked_search, url_filters
 
 LONG = " ".join(f"w{i % 977} Wort-{i}" for i in range(30_000))
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "word"), (904, LONG), (905, LONG), (905, LONG), (None, "no id here")]
@@ -205,3 +206,24 @@ def test_ranked_search_of_nothing(spark):
     some = spark.createDataFrame([(1, "text")], "id long, text string")
     assert ranked_search.ranked(none, some).isEmpty()
     assert ranked_search.ranked(some, none).isEmpty()
+
+
+# ---------------------------------------------------------------- very long input
+
+
+def test_packing_takes_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    text = "some words" + " " * 2_000_000 + "then\n\nmore"
+    folder = os.environ["TOKENIZER_DIR"]
+    rows = packing.token_pieces(spark.createDataFrame([(1, text)], "id long, text string"), folder).orderBy("piece").collect()
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in rows])
+    expected = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert ids.tolist() == [*expected, 2]
+
+
+def test_url_filters_take_very_deep_paths(spark):
+    deep = "https://deep.example.net/" + "/".join(f"d{'abc'[i % 3]}" for i in range(100_000))
+    urls = [(1, deep), (2, deep + "/x"), (3, "https://deep.example.net/da"), (4, None)]
+    found = url_filters.judge_urls(spark.createDataFrame(urls, "page_id long, url string")).select("page_id", "verdict")
+    assert sorted(map(tuple, found.collect())) == [(i, "allow") for i in (1, 2, 3, 4)]
