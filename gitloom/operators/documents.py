@@ -20,6 +20,10 @@ from gitloom.operators.graph import distinct_commits
 from gitloom.operators.trees import tip_blobs
 
 
+# Rows that share one copy of a blob's text in a join.
+ROWS_TO_A_TEXT = 1000
+
+
 def person(name: str, email: str):
     return F.struct(F.col(name).alias("name"), F.col(email).alias("email"))
 
@@ -64,12 +68,11 @@ def wanted_flags(git_blobs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def blob_texts(git_blobs: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """(blob_id, text, valid) for text blobs, optionally only the ``wanted`` ids."""
-    blobs = git_blobs
+    blobs = git_blobs.where(~is_binary("content"))
     if wanted is not None:
         blobs = blobs.join(wanted.select("blob_id").distinct(), "blob_id", "left_semi")
     return (
         blobs.dropDuplicates(["blob_id"])
-        .where(~is_binary("content"))
         .select("blob_id", decode_text("content").alias("text"), is_valid_text("content").alias("valid"))
     )
 
@@ -109,8 +112,23 @@ def pick_winners(candidates: DataFrame) -> DataFrame:
 
 
 def with_text(rows: DataFrame, git_blobs: DataFrame) -> DataFrame:
-    texts = blob_texts(git_blobs, rows.select(F.col("object_id").alias("blob_id")))
-    return rows.join(texts.select(F.col("blob_id").alias("object_id"), "text"), "object_id")
+    """``rows`` with the text of their ``object_id``.
+
+    A blob with many rows is dealt over as many parts as its rows fill, so that
+    a file found in thousands of places isn't written out by one task.
+    """
+    parts = rows.groupBy("object_id").agg(F.ceil(F.count(F.lit(1)) / ROWS_TO_A_TEXT).alias("_parts"))
+    texts = blob_texts(git_blobs, rows.select(F.col("object_id").alias("blob_id"))).select(
+        F.col("blob_id").alias("object_id"), "text"
+    )
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1))
+    own = F.pmod(F.xxhash64("repo_id", "path"), F.col("_parts"))
+    return (
+        rows.join(parts, "object_id")
+        .withColumn("_part", own)
+        .join(texts.join(parts, "object_id").withColumn("_part", every).drop("_parts"), ["object_id", "_part"])
+        .drop("_part", "_parts")
+    )
 
 
 def file_documents(tracked_branches, remote_refs, git_commits, git_trees, git_blobs) -> DataFrame:
@@ -146,9 +164,12 @@ def file_keywords(file_docs: DataFrame) -> DataFrame:
 
 def commit_documents_with_files(git_commits: DataFrame, changes: DataFrame, git_blobs: DataFrame) -> DataFrame:
     """Commit documents with their changed files nested, sorted by type, path, text."""
-    texts = blob_texts(git_blobs, changes.where(F.col("new_id").isNotNull()).select(F.col("new_id").alias("blob_id")))
+    # Deleted files have no blob; joined as well, their nulls would all meet in one task.
+    gone, held = changes.where("new_id is null"), changes.where("new_id is not null")
+    texts = blob_texts(git_blobs, held.select(F.col("new_id").alias("blob_id")))
     files = (
-        changes.join(texts.select(F.col("blob_id").alias("new_id"), "text"), "new_id", "left")
+        held.join(texts.select(F.col("blob_id").alias("new_id"), "text"), "new_id", "left")
+        .unionByName(gone.withColumn("text", F.lit(None).cast("string")))
         .select("repo_id", F.col("commit_id").alias("id"), "status", "path", "text")
         .distinct()
         .groupBy("repo_id", "id")

@@ -121,15 +121,20 @@ def find_string(
     """Winning file documents whose field contains a query, as a substring scan finds them.
 
     With ``index_root`` (a store folder written by an indexing run) the
-    stored index narrows the candidates first; without it the documents are
-    scanned once for all queries together.
+    stored index narrows the candidates first; without it all texts are searched
+    where they are read, and only the ids of those found go on.
     """
     t = Tables(spark, root)
+    if index_root is None:
+        files = winning_files(t.tracked_branches, t)
+        if field == "text":
+            hits = files.join(search.texts_with(t.git_blobs, queries), "object_id")
+        else:
+            hits = search.scan_contains(files, queries, field)
+        return hits.select("query", "repo_id", "id", "path")
     store = file_store(t).select("repo_id", "id", "path", *([field] if field != "path" else []))
-    stored = None
-    if index_root is not None:
-        asked = sorted({gram for _, gram, _ in search.query_gram_rows(spark, queries)})
-        stored = stored_index.segment_postings(stored_index.read_index(spark, index_root), spark, asked)
+    asked = sorted({gram for _, gram, _ in search.query_gram_rows(spark, queries)})
+    stored = stored_index.segment_postings(stored_index.read_index(spark, index_root), spark, asked)
     hits = search.find_string(store, stored, queries, field=field)
     return hits.select("query", "repo_id", "id", "path")
 
@@ -163,7 +168,7 @@ def term_search(
     spark: SparkSession, root: str, field: str = DEFAULT_TERM_FIELD, values: Sequence[str] = DEFAULT_TERMS
 ) -> DataFrame:
     """Commit documents whose exact field equals a value."""
-    return search.term_search(docs.commit_documents(Tables(spark, root).git_commits), field, values)
+    return search.term_search(Tables(spark, root).git_commits, field, values)
 
 
 def date_range_search(spark: SparkSession, root: str, lo: datetime = DEFAULT_LO, hi: datetime = DEFAULT_HI) -> DataFrame:
@@ -210,7 +215,7 @@ def find_by_commit(spark: SparkSession, root: str, ids: Sequence[str] | DataFram
         ids = tip_and_parent_ids(t.tracked_branches, t.remote_refs, t.git_commits)
     elif not isinstance(ids, DataFrame):
         ids = spark.createDataFrame([(i,) for i in ids], "query_id STRING")
-    return search.find_by_commit(t.git_commits, file_store(t), ids)
+    return search.find_by_commit(t.git_commits, winning_files(t.tracked_branches, t).withColumnRenamed("tip_id", "changed_commit_id"), ids)
 
 
 def search_files_by_change(
@@ -254,5 +259,8 @@ def scoped_search(
         scope = t.tracked_branches.where(F.col("priority") == 0).select("repo_id", F.col("name").alias("branch"))
     scope = scope.select("repo_id", "branch").distinct()
     branches = t.tracked_branches.join(scope.withColumnRenamed("branch", "name"), ["repo_id", "name"], "left_semi")
-    per_branch = docs.file_documents(branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs)
-    return search.scan_contains(per_branch, queries, "text").select("query", "repo_id", "branch", "path")
+    # Each text is searched once, however many branches and paths share it.
+    files = trees.tip_blobs(branches, t.remote_refs, t.git_commits, t.git_trees)
+    return files.join(search.texts_with(t.git_blobs, queries), "object_id").select(
+        "query", "repo_id", F.col("name").alias("branch"), "path"
+    )
