@@ -12,6 +12,8 @@ between lines have to be followed, and one round follows all of them at once:
 the rounds grow with how deeply branches are nested in branches, not with
 the length of the history or the number of merges.
 
+A layout can be kept and extended by the commits that have come since (``extend``).
+
 Sets in this form are intersected, subtracted and counted by comparing places;
 they are turned into commits only where commits are the result.
 """
@@ -51,6 +53,64 @@ def commit_nodes(git_commits: DataFrame) -> DataFrame:
     return git_commits.select("repo_id", "commit_id").distinct()
 
 
+def extend(known: Lines, git_commits: DataFrame) -> Lines:
+    """The layout of ``git_commits``, given that of an earlier state of the history.
+
+    Only commits that ``known`` lacks are laid out.  Where the first parent of a new
+    line is the newest commit of a known line, the known line grows upwards (its
+    places go below 0), so a branch stays one line however often it is
+    extended.  If a known commit is gone from the history, all is laid out anew.
+    """
+    if known.places.isEmpty():
+        return lay_out(git_commits)
+    key = ["repo_id", "commit_id"]
+    nodes = commit_nodes(git_commits)
+    if not known.places.join(nodes, key, "left_anti").isEmpty():
+        return lay_out(git_commits)
+    new = cut(nodes.join(known.places, key, "left_anti"))
+    if new.isEmpty():
+        return known
+    fresh = lay_out(git_commits.join(new, key, "left_semi")).places
+    edges = parent_edges(git_commits)
+    tops = known.places.groupBy("repo_id", F.col("line").alias("below")).agg(F.min("place").alias("top"))
+    ends = fresh.groupBy("repo_id", "line").agg(F.max_by("commit_id", "place").alias("commit_id"), F.max("place").alias("end"))
+    onto = known.places.select("repo_id", F.col("commit_id").alias("parent_id"), F.col("line").alias("below"), F.col("place").alias("top"))
+    # Of several new lines on one known line, the longest goes on from it.
+    grown = (
+        ends.join(edges.where("ord = 0"), key)
+        .join(onto, ["repo_id", "parent_id"])
+        .join(tops, ["repo_id", "below", "top"])
+        .groupBy("repo_id", "below", "top")
+        .agg(F.max(F.struct("end", "line")).alias("w"))
+        .select("repo_id", "w.line", "below", (F.col("top") - 1 - F.col("w.end")).alias("shift"))
+    )
+    fresh = cut(
+        fresh.join(grown, ["repo_id", "line"], "left").select(
+            *key, F.coalesce("below", "line").alias("line"), (F.col("place") + F.coalesce("shift", F.lit(0))).alias("place")
+        )
+    )
+    places = known.places.unionByName(fresh)
+    # New links start at new commits, or lead from known ones to parents that were missing before.
+    parents = new.withColumnRenamed("commit_id", "parent_id")
+    touched = edges.join(new, key, "left_semi").unionByName(
+        edges.join(parents, ["repo_id", "parent_id"], "left_semi").join(new, key, "left_anti")
+    )
+    return Lines(places, known.links.unionByName(cut(links_between(touched, places))))
+
+
+def links_between(edges: DataFrame, places: DataFrame) -> DataFrame:
+    """Parent links that lead from one line to another."""
+    to = places.select(
+        "repo_id", F.col("commit_id").alias("parent_id"), F.col("line").alias("to_line"), F.col("place").alias("to_place")
+    )
+    return (
+        edges.join(places, ["repo_id", "commit_id"])
+        .join(to, ["repo_id", "parent_id"])
+        .where("line <> to_line")
+        .select("repo_id", "line", "place", "to_line", "to_place")
+    )
+
+
 def lay_out(git_commits: DataFrame) -> Lines:
     """Put every commit on a line of first parents.
 
@@ -90,16 +150,7 @@ def lay_out(git_commits: DataFrame) -> Lines:
         )
         step *= 2
     places = state.select("repo_id", "commit_id", "newest.line", "newest.place")
-    to = places.select(
-        "repo_id", F.col("commit_id").alias("parent_id"), F.col("line").alias("to_line"), F.col("place").alias("to_place")
-    )
-    links = (
-        present.join(places, ["repo_id", "commit_id"])
-        .join(to, ["repo_id", "parent_id"])
-        .where("line <> to_line")
-        .select("repo_id", "line", "place", "to_line", "to_place")
-    )
-    return Lines(places, cut(links))
+    return Lines(places, cut(links_between(present, places)))
 
 
 def ancestors(lines: Lines, starts: DataFrame, labels: Sequence[str] = ()) -> DataFrame:

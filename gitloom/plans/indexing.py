@@ -10,7 +10,8 @@ same rows.
 
 Layout of a store folder: the four state tables plus ``commit_docs`` and
 ``file_docs``, each ``<name>.parquet``, and the ``index`` folder with the grams of
-both (see ``gitloom.sources.stored_index``).
+both (see ``gitloom.sources.stored_index``).  ``history_places`` and ``history_links``
+hold the layout of the commit graph, which the next run extends.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from gitloom.sources.tables import STATE_TABLES, Tables, read_table, schema, tab
 
 FILE_STORE_COLUMNS = ["repo_id", "id", "path", "branch", "text", "changed_commit_id"]
 STORE_TABLES = ("commit_docs", "file_docs")
+HISTORY_TABLES = ("history_places", "history_links")
 KEY = ["repo_id", "id"]
 
 
@@ -55,6 +57,14 @@ def in_scope_branches(tracked_branches: DataFrame, repositories: DataFrame) -> D
     return tracked_branches.join(ids, "repo_id", "left_semi")
 
 
+def stored_lines(spark: SparkSession, git_commits: DataFrame, store_root: str | None) -> graph.Lines:
+    """The layout of the history: that of the previous run's store, extended by the commits since."""
+    if store_root is None:
+        return graph.lay_out(git_commits)
+    known = [read_table(spark, store_root, name, missing_ok=True) for name in HISTORY_TABLES]
+    return graph.extend(graph.Lines(*known), git_commits)
+
+
 def discover(
     t: Tables, now: datetime = DEFAULT_NOW, data_dir: str = DEFAULT_DATA_DIR, lines: graph.Lines | None = None
 ) -> State:
@@ -174,9 +184,10 @@ def run_index(
 
     Without a previous store every tip file is indexed, which is a rebuild;
     with one, only touched paths are rewritten.  Returns the file store written
-    to ``out_root``.  The commits are laid out once per run.
+    to ``out_root``.  Only commits that the previous run did not know are laid out.
     """
-    lines = lines or graph.lay_out(t.git_commits)
+    lines = lines or stored_lines(spark, t.git_commits, store_root)
+    lines = graph.Lines(*[write_table(df, out_root, n) for df, n in zip((lines.places, lines.links), HISTORY_TABLES, strict=True)])
     state = state or discover(t, now, data_dir, lines=lines)
     branches = cut(state.tracked_branches)
     heads = graph.branch_heads(branches, t.remote_refs)

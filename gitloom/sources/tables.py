@@ -44,6 +44,9 @@ SCHEMAS: dict[str, str] = {
         "update_id BIGINT, repo_id STRING, branch STRING, commit_id STRING, seq BIGINT, "
         "pushed_at TIMESTAMP"
     ),
+    # the history laid out in lines of first parents, kept from one indexing run to the next
+    "history_places": "repo_id STRING, commit_id STRING, line STRING, place BIGINT",
+    "history_links": "repo_id STRING, line STRING, place BIGINT, to_line STRING, to_place BIGINT",
     # search documents
     "commit_docs": (
         "repo_id STRING, id STRING, parents ARRAY<STRUCT<id: STRING>>, "

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from gitloom.operators import graph
 from gitloom.plans import history
+from gitloom.sources.tables import schema
 from builders import commit, hexid, write_tables
 
 REPO = hexid("repo")
@@ -173,3 +176,32 @@ def test_a_cycle_is_reported(spark):
     a, b = hexid("loop-a"), hexid("loop-b")
     with pytest.raises(ValueError, match="cycle"):
         reached(spark, [commit(REPO, a, [b]), commit(REPO, b, [a])], a)
+
+
+def test_an_extended_layout_gives_the_same_ancestors(spark):
+    """A history that arrives in parts, its oldest commits last in one repository, against one laid out at once."""
+    rng = random.Random(8)
+    rows, parts = [], []
+    for repo in ("grows", "deepens"):
+        ids = []
+        for i in range(60):
+            parents = rng.sample(ids[-5:], min(len(ids), rng.choice((1, 1, 1, 2)))) if i else []
+            ids.append(hexid(f"{repo}{i}"))
+            rows.append(commit(repo, ids[-1], parents, i))
+            parts.append((i if repo == "grows" else 59 - i) // 15)
+    lines = None
+    for part in range(4):
+        so_far = spark.createDataFrame([r for r, p in zip(rows, parts) if p <= part], schema("git_commits"))
+        lines = graph.lay_out(so_far) if lines is None else graph.extend(lines, so_far)
+    assert graph.extend(lines, so_far) is lines
+    starts = so_far.select("repo_id", "commit_id", F.col("commit_id").alias("start"))
+    found = [
+        sorted(map(tuple, graph.commits_of(x, graph.ancestors(x, starts, ["start"])).collect()))
+        for x in (lines, graph.lay_out(so_far))
+    ]
+    assert found[0] == found[1]
+    # The trunk that grew stayed one line.
+    assert lines.places.where("repo_id = 'grows' and place < 0").count() > 0
+    # Without its newest commits, the history is laid out anew.
+    fewer = so_far.where("epoch_seconds < 50")
+    assert graph.extend(lines, fewer).places.count() == fewer.count()
