@@ -341,3 +341,40 @@ def branch_divergence(tracked_branches, remote_refs, git_commits) -> DataFrame:
         F.sum(F.greatest(main_from - own_from, F.lit(0))).cast("bigint").alias("ahead"),
         F.sum(F.greatest(own_from - main_from, F.lit(0))).cast("bigint").alias("behind"),
     )
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """(node, first): for each node of ``edges`` (a, b) the smallest node that it is connected with.
+
+    Each round takes the smallest name among the neighbours and then that name's own,
+    so the rounds grow with the logarithm of the longest way.
+    """
+    both = cut(edges.select("a", "b").union(edges.select("b", "a")).distinct().toDF("node", "near"))
+    names = cut(both.groupBy("node").agg(F.least("node", F.min("near")).alias("first")))
+    while True:
+        near = both.join(names.toDF("near", "other"), "near").groupBy("node").agg(F.min("other").alias("other"))
+        lower = names.join(near, "node").select("node", F.col("first").alias("was"), F.least("first", "other").alias("at"))
+        after = cut(lower.join(names.toDF("at", "next"), "at").select("node", "was", F.least("at", "next").alias("first")))
+        names = after.select("node", "first")
+        if after.where("first <> was").isEmpty():
+            return names
+
+
+def repository_families(git_commits: DataFrame) -> DataFrame:
+    """(repo_id, family_id, repositories, commits, own_commits): repositories connected by common commits.
+
+    Each commit ties its repositories to the first of them, so a commit that thousands of
+    forks hold gives thousands of links and not their pairs.
+    """
+    nodes = commit_nodes(git_commits)
+    holders = nodes.groupBy("commit_id").agg(F.min("repo_id").alias("head"), F.count(F.lit(1)).alias("n"))
+    held = nodes.join(holders, "commit_id")
+    sizes = cut(
+        held.groupBy("repo_id", "head").agg(F.count(F.lit(1)).alias("commits"), F.count_if(F.col("n") == 1).alias("own_commits"))
+    )
+    names = connected(sizes.select(F.col("repo_id").alias("a"), F.col("head").alias("b"))).toDF("repo_id", "family_id")
+    members = names.groupBy("family_id").agg(F.count(F.lit(1)).alias("repositories"))
+    counts = sizes.groupBy("repo_id").agg(F.sum("commits").alias("commits"), F.sum("own_commits").alias("own_commits"))
+    return counts.join(names, "repo_id").join(members, "family_id").select(
+        "repo_id", "family_id", "repositories", "commits", "own_commits"
+    )

@@ -5,12 +5,14 @@ Lines are the pieces of a text between line feeds, verbatim.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gitloom.checkpoints import cut
+from gitloom.functions import decode_text, is_binary
 from gitloom.functions.grams import identifiers
 from gitloom.operators import graph
 from gitloom.operators.documents import blob_texts
@@ -131,3 +133,29 @@ def symbol_index(files: DataFrame) -> DataFrame:
         .join(defined, ["repo_id", "id", "symbol"], "left")
         .select("repo_id", "symbol", "id", "path", places.alias("defined_at"), (F.col("n") - F.size(places)).alias("uses"))
     )
+
+
+def matching_lines(git_blobs: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """(object_id, pattern, line_number, line): lines of text blobs that match a regular expression.
+
+    Patterns are Java's.  Only a line feed ends a line, so ``$`` never matches before a
+    carriage return and ``.`` matches one.  Texts are searched where they are read.
+    """
+    pieces = F.split("text", "\n", -1)
+    numbered = F.transform(pieces, lambda x, i: F.struct((i + 1).cast("int").alias("line_number"), x.alias("line")))
+    # What follows the last line feed is a line only if there is something.
+    whole = F.when(F.col("text").endswith("\n") | (F.col("text") == ""), F.slice(numbered, 1, F.size(pieces) - 1)).otherwise(numbered)
+    texts = git_blobs.where(~is_binary("content")).select("blob_id", decode_text("content").alias("text"))
+    hits = [
+        F.transform(F.filter("lines", partial(_matches, f"(?d){p}")), partial(_named, p)) for p in dict.fromkeys(patterns)
+    ]
+    return (
+        texts.select(F.col("blob_id").alias("object_id"), whole.alias("lines"))
+        .select("object_id", F.explode(F.concat(*hits)).alias("hit"))
+        .select("object_id", "hit.*")
+        .distinct()
+    )
+
+
+def _named(pattern: str, x: Column) -> Column:
+    return F.struct(F.lit(pattern).alias("pattern"), x["line_number"].alias("line_number"), x["line"].alias("line"))

@@ -60,6 +60,11 @@ def branch_divergence(spark: SparkSession, root: str) -> DataFrame:
     return graph.branch_divergence(t.tracked_branches, t.remote_refs, t.git_commits)
 
 
+def repository_families(spark: SparkSession, root: str) -> DataFrame:
+    """Forks grouped by the commits that they share, with how much history each has of its own."""
+    return graph.repository_families(Tables(spark, root).git_commits)
+
+
 def abandoned_commits(spark: SparkSession, root: str) -> DataFrame:
     """Commits reachable from old checkpoints or the queue but from no current tip."""
     t = Tables(spark, root)

@@ -22,6 +22,7 @@ from gitloom.sources.tables import Tables, write_table
 DEFAULT_QUERIES = ("is_empty", "naïve café", "sync_fetch", "BatchFetchMerge", "{ }")
 DEFAULT_MESSAGE_QUERIES = ("Merge branch", "Fix index", "naïve café", "Revert", "}")
 DEFAULT_INDEX_QUERIES = ("parse_token", "Merge branch", "café")
+DEFAULT_PATTERNS = (r"fn [a-z_]*index[a-z_]*\(&self", r"^#.*before (cache|shard)", r"^import [a-z]+\.[a-z]+$")
 DEFAULT_TERM_FIELD = "author.email"
 DEFAULT_TERMS = ("ci-bot@build.example.invalid", "saomve.joquten@example.net", "CI-Bot@build.example.invalid")
 DEFAULT_LO = datetime(2015, 1, 1, tzinfo=timezone.utc)
@@ -94,6 +95,15 @@ def symbol_index(spark: SparkSession, root: str) -> DataFrame:
     return lines.symbol_index(cut(file_store(Tables(spark, root)).select("repo_id", "id", "path", "text")))
 
 
+def search_by_regex(spark: SparkSession, root: str, patterns: Sequence[str] = DEFAULT_PATTERNS) -> DataFrame:
+    """Every line of the indexed files that matches a regular expression, with its number."""
+    t = Tables(spark, root)
+    hits = lines.matching_lines(t.git_blobs, patterns)
+    return winning_files(t.tracked_branches, t).join(hits, "object_id").select(
+        "pattern", "repo_id", "id", "line_number", "path", "line"
+    )
+
+
 def ngram_match(
     spark: SparkSession,
     root: str,

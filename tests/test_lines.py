@@ -6,8 +6,9 @@ import random
 
 from builders import commit, hexid, write_tables
 from gitloom.functions import file_id
-from gitloom.operators import lines
+from gitloom.operators import graph, lines
 from gitloom.plans import history
+from gitloom.sources.tables import schema
 from pyspark.sql import functions as F
 
 
@@ -83,3 +84,27 @@ def test_symbols_of_both_languages_and_other_files(spark):
         ("r", "load_all", "y.rs", [1], 0),
     ]
     assert lines.symbol_index(df.where(F.lit(False))).isEmpty()
+
+
+def test_regular_expressions_see_whole_lines(spark):
+    texts = ["one\r\ntwo\n\nend$", "one\n", "", "\n", "a b\rc", "one\ntwo\x00"]
+    blobs = [(str(i), bytearray(t.encode())) for i, t in enumerate(texts)] * 2
+    df = spark.createDataFrame(blobs, "blob_id string, content binary")
+    patterns = ["^one$", "^one.$", "^$", "a.b.c", r"e\nt", "one", "one"]
+    assert sorted(tuple(r) for r in lines.matching_lines(df, patterns).collect()) == [
+        ("0", "^$", 3, ""),
+        ("0", "^one.$", 1, "one\r"),
+        ("0", "one", 1, "one\r"),
+        ("1", "^one$", 1, "one"),
+        ("1", "one", 1, "one"),
+        ("3", "^$", 1, ""),
+        ("4", "a.b.c", 1, "a b\rc"),
+    ]
+
+
+def test_families_join_through_others(spark):
+    commits = [("c", "1"), ("b", "1"), ("b", "2"), ("a", "2"), ("a", "3"), ("a", "3"), ("z", "9")]
+    df = spark.createDataFrame([commit(r, c, []) for r, c in commits], schema("git_commits"))
+    assert sorted(map(tuple, graph.repository_families(df).collect())) == [
+        ("a", "a", 3, 2, 1), ("b", "a", 3, 2, 0), ("c", "a", 3, 1, 0), ("z", "z", 1, 1, 1)
+    ]
