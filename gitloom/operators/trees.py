@@ -27,6 +27,8 @@ from gitloom.checkpoints import cut
 
 # Guard against corrupt input that would never converge.
 MAX_DEPTH = 4096
+# So many repository ids fit in a broadcast of half a megabyte.
+FEW_REPOSITORIES = 10_000
 # Stand-in for "no tree" in a diff pair, so join keys are never null.
 EMPTY_TREE = ""
 
@@ -34,7 +36,8 @@ EMPTY_TREE = ""
 def held_entries(entries: DataFrame, starts: DataFrame) -> DataFrame:
     """``entries`` held hash-partitioned and sorted on (repo_id, tree_id) for one descent.
 
-    Only the repositories of ``starts``, where the descent begins, are held.
+    Where the descent begins in few repositories (``starts``), only theirs are held.
+    Many are not worth a shuffle by repository, in which a large one would meet in one task.
 
     Every level of a descent joins its frontier with the entries; held this
     way, a level shuffles only its frontier, and a lost executor reads its part
@@ -44,7 +47,9 @@ def held_entries(entries: DataFrame, starts: DataFrame) -> DataFrame:
     cached plan's partitioning from joins; that setting is off only while this
     one plan is cached.
     """
-    entries = entries.join(starts.select("repo_id").distinct(), "repo_id", "left_semi")
+    repos = starts.select("repo_id").distinct()
+    if repos.count() <= FEW_REPOSITORIES:
+        entries = entries.join(F.broadcast(repos), "repo_id", "left_semi")
     conf = entries.sparkSession.conf
     key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
     parts = int(conf.get("spark.sql.shuffle.partitions"))
@@ -79,7 +84,7 @@ def flatten(roots: DataFrame, entries: DataFrame, raw: bool = False) -> DataFram
     Returns ``(repo_id, root_tree_id, path, kind, object_id, mode)``; ``path``
     is binary when ``raw`` (names joined by byte ``/``), else a string.
     """
-    roots = roots.select("repo_id", "root_tree_id").distinct()
+    roots = cut(roots.select("repo_id", "root_tree_id").distinct())
     sep = F.lit(bytearray(b"/")) if raw else F.lit("/")
     ent = held_entries(entries.select("repo_id", "tree_id", "name", "kind", "object_id", "mode"), roots)
     try:
