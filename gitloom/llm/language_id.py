@@ -4,7 +4,8 @@ One interpolated Kneser-Ney model per language predicts each letter of a word
 from the three before it. The models lie side by side in sorted arrays of 64-bit
 n-gram keys. A text belongs to the language under which its letters cost the
 fewest bits on average; it is rejected if even that cost is far beyond what
-texts of that language cost.
+texts of that language cost. Every labelled text counts, for the models and for
+the limits.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ from pyspark.sql import functions as F
 from gitloom.llm.shared import WordMemory, saved, table
 
 ORDER = 4
-#: Of a language's n-grams, those rarer than this share of its letters are left to the lower
-#: orders; so a language has at most a million, however much text it was learned from.
-LEAST_SHARE = 1e-6
 DISCOUNT = 0.75
-#: Texts from which the usual cost of a text in each language is measured.
-CALIBRATION_TEXTS = 2000
-#: Deviations beyond the usual cost at which a text is rejected.
-REJECT_AT = 20.0
+#: Deviations beyond the usual cost at which a text is rejected. Texts that mix two known languages
+#: lie up to 20 beyond it, rarely over 10; those in an unknown one mostly over 20.
+REJECT_AT = 14.0
+#: Letters from which on a longer text's cost doesn't get steadier.
+STEADY = 200
+#: Texts by whose weight the deviation of all languages counts in that of each one.
+POOLED = 20
 #: Letters that count as independent evidence at most, for the score.
 EVIDENCE = 50
 
@@ -178,13 +179,11 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
 def train(docs: DataFrame) -> dict[str, Model]:
     """A model of each language of ``docs`` (text, lang). Rows without either teach nothing.
 
-    All texts are counted. What reaches the driver has at most a million
-    n-grams a language.
+    All texts are counted, repeated ones each time, and all n-grams are kept. The
+    counts that reach the driver are one per language and sequence of up to four
+    letters, so they grow with the letters in use and not with the texts.
     """
-    counts = saved(ngram_counts(docs), "ngrams")
-    least = counts.groupBy("lang").agg((F.sum("n") * LEAST_SHARE).alias("least"))
-    common = counts.join(F.broadcast(least), "lang").where("n >= least").select("lang", "ngram", "n")
-    found = common.toArrow()
+    found = saved(ngram_counts(docs), "ngrams").toArrow()
     langs = found["lang"].to_pandas()
     keys, n = found["ngram"].to_numpy().view(np.uint64), found["n"].to_numpy().astype(float)
     return {
@@ -193,69 +192,97 @@ def train(docs: DataFrame) -> dict[str, Model]:
     }
 
 
-def identify(docs: DataFrame, models: dict[str, Model], usual: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+def identify(docs: DataFrame, models: dict[str, Model]) -> DataFrame:
     """Predict the language of each row of ``docs`` (id, text).
 
     Returns ``id`` as it came, ``lang_pred`` (``und`` for a text that is null or
     has no letter, or if there is no model), ``score`` from 0 to 1, ``bits`` per
-    letter, and ``accepted``: false for ``und`` and for texts whose cost lies
-    beyond the language's limit in ``usual`` (mean and deviation).
+    letter (null for ``und``) and the number of ``letters``.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((models, usual or {}))
+    sent = docs.sparkSession.sparkContext.broadcast(models)
     loaded: list[Identifier] = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models, usual = sent.value
         if not loaded:
-            loaded.append(Identifier(models))
+            loaded.append(Identifier(sent.value))
         who = loaded[0]
         for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             out = []
             for bits, letters in who.costs([text or "" for text in batch.column(1).to_pylist()]):
-                if not letters or not models:
-                    out.append(("und", 0.0, None, False))
+                if not letters or not who.languages:
+                    out.append(("und", 0.0, None, letters))
                     continue
                 best = int(bits.argmin())
                 score = 1 / np.exp2((bits[best] - bits) * min(letters, EVIDENCE)).sum()
-                mean, deviation = usual.get(who.languages[best], (0.0, np.inf))
-                limit = mean + REJECT_AT * deviation * max(1.0, (200 / letters) ** 0.5)
-                out.append((who.languages[best], float(score), float(bits[best]), bool(bits[best] <= limit)))
+                out.append((who.languages[best], float(score), float(bits[best]), letters))
             columns = list(zip(*out, strict=True)) or [()] * 4
-            kinds = [pa.string(), pa.float64(), pa.float64(), pa.bool_()]
+            kinds = [pa.string(), pa.float64(), pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                names=["id", "lang_pred", "score", "bits", "accepted"],
+                names=["id", "lang_pred", "score", "bits", "letters"],
             )
 
     docs = docs.toDF("id", "text")
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, lang_pred string, score double, bits double, accepted boolean")
+    return docs.mapInArrow(run, f"id {kind}, lang_pred string, score double, bits double, letters long")
 
 
-def calibrate(docs: DataFrame, models: dict[str, Model]) -> dict[str, tuple[float, float]]:
-    """Mean and deviation of the bits per letter of each language's texts.
+def usual_costs(found: DataFrame) -> DataFrame:
+    """What texts of each language cost: lang_pred, mean, deviation.
 
-    Measured on the ``CALIBRATION_TEXTS`` texts that come first by a hash; a
-    language with fewer than 20 among them has no limit.
+    ``found`` has lang, text_hash, lang_pred, bits and letters of labelled texts.
+    Each distinct text counts once, however many copies there are, and only where
+    label and prediction agree. The deviation is that of a text with one letter;
+    a language with few texts takes it mostly from all languages.
     """
-    some = docs.where("text is not null and lang is not null").orderBy(F.xxhash64("text")).limit(CALIBRATION_TEXTS)
-    found = identify(some.select("lang", "text"), models).where("id = lang_pred")
-    rows = found.groupBy("id").agg(F.avg("bits"), F.stddev("bits"), F.count("*")).collect()
-    return {lang: (mean, deviation) for lang, mean, deviation, n in rows if n >= 20}
+    texts = (
+        found.where("lang = lang_pred")
+        .groupBy("lang_pred", "text_hash")
+        .agg(F.first("bits").alias("bits"), F.least(F.first("letters"), F.lit(STEADY)).alias("letters"))
+    )
+    sums = texts.groupBy("lang_pred").agg(
+        F.count("*").alias("n"),
+        (F.sum(F.col("bits") * F.col("letters")) / F.sum("letters")).alias("mean"),
+        F.sum("letters").alias("s0"),
+        F.sum(F.col("letters") * F.col("bits")).alias("s1"),
+        F.sum(F.col("letters") * F.col("bits") ** 2).alias("s2"),
+    )
+    sums = sums.select("lang_pred", "n", "mean", F.greatest(F.lit(0.0), F.expr("s2 - s1 * s1 / s0")).alias("spread"))
+    pooled = sums.agg((F.sum("spread") / F.sum("n")).alias("pooled"))
+    deviation = F.sqrt((F.col("spread") + POOLED * F.col("pooled")) / (F.col("n") + POOLED))
+    return sums.join(F.broadcast(pooled)).select("lang_pred", "mean", deviation.alias("deviation"))
+
+
+def judged(found: DataFrame, usual: DataFrame) -> DataFrame:
+    """``found`` with ``accepted``: whether a text costs about what texts of its language do.
+
+    False for ``und``, and for languages of which no text was recognised.
+    """
+    excess = (F.col("bits") - F.col("mean")) * F.sqrt(F.least("letters", F.lit(STEADY)))
+    accepted = F.coalesce(excess <= REJECT_AT * F.col("deviation") + 1e-9, F.lit(False))
+    return (
+        found.join(F.broadcast(usual), "lang_pred", "left").withColumn("accepted", accepted).drop("mean", "deviation")
+    )
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The language of every document, learned from three quarters of those with a known language."""
+    """The language of every document, learned from three quarters of those with a known language.
+
+    ``accepted`` is false for texts that are in none of the learned languages.
+    """
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     models = train(docs.where(~held_out).select("text", "lang"))
-    found = identify(docs.select("doc_id", "text"), models).withColumnRenamed("id", "doc_id")
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    about = F.struct("doc_id", held_out.alias("held_out"), F.when(~held_out, F.col("lang")).alias("lang"), F.xxhash64("text").alias("text_hash"))
+    found = saved(identify(docs.select(about, "text"), models), "languages")
+    usual = usual_costs(found.select("id.lang", "id.text_hash", "lang_pred", "bits", "letters"))
+    return judged(found, usual).select("id.doc_id", "id.held_out", "lang_pred", "score", "accepted")
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts that are in none of the languages that their ``lang`` column names."""
-    labelled = docs.select("text", "lang")
-    models = train(labelled)
-    found = identify(docs.select(F.struct("*"), "text"), models, calibrate(labelled, models))
-    return found.where("accepted").select("id.*")
+    models = train(docs.select("text", "lang"))
+    labelled = docs.where("text is not null and lang is not null").select(F.struct("lang", F.xxhash64("text").alias("text_hash")), "text")
+    usual = usual_costs(identify(labelled, models).select("id.*", "lang_pred", "bits", "letters"))
+    found = identify(docs.select(F.struct("*"), "text"), models)
+    return judged(found, saved(usual, "usual-costs")).where("accepted").select("id.*")

@@ -178,6 +178,27 @@ def test_languages(docs, nothing):
     assert language_id.in_known_language(nothing).isEmpty()
 
 
+def test_texts_in_an_unknown_language_are_rejected(spark):
+    """Made-up texts; those without a label teach nothing, and one language has a single text."""
+    words = "qu'il où être très ça après même déjà voilà français élève".split()
+    rng = random.Random(4)
+    foreign = [(i, " ".join(rng.choices(words, k=60)), None) for i in range(20)]
+    known = [(100 + i, made_up(lang, 60, i), lang) for i, lang in enumerate(["en", "de"] * 60)]
+    copies = [(300 + i, known[0][1], "en") for i in range(200)]
+    rare = [(600, "один два три четыре пять " * 5, "ru")]
+    table = spark.createDataFrame([*foreign, *known, *copies, *rare], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in language_id.in_known_language(table).collect()}
+    assert kept == {i for i, *_ in [*known, *copies, *rare]}
+
+
+def test_more_text_never_makes_a_model_forget_letters(spark):
+    """A rare letter stays known however much ordinary text there is beside it."""
+    table = spark.createDataFrame([("the of and " * 400_000, "en"), ("ñandú", "en")], "text string, lang string")
+    keys, starts = language_id.ngram_keys(["ñ", "ж"])
+    met, unmet = language_id.train(table)["en"].bits(keys)[starts]
+    assert met < unmet - 1
+
+
 def test_kneser_ney_sums_to_one():
     keys, _ = language_id.ngram_keys(["abab", "abba"])
     model = language_id.Model.fit(*language_id._counted(keys, np.ones(len(keys))))
