@@ -274,6 +274,31 @@ def test_shards_are_even_and_whole(docs, nothing, rows):
     assert sharding.reshard(nothing, F.lit(0)).isEmpty()
 
 
+def test_equal_texts_share_a_shard(spark):
+    """One text fills more than a shard and must be parted; all others stay whole."""
+    texts = [made_up("en", 30 + i % 50, i % 200) for i in range(1000)]
+    hot = "one text in many copies " * 10
+    table = spark.createDataFrame([*enumerate([*texts, *[hot] * 600, *[None, ""] * 5])], "doc_id long, text string")
+    dealt = sharding.reshard(table, F.pmod("doc_id", F.lit(5)), shards=4).select("row.*", "old", "shard").toPandas()
+    dealt["text"] = dealt["text"].fillna("")
+    assert len(dealt) == 1610
+    assert (dealt[dealt["text"] != hot].groupby("text")["shard"].nunique() == 1).all()
+    sizes = (dealt["text"].str.len() + 1).groupby(dealt["shard"]).sum()
+    assert len(sizes) == 4 and sizes.max() < 1.02 * sizes.min()
+
+
+def test_only_changed_shards_are_written(spark, tmp_path):
+    """Shards 0 and 1 are full; what shard 3 has too much goes to shard 2."""
+    at = [0] * 100 + [1] * 100 + [2] * 50 + [3] * 150
+    table = spark.createDataFrame([(i, f"text {i:04}", k) for i, k in enumerate(at)], "doc_id long, text string, k int")
+    dealt = sharding.reshard(table, F.col("k"), shards=4)
+    moved = dealt.where("old <> shard").count()
+    assert 40 <= moved <= 60
+    path = str(tmp_path / "shards")
+    written = sharding.write_shards(dealt, path)
+    assert set(written) >= {2, 3} and spark.read.parquet(path).count() == dealt.where(F.col("shard").isin(written)).count()
+
+
 def test_flow_moves_the_least():
     cost = [[int(i != j) for j in range(3)] for i in range(3)]
     flow = sharding.least_cost_flow([90, 30, 0], [40, 40, 40], cost)
