@@ -7,7 +7,8 @@ shallow compared with histories), checkpointed per level.
 Two ways to get at paths:
 
 * ``flatten`` lists every entry under a set of root trees, for snapshots at
-  branch tips.
+  branch tips.  It descends through folders only; their entries are joined once
+  at the end.
 * ``diff_tree_pairs`` compares two trees by descending *only* where subtree
   ids differ, so a per-commit diff costs what changed, not the size of the
   tree.  This is what makes diffs for every commit of a history affordable.
@@ -20,13 +21,11 @@ strings.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gitloom.checkpoints import cut
 
-# Guard against corrupt input that would never converge.
-MAX_DEPTH = 4096
 # So many repository ids fit in a broadcast of half a megabyte.
 FEW_REPOSITORIES = 10_000
 # Stand-in for "no tree" in a diff pair, so join keys are never null.
@@ -78,6 +77,23 @@ def tree_entries(git_trees: DataFrame, raw: bool = False) -> DataFrame:
     return entries.where(F.is_valid_utf8(text)).withColumn("name", text)
 
 
+def mark_at(level: int, mark: str, here: Column) -> Column:
+    """The folder that the next levels of a descent compare themselves with.
+
+    It moves to the present folder at levels 1, 2, 4, 8 and so on.  Corrupt trees
+    may hold themselves; a descent that goes round such a ring meets its mark
+    again within about twice the ring's length, however deep the ring lies.
+    """
+    return here if level & (level - 1) == 0 else F.col(mark)
+
+
+def refuse_rings(level: DataFrame, ring: Column) -> None:
+    """Stop a descent that has come back to a folder it is inside of."""
+    found = level.where(ring).select("repo_id").first()
+    if found:
+        raise ValueError(f"a folder of repository {found['repo_id']} holds itself")
+
+
 def flatten(roots: DataFrame, entries: DataFrame, raw: bool = False) -> DataFrame:
     """Every entry under each ``(repo_id, root_tree_id)``, folders included.
 
@@ -85,40 +101,37 @@ def flatten(roots: DataFrame, entries: DataFrame, raw: bool = False) -> DataFram
     is binary when ``raw`` (names joined by byte ``/``), else a string.
     """
     roots = cut(roots.select("repo_id", "root_tree_id").distinct())
-    sep = F.lit(bytearray(b"/")) if raw else F.lit("/")
-    ent = held_entries(entries.select("repo_id", "tree_id", "name", "kind", "object_id", "mode"), roots)
+    sep, start = (F.lit(bytearray(b"/")), F.lit(bytearray())) if raw else (F.lit("/"), F.lit(""))
+    inner = entries.where(F.col("kind") == "tree").select("repo_id", "tree_id", "name", "object_id")
+    held = held_entries(inner, roots)
+    level = roots.select(
+        "repo_id", "root_tree_id", F.col("root_tree_id").alias("tree_id"), start.alias("prefix"), F.lit("").alias("mark")
+    )
+    folders, depth = level, 0
     try:
-        level = cut(
-            roots.withColumnRenamed("root_tree_id", "tree_id")
-            .join(ent, ["repo_id", "tree_id"])
-            .select("repo_id", F.col("tree_id").alias("root_tree_id"), F.col("name").alias("path"), "kind", "object_id", "mode")
-        )
-        parts = [level]
-        for _ in range(MAX_DEPTH):
-            frontier = level.where(F.col("kind") == "tree").select(
-                "repo_id", "root_tree_id", F.col("path").alias("prefix"), F.col("object_id").alias("tree_id")
-            )
+        while True:
+            depth += 1
             level = cut(
-                frontier.join(ent, ["repo_id", "tree_id"]).select(
+                level.withColumn("mark", mark_at(depth, "mark", F.col("tree_id")))
+                .join(held, ["repo_id", "tree_id"])
+                .select(
                     "repo_id",
                     "root_tree_id",
-                    F.concat("prefix", sep, "name").alias("path"),
-                    "kind",
-                    "object_id",
-                    "mode",
+                    F.col("object_id").alias("tree_id"),
+                    F.concat("prefix", "name", sep).alias("prefix"),
+                    "mark",
                 )
             )
             if level.isEmpty():
                 break
-            parts.append(level)
-        else:
-            raise RuntimeError("tree descent did not converge")
+            refuse_rings(level, F.col("tree_id") == F.col("mark"))
+            folders = folders.unionByName(level)
     finally:
-        ent.unpersist()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        held.unpersist()
+    listed = folders.drop("mark").join(
+        entries.select("repo_id", "tree_id", "name", "kind", "object_id", "mode"), ["repo_id", "tree_id"]
+    )
+    return cut(listed.select("repo_id", "root_tree_id", F.concat("prefix", "name").alias("path"), "kind", "object_id", "mode"))
 
 
 def blobs_under(roots: DataFrame, entries: DataFrame) -> DataFrame:
@@ -135,7 +148,7 @@ def reachable_trees(roots: DataFrame, entries: DataFrame) -> DataFrame:
     frontier = visited
     subtrees = held_entries(entries.where(F.col("kind") == "tree").select("repo_id", "tree_id", "object_id"), visited)
     try:
-        for _ in range(MAX_DEPTH):
+        while True:
             nxt = cut(
                 frontier.join(subtrees, ["repo_id", "tree_id"])
                 .select("repo_id", F.col("object_id").alias("tree_id"))
@@ -146,8 +159,6 @@ def reachable_trees(roots: DataFrame, entries: DataFrame) -> DataFrame:
                 break
             visited = cut(visited.unionByName(nxt))
             frontier = nxt
-        else:
-            raise RuntimeError("tree descent did not converge")
     finally:
         subtrees.unpersist()
     return visited
@@ -163,21 +174,27 @@ def diff_tree_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     blob on one side and a folder or submodule on the other gives a deletion
     or addition of the blob plus the folder's contents.
     """
-    keys = ["repo_id", "old_root", "new_root", "prefix"]
+    keys = ["repo_id", "old_root", "new_root", "prefix", "mark"]
     pairs = cut(pairs.select("repo_id", "old_root", "new_root").distinct().where(F.col("old_root") != F.col("new_root")))
     ent = held_entries(entries.select("repo_id", "tree_id", "name", "kind", "object_id"), pairs)
     ent_old = ent.withColumnRenamed("kind", "o_kind").withColumnRenamed("object_id", "o_id")
     ent_new = ent.withColumnRenamed("kind", "n_kind").withColumnRenamed("object_id", "n_id")
     state = pairs.select(
-        "*", F.lit("").alias("prefix"), F.col("old_root").alias("old_tree"), F.col("new_root").alias("new_tree")
+        "*",
+        F.lit("").alias("prefix"),
+        F.col("old_root").alias("old_tree"),
+        F.col("new_root").alias("new_tree"),
+        F.lit("").alias("mark"),
     )
-    parts = []
+    parts, depth = [], 0
     o_blob = F.coalesce(F.col("o_kind") == "blob", F.lit(False))
     n_blob = F.coalesce(F.col("n_kind") == "blob", F.lit(False))
     o_tree = F.coalesce(F.col("o_kind") == "tree", F.lit(False))
     n_tree = F.coalesce(F.col("n_kind") == "tree", F.lit(False))
     try:
-        for _ in range(MAX_DEPTH):
+        while True:
+            depth += 1
+            state = state.withColumn("mark", mark_at(depth, "mark", F.concat_ws(":", "old_tree", "new_tree")))
             # "No tree" has no entries; left in, all such rows of a repository would meet in one task.
             old = state.drop("new_tree").withColumnRenamed("old_tree", "tree_id").where(F.col("tree_id") != EMPTY_TREE)
             new = state.drop("old_tree").withColumnRenamed("new_tree", "tree_id").where(F.col("tree_id") != EMPTY_TREE)
@@ -213,12 +230,12 @@ def diff_tree_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
                     F.col("path").alias("prefix"),
                     F.when(o_tree, F.col("o_id")).otherwise(F.lit(EMPTY_TREE)).alias("old_tree"),
                     F.when(n_tree, F.col("n_id")).otherwise(F.lit(EMPTY_TREE)).alias("new_tree"),
+                    "mark",
                 )
             )
             if state.isEmpty():
                 break
-        else:
-            raise RuntimeError("tree descent did not converge")
+            refuse_rings(state, F.concat_ws(":", "old_tree", "new_tree") == F.col("mark"))
     finally:
         ent.unpersist()
     out = parts[0]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from gitloom.operators import trees
 from gitloom.plans import history
 from builders import commit, hexid, write_tables
@@ -103,3 +106,18 @@ def test_flatten_keeps_raw_names(spark):
     assert b"\xfe/under.txt" in paths and b"\xff.bin" in paths and b"sub" in paths and b"dir" in paths
     snap = {r.path for r in history.branch_snapshots(spark, root).collect()}
     assert snap == {"a.txt", "mode.sh", "dir/b.txt", "swap"}
+
+
+def test_folders_that_hold_themselves_are_refused(spark):
+    """Corrupt trees: below some sound folders lies a ring of three."""
+    ids = [hexid(f"folder {i}") for i in range(8)]
+    chain = [entry(a, b"next", "tree", b, "040000") for a, b in zip(ids, [*ids[1:], ids[5]], strict=True)]
+    schema = "repo_id string, tree_id string, name binary, kind string, object_id string, mode string"
+    entries = trees.tree_entries(spark.createDataFrame(chain, schema))
+    roots = spark.createDataFrame([(REPO, ids[0])], "repo_id string, root_tree_id string")
+    with pytest.raises(ValueError, match="holds itself"):
+        trees.flatten(roots, entries)
+    pairs = roots.select("repo_id", F.lit(trees.EMPTY_TREE).alias("old_root"), F.col("root_tree_id").alias("new_root"))
+    with pytest.raises(ValueError, match="holds itself"):
+        trees.diff_tree_pairs(pairs, entries)
+    assert trees.reachable_trees(roots.withColumnRenamed("root_tree_id", "tree_id"), entries).count() == 8
