@@ -90,6 +90,13 @@ def search_store(
     return search.best_stored(hits, index.documents, spark.createDataFrame(asked, "query STRING, gram STRING"), k)
 
 
+def stored_hits(spark: SparkSession, index: stored_index.Index, queries: Sequence[str], doc_type: str, field: str) -> DataFrame:
+    """Stored postings of the queries' grams in one field; only the files of these grams are read."""
+    asked = sorted({gram for _, gram, _ in search.query_gram_rows(spark, queries)})
+    hits = stored_index.segment_postings(index, spark, asked)
+    return hits.where((F.col("doc_type") == doc_type) & (F.col("field") == field))
+
+
 def symbol_index(spark: SparkSession, root: str) -> DataFrame:
     """Where each symbol of a repository is defined and used in its indexed files."""
     return lines.symbol_index(cut(file_store(Tables(spark, root)).select("repo_id", "id", "path", "text")))
@@ -111,8 +118,16 @@ def ngram_match(
     doc_type: str = "file",
     field: str = "text",
     mode: str = "any",
+    index_root: str | None = None,
 ) -> DataFrame:
-    """Documents holding any or all of a query's distinct grams in a field."""
+    """Documents holding any or all of a query's distinct grams in a field.
+
+    With ``index_root`` (a store folder written by an indexing run) the stored index
+    answers and no document is read; its state is that of the run.
+    """
+    if index_root is not None:
+        hits = stored_hits(spark, stored_index.read_index(spark, index_root), queries, doc_type, field)
+        return search.match(hits, search.query_frame(spark, queries), doc_type, field, mode)
     t = Tables(spark, root)
     if doc_type == "file":
         docs = file_store(t).select("repo_id", "id", field)
@@ -143,17 +158,33 @@ def find_string(
             hits = search.scan_contains(files, queries, field)
         return hits.select("query", "repo_id", "id", "path")
     store = file_store(t).select("repo_id", "id", "path", *([field] if field != "path" else []))
-    asked = sorted({gram for _, gram, _ in search.query_gram_rows(spark, queries)})
-    stored = stored_index.segment_postings(stored_index.read_index(spark, index_root), spark, asked)
+    stored = stored_hits(spark, stored_index.read_index(spark, index_root), queries, "file", field)
     hits = search.find_string(store, stored, queries, field=field)
     return hits.select("query", "repo_id", "id", "path")
 
 
 def ranked_search(
-    spark: SparkSession, root: str, queries: Sequence[str] = DEFAULT_QUERIES, field: str = "text", k: int = DEFAULT_K
+    spark: SparkSession,
+    root: str,
+    queries: Sequence[str] = DEFAULT_QUERIES,
+    field: str = "text",
+    k: int = DEFAULT_K,
+    index_root: str | None = None,
 ) -> DataFrame:
-    """Best k winning file documents per query by BM25 over n-grams."""
+    """Best k winning file documents per query by BM25 over n-grams.
+
+    With ``index_root`` (a store folder written by an indexing run) scores come from
+    the stored index, and of the files only their paths are looked up.
+    """
     t = Tables(spark, root)
+    if index_root is not None:
+        index = stored_index.read_index(spark, index_root)
+        asked = [(query, gram) for query, gram, _ in search.query_gram_rows(spark, queries)]
+        hits = cut(stored_hits(spark, index, queries, "file", field))
+        best = search.best_stored(hits, index.documents, spark.createDataFrame(asked, "query STRING, gram STRING"), k)
+        return best.join(winning_files(t.tracked_branches, t).select("repo_id", "id", "path"), ["repo_id", "id"]).select(
+            "query", "rank", "repo_id", "id", "path", "score"
+        )
     store = file_store(t).select("repo_id", "id", "path", *([field] if field != "path" else []))
     scores = search.bm25_scan(store, field, queries)
     best = search.top_k(scores, k)

@@ -43,3 +43,19 @@ def test_a_blob_in_many_places_is_dealt_over_parts(spark, monkeypatch):
     found = documents.with_text(files, spark.createDataFrame(blobs, "blob_id string, content binary"))
     assert found.columns == ["object_id", "repo_id", "path", "text"]
     assert sorted(tuple(r) for r in found.collect()) == sorted((b, r, p, f"text of {b}") for r, p, b in paths)
+
+
+def test_the_stored_index_answers_like_the_documents(spark, tiny, tmp_path):
+    store = str(tmp_path / "store")
+    jobs.search_index(spark, tiny, out_root=store)
+    for ask in (
+        lambda where: jobs.ngram_match(spark, tiny, index_root=where),
+        lambda where: jobs.ngram_match(spark, tiny, ["index", "no such text"], field="path", mode="all", index_root=where),
+        lambda where: jobs.ngram_match(spark, tiny, ["Merge branch"], "commit", "message", "all", index_root=where),
+        lambda where: jobs.ranked_search(spark, tiny, index_root=where),
+        lambda where: jobs.find_string(spark, tiny, index_root=where),
+    ):
+        stored, scanned = ask(store), ask(None)
+        assert stored.columns == scanned.columns
+        rows = [sorted(map(tuple, found.collect())) for found in (stored, scanned)]
+        assert rows[0] == rows[1]
