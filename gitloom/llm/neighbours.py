@@ -8,10 +8,13 @@ odds, within a certain projected distance, and the search may stop there.
 1. A kd-tree over the projections of a bounded sample cuts space into cells;
    every vector is dealt to its cell. Large cells are split further at random, so
    that no cell outgrows a task even if most vectors are equal.
-2. A query first measures the sample, which bounds the distance of its k-th
+2. A query is first searched in the sample, which bounds the distance of its k-th
    neighbour, and is sent to the cells that the stopping test doesn't rule out.
-3. In a cell, vectors are visited in the order of a kd-tree's leaves by projected
-   distance, measured on the original vectors, until the test holds.
+3. In a cell, vectors are visited in the order of their projected distance and
+   measured on the original vectors, until the test holds.
+
+How many are measured depends on the vectors: a few where they form clusters, about
+half where all lie nearly equally far apart.
 """
 
 from __future__ import annotations
@@ -25,15 +28,17 @@ from pyspark.sql import functions as F
 
 from gitloom.llm.shared import saved, table
 
-PROJECTED = 8
-#: 0.995 quantile of the chi-square law with 8 degrees of freedom: a true neighbour is missed
-#: once in 200.
-STOP = 21.955
+PROJECTED = 12
+#: 0.95 quantile of the chi-square law with 12 degrees of freedom: the k-th neighbour is missed
+#: once in 20, nearer ones less often.
+STOP = 21.026
 #: Vectors from which the cells are learned.
 SAMPLE = 8_192
 #: Vectors to a cell, and to a leaf of the tree inside a cell.
 CELL = 16_384
 LEAF = 256
+#: Vectors that are measured between two stopping tests.
+STEP = 64
 
 
 def usable(vector: Column) -> Column:
@@ -46,24 +51,46 @@ def projection(dimensions: int) -> np.ndarray:
     return np.random.default_rng(dimensions).standard_normal((dimensions, PROJECTED))
 
 
-def kd_cells(points: np.ndarray, cells: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Cut space at medians into up to ``cells`` boxes, the widest box first."""
-    boxes = [(np.full(PROJECTED, -np.inf), np.full(PROJECTED, np.inf), points)]
-    while len(boxes) < cells:
-        spread = [np.ptp(p, axis=0) * (len(p) > 1) if len(p) else np.zeros(PROJECTED) for _, _, p in boxes]
-        k = max(range(len(boxes)), key=lambda i: (spread[i].max() > 0) * len(boxes[i][2]))
-        axis = int(spread[k].argmax())
-        if not spread[k][axis] > 0:
-            break
-        low, high, inside = boxes.pop(k)
-        at = np.median(inside[:, axis])
-        if at == inside[:, axis].min():
-            at = np.nextafter(at, np.inf)
-        left_high, right_low = high.copy(), low.copy()
-        left_high[axis] = right_low[axis] = at
-        left = inside[:, axis] < at
-        boxes += [(low, left_high, inside[left]), (right_low, high, inside[~left])]
-    return [(low, high) for low, high, _ in boxes]
+class Cells:
+    """Space cut at medians of a sample, as a complete binary tree of boxes.
+
+    Box ``i`` is cut into boxes ``2i + 1`` and ``2i + 2``; the last level are the cells.
+    """
+
+    def __init__(self, points: np.ndarray, cells: int):
+        self.levels = int(np.ceil(np.log2(max(1, min(cells, len(points) // 2)))))
+        inner = 2**self.levels - 1
+        self.axis, self.at = np.zeros(inner, np.int64), np.full(inner, np.inf)
+        self.low = np.full((2 * inner + 1, points.shape[1]), -np.inf)
+        self.high = -self.low
+        inside = {0: points}
+        for i in range(inner):
+            own = inside.pop(i)
+            if len(own) > 1:
+                self.axis[i] = axis = int(np.ptp(own, axis=0).argmax())
+                # Where all are equal they stay on one side.
+                at = np.median(own[:, axis])
+                self.at[i] = at if at > own[:, axis].min() else np.nextafter(at, np.inf)
+            axis, left, right = self.axis[i], 2 * i + 1, 2 * i + 2
+            self.low[[left, right]], self.high[[left, right]] = self.low[i], self.high[i]
+            self.high[left, axis] = self.low[right, axis] = self.at[i]
+            below = own[:, axis] < self.at[i]
+            inside |= {left: own[below], right: own[~below]}
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        box = np.zeros(len(points), np.int64)
+        for _ in range(self.levels):
+            box = 2 * box + 1 + (points[np.arange(len(points)), self.axis[box]] >= self.at[box])
+        return box
+
+    def near(self, point: np.ndarray, limit: float) -> np.ndarray:
+        """The cells within a squared distance; boxes beyond it are not entered."""
+        boxes = np.zeros(1, np.int64)
+        for _ in range(self.levels):
+            boxes = np.concatenate([2 * boxes + 1, 2 * boxes + 2])
+            boxes = boxes[_gaps(point, self.low[boxes], self.high[boxes]) <= limit]
+        return boxes
 
 
 def _gaps(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -90,29 +117,49 @@ def _nearest(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray
     return ids[best], distances[best]
 
 
-def search_cell(
-    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, reach: np.ndarray, k: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its ``k`` nearest of the cell, itself left out. ``reach`` bounds the k-th distance."""
-    basis = projection(vectors.shape[1])
-    points, targets = vectors @ basis, queries @ basis
-    leaves = _leaves(points)
-    low = np.array([points[rows].min(axis=0) for rows in leaves])
-    high = np.array([points[rows].max(axis=0) for rows in leaves])
-    for query, vector, target, bound in zip(query_ids, queries, targets, reach, strict=True):
-        gaps = _gaps(target, low, high)
+def distances(vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Summed one vector at a time, so equal vectors get equal distances wherever they lie."""
+    return np.sqrt(((vectors - vector) ** 2).sum(axis=1))
+
+
+def limit_of(bound: float) -> float:
+    """Squared projected distance beyond which the stopping test holds."""
+    return STOP * bound**2 + 1e-9
+
+
+class Searched:
+    """Vectors that can be searched for the neighbours of one query after the other."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors
+        self.basis = projection(vectors.shape[1])
+        self.points = vectors @ self.basis
+        self.leaves = _leaves(self.points)
+        self.low = np.array([self.points[rows].min(axis=0) for rows in self.leaves])
+        self.high = np.array([self.points[rows].max(axis=0) for rows in self.leaves])
+
+    def nearest(self, query: int, vector: np.ndarray, bound: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and distances of the ``k`` nearest, ``query`` itself left out. ``bound`` is at least the k-th distance."""
+        target = vector @ self.basis
+        leaves = np.flatnonzero(_gaps(target, self.low, self.high) <= limit_of(bound))
         near_ids, near = np.empty(0, np.int64), np.empty(0)
-        for leaf in np.argsort(gaps, kind="stable"):
-            if gaps[leaf] > STOP * bound**2 + 1e-9:
-                break
-            rows = leaves[leaf]
-            rows = rows[ids[rows] != query]
-            # Summed one vector at a time, so equal vectors get equal distances wherever they lie.
-            found = np.sqrt(((vectors[rows] - vector) ** 2).sum(axis=1))
-            near_ids, near = _nearest(np.append(near_ids, ids[rows]), np.append(near, found), k)
+        if not len(leaves):
+            return near_ids, near
+        rows = np.concatenate([self.leaves[leaf] for leaf in leaves])
+        rows = rows[self.ids[rows] != query]
+        projected = ((self.points[rows] - target) ** 2).sum(axis=1)
+        order = np.argsort(projected, kind="stable")
+        rows, projected = rows[order], projected[order]
+        at = 0
+        while at < len(rows) and projected[at] <= limit_of(bound):
+            # Steps grow, so a search that rules out little doesn't test often.
+            end = min(at + max(STEP, at), int(np.searchsorted(projected, limit_of(bound), "right")))
+            found = distances(self.vectors[rows[at:end]], vector)
+            near_ids, near = _nearest(np.append(near_ids, self.ids[rows[at:end]]), np.append(near, found), k)
             if len(near) == k:
                 bound = min(bound, near[-1])
-        yield query, near_ids, near
+            at = end
+        return near_ids, near
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
@@ -121,7 +168,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> Data
     Returns query_id, rank from 1, vec_id and score, the Euclidean distance in
     double precision; equal distances go to the smaller id. Vectors that are not
     usable take no part, and only vectors of equal length are compared. A query
-    with fewer than ``k`` others gets them all.
+    with fewer than ``k`` others gets them all. Rows with a null id take no part;
+    rows that repeat an id are candidates each, but not for a query of that id.
     """
     spark = vectors.sparkSession
     good = vectors.toDF("id", "vector").where(F.col("id").isNotNull())
@@ -133,31 +181,29 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> Data
         some = good.where(F.col("size") == size).orderBy(F.xxhash64("id")).limit(SAMPLE).select("id", "vector")
         rows = some.toPandas()
         sample = np.stack(rows["vector"].to_numpy())
-        boxes = kd_cells(sample @ projection(size), max(1, -(-n // CELL)))
-        low, high = (np.array(side) for side in zip(*boxes, strict=True))
-        plans[size] = (rows["id"].to_numpy(), sample, low, high)
+        plans[size] = (rows["id"].to_numpy(), sample, Cells(sample @ projection(size), -(-n // CELL)))
     plan = spark.sparkContext.broadcast(plans)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The cell of each vector."""
         for batch in batches:
             for size, rows in batch.groupby("size"):
-                _, _, low, high = plan.value[size]
+                cells = plan.value[size][2]
                 points = np.stack(rows["vector"].to_numpy()) @ projection(size)
-                cell = np.zeros(len(rows), np.int64)
-                for c in range(len(low)):
-                    cell[((points >= low[c]) & (points < high[c])).all(axis=1)] = c
-                yield rows.assign(cell=cell)[["size", "cell", "id", "vector"]]
+                yield rows.assign(cell=cells.of(points))[["size", "cell", "id", "vector"]]
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each query once for every cell that may hold a neighbour."""
+        samples: dict[int, Searched] = {}
         for batch in batches:
             for size, rows in batch.groupby("size"):
-                ids, sample, low, high = plan.value[size]
+                ids, sample, tree = plan.value[size]
+                if size not in samples:
+                    samples[size] = Searched(ids, sample)
                 for query, vector in zip(rows["id"], rows["vector"], strict=True):
-                    known = np.sort(np.sqrt(((sample[ids != query] - vector) ** 2).sum(axis=1)))
-                    reach = known[k - 1] if len(known) >= k else np.inf
-                    cells = np.flatnonzero(_gaps(vector @ projection(size), low, high) <= STOP * reach**2 + 1e-9)
+                    _, known = samples[size].nearest(query, vector, np.inf, k)
+                    reach = known[-1] if len(known) == k else np.inf
+                    cells = tree.near(vector @ projection(size), limit_of(reach))
                     yield pd.DataFrame(
                         {"size": size, "cell": cells, "query_id": query, "vector": [vector] * len(cells), "reach": reach}
                     )
@@ -178,15 +224,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> Data
     def search(_: tuple, rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(rows) and len(asked):
-            found = search_cell(
-                rows["id"].to_numpy(),
-                np.stack(rows["vector"].to_numpy()),
-                asked["query_id"].to_numpy(),
-                np.stack(asked["vector"].to_numpy()),
-                asked["reach"].to_numpy(),
-                k,
-            )
-            out = [pd.DataFrame({"query_id": q, "vec_id": ids, "score": near}) for q, ids, near in found]
+            cell = Searched(rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()))
+            for query, vector, reach in zip(asked["query_id"], asked["vector"], asked["reach"], strict=True):
+                ids, near = cell.nearest(query, vector, reach, k)
+                out.append(pd.DataFrame({"query_id": query, "vec_id": ids, "score": near}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     key = ["size", "cell", "part"]

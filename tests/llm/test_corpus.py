@@ -239,6 +239,33 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.col("id") > 0).isEmpty()
 
 
+def test_few_clustered_vectors_are_measured(monkeypatch):
+    """Forty clusters in 64 dimensions: most vectors are ruled out by their projections."""
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((40, 64))
+    vectors = np.repeat(centres, 100, axis=0) + 0.3 * rng.standard_normal((4000, 64))
+    measured, exact = [], neighbours.distances
+    monkeypatch.setattr(neighbours, "distances", lambda rows, v: measured.append(len(rows)) or exact(rows, v))
+    searched, hits = neighbours.Searched(np.arange(4000), vectors), 0
+    for query in range(0, 4000, 40):
+        found, _ = searched.nearest(query, vectors[query], np.inf, 10)
+        far = exact(vectors, vectors[query])
+        far[query] = np.inf
+        hits += len(set(found) & set(np.argsort(far)[:10]))
+    assert hits >= 900 and sum(measured) < 0.2 * 4000 * 100
+
+
+def test_cells_hold_the_points_near_them():
+    points = np.random.default_rng(9).standard_normal((2000, neighbours.PROJECTED))
+    points[:600] = points[0]
+    cells = neighbours.Cells(points[::2], 30)
+    mine = cells.of(points)
+    assert len(set(mine)) > 10
+    for point in points[::100]:
+        within = ((points - point) ** 2).sum(axis=1) <= 6
+        assert set(mine[within]) <= set(cells.near(point, 6)) < set(range(len(cells.low)))
+
+
 def test_mixture_meets_its_targets(docs, nothing):
     sizes = iter((50.0, 5.0, 15.0, 10.0, 10.0, 4.0, 4.0, 2.0))
     cells = docs.sparkSession.createDataFrame(
