@@ -1,10 +1,13 @@
-"""A quality classifier that learns without hand-made labels.
+"""A quality classifier that learns from crude labellers.
 
 Several crude labellers vote on each document: good, poor or no opinion. How far
 each can be trusted is estimated from how they agree, by expectation-maximisation
 over the patterns of votes. The resulting probabilities are the labels from
 which a linear scorer over hashed word shapes is trained; it also judges
 documents on which the labellers are silent or split.
+
+Most labellers look at form. Two look for abusive words, which each has learned from
+its own half of the documents that are known to be toxic or not.
 """
 
 from __future__ import annotations
@@ -21,9 +24,12 @@ from pyspark.sql import functions as F
 
 from gitloom.llm.shared import WordMemory, saved, table
 
-#: Hashed word shapes, then two features of their own: repeated words and a constant.
+#: Hashed word shapes, then features of their own: two for abusive words, repeated words and a constant.
 SHAPES = 254
-FEATURES = SHAPES + 2
+FEATURES = SHAPES + 4
+#: An abusive word is in so many of the toxic documents, and so few of those that hold it are clean.
+LEAST_TOXIC = 0.03
+MOST_CLEAN = 0.05
 #: Documents that the scorer is trained on, at most.
 TRAINING = 20_000
 STEPS = 400
@@ -39,6 +45,8 @@ LABELLERS = (
     ("words in capitals", 0.10, 0.30),
     ("words equal to the one before", 0.02, 0.10),
     ("words seen earlier in the text", 0.75, 0.90),
+    ("any abusive word of the first half", 0, 1),
+    ("any abusive word of the second half", 0, 1),
 )
 ORDINARY = re.compile(r"[\"'(]?x(['-]x)*[.,;:?!)\"']?")
 MARKS = re.compile(r"[^\w.,;:?'\"()-]")
@@ -47,29 +55,59 @@ MARKS = re.compile(r"[^\w.,;:?'\"()-]")
 def shape(word: str) -> str:
     """A word with runs of letters as ``x`` or ``X``, runs of digits as 0 and runs of one mark as that mark."""
     word = re.sub(r"[^\W\d_]+", lambda m: "X" if m[0].isupper() and len(m[0]) > 1 else "x", word)
-    return re.sub(r"(\W)\1+", r"\1", re.sub(r"\d+", "0", word))[:8]
+    return re.sub(r"(\W)\1+", r"\1", re.sub(r"\d+", "0", word))
+
 
+def abusive_words(docs: DataFrame, known: DataFrame) -> list[set[str]]:
+    """Words typical of toxic documents, from each half of ``known`` (doc_id, toxic) on its own.
 
-def _describe(words: list[str]) -> list[tuple[int, int, int, int]]:
-    """Per word: hashed shape, whether it is out of the ordinary, its marks, whether it is in capitals."""
+    Counts documents, not occurrences. There are at most ``1 / LEAST_TOXIC`` times as
+    many such words as a toxic document has words.
+    """
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
+    texts = docs.toDF("doc_id", "text").join(known.toDF("doc_id", "toxic"), "doc_id").select(
+        half.alias("half"), (F.col("toxic") == 1).cast("int").alias("toxic"), words.alias("words")
+    )
+    toxic = F.broadcast(texts.groupBy("half").agg(F.sum("toxic").alias("toxic_docs")))
+    counts = texts.select("half", "toxic", F.explode("words").alias("word")).groupBy("half", "word").agg(
+        F.sum("toxic").alias("bad"), F.count("*").alias("n")
+    )
+    typical = (F.col("bad") >= LEAST_TOXIC * F.col("toxic_docs")) & (F.col("n") - F.col("bad") <= MOST_CLEAN * F.col("n"))
+    found: list[set[str]] = [set(), set()]
+    for row in counts.join(toxic, "half").where(typical & (F.col("bad") >= 3) & (F.col("word") != "")).collect():
+        found[row["half"]].add(row["word"])
+    return found
+
+
+def _describe(words: list[str], abusive: list[set[str]]) -> list[tuple[int, ...]]:
+    """Per word: hashed shape, if out of the ordinary, its marks, if in capitals, if abusive by each half."""
+    plain = [set(re.findall(r"[^\W_]+", w.lower())) for w in words]
     return [
-        (zlib.crc32(s.encode("utf-8", "replace")) % SHAPES, not ORDINARY.fullmatch(s), len(MARKS.findall(w)), "X" in s)
-        for w, s in zip(words, map(shape, words), strict=True)
+        (
+            zlib.crc32(s.encode("utf-8", "replace")) % SHAPES,
+            not ORDINARY.fullmatch(s),
+            len(MARKS.findall(w)),
+            "X" in s,
+            *(not half.isdisjoint(p) for half in abusive),
+        )
+        for w, s, p in zip(words, map(shape, words), plain, strict=True)
     ]
 
 
 class Features:
     """Feature vectors and votes of texts; what is known of a word is remembered."""
 
-    def __init__(self):
-        self.rows = np.zeros((1024, 4), np.int64)
+    def __init__(self, abusive: list[set[str]]):
+        self.abusive = abusive
+        self.rows = np.zeros((1024, 6), np.int64)
         self.memory = WordMemory(self._learn)
 
     def _learn(self, words: list[str]) -> range:
         at = len(self.memory)
         if at + len(words) > len(self.rows):
-            self.rows = np.concatenate([self.rows[:at], np.zeros((at + 2 * len(words), 4), np.int64)])
-        self.rows[at : at + len(words)] = _describe(words)
+            self.rows = np.concatenate([self.rows[:at], np.zeros((at + 2 * len(words), 6), np.int64)])
+        self.rows[at : at + len(words)] = _describe(words, self.abusive)
         return range(at, at + len(words))
 
     def of(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str]]:
@@ -85,7 +123,8 @@ class Features:
             rows, n = self.rows[at], len(at)
             vector[:SHAPES] = np.bincount(rows[:, 0], minlength=SHAPES) / n
             vector[-2] = repeats = float((at[1:] == at[:-1]).mean()) if n > 1 else 0.0
-            values = (*rows[:, 1:].mean(axis=0), repeats, 1 - len(np.unique(at)) / n)
+            vector[-4:-2] = abuse = rows[:, 4:].max(axis=0)
+            values = (*rows[:, 1:4].mean(axis=0), repeats, 1 - len(np.unique(at)) / n, *abuse)
             yield vector, "".join(
                 POOR if v >= high else GOOD if v <= low else SILENT
                 for v, (_, low, high) in zip(values, LABELLERS, strict=True)
@@ -131,19 +170,23 @@ def train(vectors: np.ndarray, labels: np.ndarray, steps: int = STEPS) -> np.nda
     return weights / scale
 
 
-def classify(docs: DataFrame) -> DataFrame:
+def classify(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Judge ``docs`` (doc_id long, text string): doc_id, votes, label, score, kept.
 
+    ``known`` (doc_id, toxic) tells of some documents whether they are toxic; without
+    it no word counts as abusive. Repeated rows are judged each.
+
     ``label`` is the labellers' joint probability that the document is good,
     ``score`` the trained scorer's. All documents count for the labellers'
     accuracy; the scorer is trained on ``TRAINING`` of them at most, chosen by a
     hash. Null and blank texts get a score of 0.
     """
+    abusive = abusive_words(docs, known) if known is not None else [set(), set()]
     loaded: list[Features] = []
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not loaded:
-            loaded.append(Features())
+            loaded.append(Features(abusive))
         for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             found = list(loaded[0].of([t or "" for t in batch.column(1).to_pylist()]))
             yield pa.RecordBatch.from_arrays(
@@ -178,4 +221,5 @@ def classify(docs: DataFrame) -> DataFrame:
 
 def classified_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document."""
-    return classify(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    known = table(spark, sf_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
+    return classify(table(spark, sf_dir, "documents").select("doc_id", "text"), known)

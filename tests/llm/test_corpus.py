@@ -377,3 +377,15 @@ def test_classifier_finds_junk_without_labels(spark, nothing):
     found = {r["doc_id"]: r["kept"] for r in quality_classifier.classify(table).collect()}
     assert all(found[i] for i in range(200)) and not any(found[i] for i in [*range(200, 240), 500, 501])
     assert quality_classifier.classify(nothing.select("doc_id", "text")).isEmpty()
+
+
+def test_classifier_finds_abuse_in_ordinary_prose(spark):
+    """Made-up insults, one to a text that is otherwise clean; a third of the texts have no label."""
+    insults = ["zorgface", "blimphead", "snotwit"]
+    texts = [made_up("en", 80, i).split() for i in range(600)]
+    for i in range(0, 600, 10):
+        texts[i][i % 80] = insults[i // 10 % 3].capitalize() + "!"
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(400)], "doc_id long, toxic int")
+    kept = {r["doc_id"] for r in quality_classifier.classify(table, known).where("kept").collect()}
+    assert kept == {i for i in range(600) if i % 10}
