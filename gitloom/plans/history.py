@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gitloom.checkpoints import cut, work_dir
-from gitloom.operators import graph, lines, maintenance, trees
+from gitloom.operators import churn, graph, lines, maintenance, trees
 from gitloom.operators.documents import winning_candidates
 from gitloom.operators import history as hist
 from gitloom.sources.tables import Tables, write_table
@@ -132,6 +132,18 @@ def commit_changes(spark: SparkSession, root: str) -> DataFrame:
     return trees.commit_changes(t.git_commits, t.git_trees)
 
 
+def co_changed_files(spark: SparkSession, root: str, at_least: int = 2) -> DataFrame:
+    """Pairs of files that keep changing in the same commits."""
+    t = Tables(spark, root)
+    return churn.co_changed_files(trees.commit_changes(t.git_commits, t.git_trees), t.git_commits, at_least)
+
+
+def commit_line_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that each commit added to and deleted from each file."""
+    t = Tables(spark, root)
+    return churn.commit_line_stats(trees.commit_changes(t.git_commits, t.git_trees), t.git_blobs)
+
+
 def last_change_per_path(spark: SparkSession, root: str) -> DataFrame:
     """Newest commit that brought in each tip version of each tracked branch's files."""
     t = Tables(spark, root)
