@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gitloom.checkpoints import cut, work_dir
-from gitloom.operators import churn, graph, lines, maintenance, trees
+from gitloom.operators import churn, graph, lines, maintenance, renames, trees
 from gitloom.operators.documents import winning_candidates
 from gitloom.operators import history as hist
 from gitloom.sources.tables import Tables, write_table
@@ -159,6 +159,15 @@ def blame_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.blame_lines(files.select("repo_id", "id", "path", "branch", "object_id"), changes, t.git_commits, t.git_blobs, heads)
 
 
+def trace_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Every rename in the past of each indexed file, moves with edits included."""
+    t = Tables(spark, root)
+    files = cut(winning_candidates(t.tracked_branches, t.remote_refs, t.git_commits, t.git_trees, t.git_blobs))
+    changes = cut(trees.commit_changes(t.git_commits, t.git_trees))
+    renamed = renames.commit_renames(changes, t.git_commits, t.git_blobs)
+    return renames.trace_renames(files.select("repo_id", "id", "path", "tip_id"), changes, renamed, t.git_commits)
+
+
 def path_history(spark: SparkSession, root: str, triples: DataFrame | None = None) -> DataFrame:
     """Commits of a branch that changed a path, newest first.
 
