@@ -112,9 +112,8 @@ def mixed(
     its cell's factor, rounded up or down by the draw. ``budget`` is the number
     of tokens to draw, by default as many as ``docs`` have; for ``targets`` see
     ``fitted_cells``. ``topics`` says what each document is about; without it the form
-    of the text stands for the topic. The
-    draw depends on ``seed`` and doc_id alone, or on the text of a row without an id,
-    so it can be repeated.
+    of the text stands for the topic. The draw depends on ``seed`` and doc_id alone, or
+    on the text of a row without an id, so it can be repeated.
     """
     rows = docs.select(
         F.struct("*").alias("row"),

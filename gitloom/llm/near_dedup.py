@@ -210,7 +210,9 @@ def _links_past_centres(compared: DataFrame, labels: DataFrame, percent: int) ->
         a, b = both[both["apart"]], both[~both["apart"]]
         return links_between(a, b, percent) if len(a) and len(b) else pd.DataFrame({"a": [], "b": []})
 
-    return others.unionByName(apart).groupBy("centre", "i", "j").applyInPandas(run, "a binary, b binary")
+    # The joins have left the rows dealt by centre alone, which would keep a centre's parts in one task.
+    both = others.unionByName(apart).repartition("centre", "i", "j")
+    return both.groupBy("centre", "i", "j").applyInPandas(run, "a binary, b binary")
 
 
 def components(links: DataFrame) -> DataFrame:
