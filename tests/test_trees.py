@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
 from gitloom.operators import trees
 from gitloom.plans import history
+from gitloom.sources.tables import Tables
 from builders import commit, hexid, write_tables
 
 REPO = hexid("repo")
@@ -121,3 +125,12 @@ def test_folders_that_hold_themselves_are_refused(spark):
     with pytest.raises(ValueError, match="holds itself"):
         trees.diff_tree_pairs(pairs, entries)
     assert trees.reachable_trees(roots.withColumnRenamed("root_tree_id", "tree_id"), entries).count() == 8
+
+
+def test_tree_entries_are_not_broadcast(tiny, spark):
+    entries = trees.tree_entries(Tables(spark, tiny).git_trees)
+    found = trees.entries_in(entries.select("repo_id", "tree_id").distinct(), entries)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain()
+    assert "SortMergeJoin" in plan.getvalue()
+    assert "BroadcastExchange" not in plan.getvalue()
