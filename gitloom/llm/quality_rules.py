@@ -18,8 +18,6 @@ from gitloom.llm.shared import saved, table
 
 #: Both counting tables have so many buckets; the weights are a constant of this length.
 BUCKETS = 1 << 15
-#: Trusted documents that the target model is learned from, at most.
-TRUSTED = 20_000
 #: Counts added to a bucket on both sides, so that rare n-grams say little.
 SMOOTHING = 20.0
 #: Lowest mean log-likelihood ratio of a document that is kept.
@@ -54,11 +52,10 @@ def grams(hashes: Column) -> Column:
 def gram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """(bucket, weight) for every bucket, from ``docs`` (id, text) and ids of ``trusted`` documents.
 
-    Counts cover every text. Only the trusted ids, ``TRUSTED`` at most, are
-    broadcast.
+    Counts cover every text, and every trusted document is learned from.
     """
-    some = trusted.toDF("trusted_id").distinct().orderBy(F.xxhash64("trusted_id")).limit(TRUSTED)
-    docs = docs.toDF("id", "text").join(F.broadcast(some), F.col("id") == F.col("trusted_id"), "left")
+    known = trusted.toDF("trusted_id").distinct()
+    docs = docs.toDF("id", "text").join(known, F.col("id") == F.col("trusted_id"), "left")
     hashed = let(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)), grams)
     counts = (
         docs.select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode(hashed).alias("bucket"))

@@ -221,6 +221,13 @@ def test_quality_measures(docs, nothing, rows):
     assert quality_rules.gram_weights(nothing.select("doc_id", "text"), nothing.select("doc_id")).isEmpty()
 
 
+def test_every_trusted_document_is_learned_from(spark):
+    docs = spark.range(20_200).select("id", F.format_string("word%d", F.col("id") % 7).alias("text"))
+    weights = quality_rules.gram_weights(docs, docs.select("id"))
+    # All documents are trusted, so no word is more common in trusted ones.
+    assert {r["weight"] for r in weights.collect()} == {0.0}
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = {i: rng.standard_normal(6).tolist() for i in range(300)}
