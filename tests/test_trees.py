@@ -134,3 +134,17 @@ def test_tree_entries_are_not_broadcast(tiny, spark):
         found.explain()
     assert "SortMergeJoin" in plan.getvalue()
     assert "BroadcastExchange" not in plan.getvalue()
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_entries_are_shuffled_once_for_dedup_and_join(spark):
+    rows, old, _ = build()
+    root = write_tables(spark, {"git_trees": rows})
+    folders = spark.createDataFrame([(REPO, old)], "repo_id STRING, tree_id STRING")
+    joined = trees.entries_in(folders, trees.tree_entries(Tables(spark, root).git_trees))
+    # One shuffle for the folders, one for the entries.
+    assert shuffles(joined) == 2
+    assert joined.count() == 5
