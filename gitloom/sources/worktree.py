@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pandas as pd
@@ -24,21 +24,51 @@ from gitloom.functions import file_id
 from gitloom.operators import catalog
 
 READ_SCHEMA = "repo_id STRING, branch STRING, path STRING, changed_commit_id STRING, content BINARY, error STRING"
+# Rows are handed on together until they hold so many bytes or are so many.
+BATCH_BYTES = 4 << 20
+BATCH_ROWS = 1000
 
 
-def _folders_and_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _in_batches(rows: Iterable[tuple], columns: list[str], size: str | None = None) -> Iterator[pd.DataFrame]:
+    """Rows as data frames, each with about ``BATCH_BYTES`` in column ``size`` at most.
+
+    A frame for every file would take longer than reading it, and one for all
+    files of a task would hold them all in memory.
+    """
+    held, total = [], 0
+    for row in rows:
+        held.append(row)
+        total += len(row[columns.index(size)] or b"") if size else 0
+        if total >= BATCH_BYTES or len(held) >= BATCH_ROWS:
+            yield pd.DataFrame(held, columns=columns)
+            held, total = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=columns)
+
+
+def _dealt(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows dealt over as many tasks as a shuffle has.
+
+    Names are small but what they stand for is not: left to itself, Spark would
+    give a few tasks all the names.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def _entries(folders: Iterable[str]) -> Iterator[tuple[str, bool]]:
     """The entries of each folder; names that are not UTF-8 and folders that cannot be read are left out."""
+    for folder in folders:
+        try:
+            with os.scandir(folder) as entries:
+                found = [(e.path, e.is_dir(follow_symlinks=False)) for e in entries if _is_text(e.path)]
+        except OSError:
+            continue
+        yield from found
+
+
+def _folders_and_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for folder in batch["path"]:
-            found = []
-            try:
-                with os.scandir(folder) as entries:
-                    for e in entries:
-                        if _is_text(e.path):
-                            found.append((e.path, e.is_dir(follow_symlinks=False)))
-            except OSError:
-                pass
-            yield pd.DataFrame(found, columns=["path", "is_folder"])
+        yield from _in_batches(_entries(batch["path"]), ["path", "is_folder"])
 
 
 def _is_text(name: str) -> bool:
@@ -49,15 +79,20 @@ def _is_text(name: str) -> bool:
     return True
 
 
+def _files(paths: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+    """Each file that can be read."""
+    for path in paths:
+        try:
+            with open(path, "rb") as fh:
+                content = fh.read()
+        except OSError:
+            continue
+        yield path, content
+
+
 def _contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each file that can be read, one at a time, so memory holds one file rather than a batch."""
     for batch in batches:
-        for path in batch["path"]:
-            try:
-                with open(path, "rb") as fh:
-                    yield pd.DataFrame({"path": [path], "content": [fh.read()]})
-            except OSError:
-                pass
+        yield from _in_batches(_files(batch["path"]), ["path", "content"], "content")
 
 
 def read_worktree(spark: SparkSession, root: str) -> DataFrame:
@@ -71,13 +106,13 @@ def read_worktree(spark: SparkSession, root: str) -> DataFrame:
     base = os.path.abspath(re.sub("^file:(//)?", "", root))
     folders, files = spark.createDataFrame([(base,)], "path STRING"), None
     while not folders.isEmpty():
-        listed = cut(folders.repartition("path").mapInPandas(_folders_and_files, "path STRING, is_folder BOOLEAN"))
+        listed = cut(_dealt(folders, "path").mapInPandas(_folders_and_files, "path STRING, is_folder BOOLEAN"))
         found = listed.where("not is_folder").select("path")
         files = found if files is None else files.unionByName(found)
         folders = listed.where("is_folder").select("path")
     text = F.col("content").cast("string")
     return (
-        files.repartition("path")
+        _dealt(files, "path")
         .mapInPandas(_contents, "path STRING, content BINARY")
         .where(F.is_valid_utf8(text))
         .select(
@@ -94,16 +129,19 @@ def worktree_file(root: str, repo_id: str, branch: str, path: str) -> str:
 
 
 def _read_files(root: str):
+    def read_each(batch: pd.DataFrame) -> Iterator[tuple]:
+        for row in batch.itertuples(index=False):
+            content, error = None, None
+            try:
+                with open(worktree_file(root, row.repo_id, row.branch, row.path), "rb") as fh:
+                    content = fh.read()
+            except OSError as exc:
+                error = type(exc).__name__
+            yield (*row, content, error)
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                content, error = None, None
-                try:
-                    with open(worktree_file(root, row.repo_id, row.branch, row.path), "rb") as fh:
-                        content = fh.read()
-                except OSError as exc:
-                    error = type(exc).__name__
-                yield pd.DataFrame([(*row, content, error)], columns=[*batch.columns, "content", "error"])
+            yield from _in_batches(read_each(batch), [*batch.columns, "content", "error"], "content")
 
     return read
 
@@ -111,7 +149,7 @@ def _read_files(root: str):
 def read_pending(file_queue: DataFrame, root: str) -> DataFrame:
     """Pending queue rows with the bytes read from the working tree (or the read error)."""
     pending = catalog.pending_files(file_queue)
-    return pending.repartition("repo_id", "path").mapInPandas(_read_files(root), READ_SCHEMA)
+    return _dealt(pending, "repo_id", "path").mapInPandas(_read_files(root), READ_SCHEMA)
 
 
 def index_worktree_files(file_queue: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:

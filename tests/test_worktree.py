@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from gitloom.sources.tables import schema
-from gitloom.sources.worktree import index_worktree_files, read_worktree, worktree_file
+from gitloom.sources.worktree import index_worktree_files, read_pending, read_worktree, worktree_file
 from builders import hexid
 
 
@@ -62,3 +64,28 @@ def test_names_are_read_as_they_are(spark):
     os.symlink(os.path.join(root, "nowhere"), os.path.join(root, "broken"))
     got = {r.path: (r.text, r.size) for r in read_worktree(spark, root).collect()}
     assert got == {n: ("", 0) if n == "empty" else (n, len(n.encode())) for n in names}
+
+
+def test_files_are_read_by_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="gitloom-worktree-")
+    for i in range(40):
+        with open(os.path.join(root, f"{i}.txt"), "w") as fh:
+            fh.write(str(i))
+    read = read_worktree(spark, root).select("text", F.spark_partition_id().alias("task")).collect()
+    assert sorted(int(r.text) for r in read) == list(range(40))
+    assert len({r.task for r in read}) > 1
+
+
+def test_pending_files_are_read_by_several_tasks(spark):
+    root, repo, tip = tempfile.mkdtemp(prefix="gitloom-worktree-"), hexid("r"), hexid("tip")
+    for i in range(40):
+        target = worktree_file(root, repo, "main", f"{i}.txt")
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w") as fh:
+            fh.write(str(i))
+    too_long = "x" * 300
+    names = [f"{i}.txt" for i in range(40)] + [too_long]
+    queue = spark.createDataFrame([(repo, "main", n, tip, None) for n in names], schema("file_queue"))
+    read = read_pending(queue, root).select("path", "error", F.spark_partition_id().alias("task")).collect()
+    assert {r.path: r.error for r in read} == {n: "OSError" if n == too_long else None for n in names}
+    assert len({r.task for r in read}) > 1
