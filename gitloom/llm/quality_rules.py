@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gitloom.llm.shared import saved, table
+from gitloom.llm.shared import saved, sieved, table
 
 #: Both counting tables have so many buckets; the weights are a constant of this length.
 BUCKETS = 1 << 15
@@ -55,7 +55,10 @@ def gram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     Counts cover every text, and every trusted document is learned from.
     """
     known = trusted.toDF("trusted_id").distinct()
-    docs = docs.toDF("id", "text").join(known, F.col("id") == F.col("trusted_id"), "left")
+    docs = sieved(docs.toDF("id", "text"), "id", known)
+    # Only texts that may be trusted are shuffled, to be told apart exactly.
+    asked = docs.where("possible").join(known.hint("merge"), F.col("id") == F.col("trusted_id"), "left")
+    docs = asked.unionByName(docs.where("not possible").withColumn("trusted_id", F.lit(None)))
     hashed = let(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)), grams)
     counts = (
         docs.select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode(hashed).alias("bucket"))

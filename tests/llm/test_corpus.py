@@ -26,6 +26,7 @@ from gitloom.llm import (
     token_counts,
     url_filters,
 )
+from gitloom.llm.shared import sieved
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = {"en": "the of and in that is was for with her this have from", "de": "der die und das nicht ein ist zu auch im sich"}
@@ -228,6 +229,15 @@ def test_every_trusted_document_is_learned_from(spark):
     assert {r["weight"] for r in weights.collect()} == {0.0}
 
 
+def test_a_sieve_loses_no_id_and_few_others_pass(spark):
+    rows = spark.range(20_000).union(spark.sql("select cast(null as long)"))
+    ids = spark.range(0, 20_000, 10).select(F.col("id").cast("int"))
+    passed = [r.id for r in sieved(rows, "id", ids).where("possible").collect()]
+    assert {i for i in passed if i is not None} >= set(range(0, 20_000, 10)) and None not in passed
+    assert len(passed) < 2_000 + 18_000 / 14
+    assert sieved(rows, "id", ids.limit(0)).where("not possible").count() == 20_001
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = {i: rng.standard_normal(6).tolist() for i in range(300)}
