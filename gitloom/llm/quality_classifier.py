@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gitloom.llm.shared import WordMemory, saved, table
+from gitloom.llm.shared import WordMemory, saved, sieved, table
 
 #: Hashed word shapes, then features of their own: two for abusive words, repeated words and a constant.
 SHAPES = 254
@@ -66,11 +66,15 @@ def abusive_words(docs: DataFrame, known: DataFrame) -> list[set[str]]:
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
-    texts = docs.toDF("doc_id", "text").join(known.toDF("doc_id", "toxic"), "doc_id").select(
-        half.alias("half"), (F.col("toxic") == 1).cast("int").alias("toxic"), words.alias("words")
+    known = known.toDF("doc_id", "toxic")
+    asked = sieved(docs.toDF("doc_id", "text"), "doc_id", known.select("doc_id")).where("possible")
+    # What is shuffled are the distinct words of documents that may be known; no word holds a blank.
+    texts = asked.select("doc_id", F.array_join(words, " ").alias("words")).join(known.hint("merge"), "doc_id").select(
+        half.alias("half"), (F.col("toxic") == 1).cast("int").alias("toxic"), F.split("words", " ").alias("words")
     )
     toxic = F.broadcast(texts.groupBy("half").agg(F.sum("toxic").alias("toxic_docs")))
-    counts = texts.select("half", "toxic", F.explode("words").alias("word")).groupBy("half", "word").agg(
+    # A plain explode would have Spark split each text once more, to leave out those without words.
+    counts = texts.select("half", "toxic", F.explode_outer("words").alias("word")).groupBy("half", "word").agg(
         F.sum("toxic").alias("bad"), F.count("*").alias("n")
     )
     typical = (F.col("bad") >= LEAST_TOXIC * F.col("toxic_docs")) & (F.col("n") - F.col("bad") <= MOST_CLEAN * F.col("n"))
