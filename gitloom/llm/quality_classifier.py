@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gitloom.llm.shared import WordMemory, saved, sieved, table
+from gitloom.llm.shared import WordMemory, saved, table
+from gitloom.operators.sieve import sieved
 
 #: Hashed word shapes, then features of their own: two for abusive words, repeated words and a constant.
 SHAPES = 254

@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gitloom.llm.shared import saved, sieved, table
+from gitloom.llm.shared import saved, table
+from gitloom.operators.sieve import sieved
 
 #: Both counting tables have so many buckets; the weights are a constant of this length.
 BUCKETS = 1 << 15

@@ -5,15 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gitloom.checkpoints import work_dir
 
 #: Words that a task remembers before it starts afresh; bounds the memory of a Python worker.
 REMEMBERED_WORDS = 400_000
-#: Bits of a sieve for each of its ids, and bits of the largest one (32 MB).
-BITS_PER_ID = 16
-MOST_BITS = 1 << 28
 
 
 def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
@@ -32,32 +28,6 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def sieved(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """``rows`` with ``possible``: false where ``column`` is surely none of ``ids`` (one column).
-
-    An exact join shuffles whole texts. This first look needs only two bytes for each id,
-    in bitmaps that are broadcast, and lets one in sixteen others through at most; so only
-    the texts that matter are left to join. Beyond ``MOST_BITS`` it lets more through.
-    """
-    ids = ids.toDF("_id").select(F.col("_id").try_cast(rows.schema[column].dataType)).toDF("_id").where("_id is not null")
-    bits = min(MOST_BITS, max(1 << 15, 1 << (ids.count() * BITS_PER_ID).bit_length()))
-
-    def bit(value: str):
-        return F.pmod(F.xxhash64(value), F.lit(bits)) + 1
-
-    bitmaps = ids.groupBy(F.bitmap_bucket_number(bit("_id")).alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit("_id"))).alias("_bitmap")
-    )
-    place = F.bitmap_bit_position(bit(column))
-    byte = F.conv(F.hex(F.substring("_bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = F.col(column).isNotNull() & (F.getbit(byte, (place % 8).cast("int")) == 1)
-    return (
-        rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit(column)) == F.col("_bucket"), "left")
-        .withColumn("possible", F.coalesce(found, F.lit(False)))
-        .drop("_bucket", "_bitmap")
-    )
-
-
 class WordMemory(dict):
     """A dict from word to value that works out all unknown words of a batch in one call.
 

@@ -6,7 +6,7 @@ Lines are the pieces of a text between line feeds, verbatim.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from gitloom.functions import decode_text, is_binary
 from gitloom.functions.grams import identifiers
 from gitloom.operators import graph
 from gitloom.operators.documents import blob_texts
+from gitloom.operators.postings import tally
+from gitloom.operators.sieve import sieved
 
 # What defines an identifier at the start of a line, by the ending of the path.
 DEFINITIONS = {
@@ -98,7 +100,7 @@ def _matches(pattern: str, x: Column) -> Column:
 
 
 def defining_lines(files: DataFrame) -> DataFrame:
-    """(repo_id, id, symbol, defined_at): the numbers of the lines that define each symbol of a file."""
+    """(repo_id, id, path, symbol, number): each line that defines a symbol, by its number."""
     line, number = F.col("line.line"), F.col("line.number")
     numbered = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(x.alias("line"), (i + 1).alias("number")))
     found = []
@@ -106,13 +108,10 @@ def defining_lines(files: DataFrame) -> DataFrame:
         defining = F.filter(numbered, partial(_matches, pattern))
         found.append(
             files.where(F.endswith("path", F.lit(ending)))
-            .select("repo_id", "id", F.explode(defining).alias("line"))
-            .select("repo_id", "id", F.regexp_extract(line, pattern, 1).alias("symbol"), number.cast("int").alias("number"))
+            .select("repo_id", "id", "path", F.explode(defining).alias("line"))
+            .select("repo_id", "id", "path", F.regexp_extract(line, pattern, 1).alias("symbol"), number.cast("int").alias("number"))
         )
-    rows = found[0]
-    for more in found[1:]:
-        rows = rows.unionByName(more)
-    return rows.groupBy("repo_id", "id", "symbol").agg(F.array_sort(F.collect_list("number")).alias("defined_at"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def symbol_index(files: DataFrame) -> DataFrame:
@@ -120,18 +119,23 @@ def symbol_index(files: DataFrame) -> DataFrame:
 
     ``files`` are documents (repo_id, id, path, text).  A symbol is an identifier that
     some file of the repository defines; every file that holds it has a row.
+
+    Identifiers are counted where their file is read.  Most are no symbols and stay there;
+    the others are shuffled once, by name, and meet all definitions of the repository.
     """
     defined = cut(defining_lines(files))
-    held = (
-        files.select("repo_id", "id", "path", F.explode(identifiers("text")).alias("symbol"))
-        .groupBy("repo_id", "id", "path", "symbol")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    places = F.coalesce("defined_at", F.array().cast("array<int>"))
+    symbol = F.xxhash64("repo_id", "symbol")
+    held = files.select("repo_id", "id", "path", F.inline(tally(identifiers("text")))).withColumnsRenamed({"gram": "symbol", "tf": "n"})
+    held = sieved(held.withColumn("_key", symbol), "_key", defined.select(symbol).distinct()).where("possible")
+    places = F.array_sort(F.collect_list("number"))
     return (
-        held.join(defined.select("repo_id", "symbol").distinct(), ["repo_id", "symbol"], "left_semi")
-        .join(defined, ["repo_id", "id", "symbol"], "left")
-        .select("repo_id", "symbol", "id", "path", places.alias("defined_at"), (F.col("n") - F.size(places)).alias("uses"))
+        held.drop("_key", "possible").withColumn("number", F.lit(None).cast("int"))
+        .unionByName(defined.withColumn("n", F.lit(0).cast("bigint")))
+        .repartition("repo_id", "symbol")
+        .join(defined.select("repo_id", "symbol").distinct(), ["repo_id", "symbol"], "left_semi")
+        .groupBy("repo_id", "symbol", "id", "path")
+        .agg(places.alias("defined_at"), F.sum("n").alias("n"))
+        .select("repo_id", "symbol", "id", "path", "defined_at", (F.col("n") - F.size("defined_at")).alias("uses"))
     )
 
 

@@ -26,7 +26,7 @@ from gitloom.llm import (
     token_counts,
     url_filters,
 )
-from gitloom.llm.shared import sieved
+from gitloom.operators.sieve import sieved
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = {"en": "the of and in that is was for with her this have from", "de": "der die und das nicht ein ist zu auch im sich"}
