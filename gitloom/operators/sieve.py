@@ -13,7 +13,7 @@ MOST_BITS = 1 << 28
 def sieved(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """``rows`` with ``possible``: false where ``column`` is surely none of ``ids`` (one column).
 
-    An exact join shuffles whole rows. This first look needs only two bytes for each id,
+    An exact join shuffles whole rows. This first look needs two to four bytes for each id,
     in bitmaps that are broadcast, and lets one in sixteen others through at most; so only
     the rows that matter are left to join. Beyond ``MOST_BITS`` it lets more through.
     """
