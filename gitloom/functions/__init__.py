@@ -7,7 +7,7 @@ the JVM; none of them is a Python UDF.
 from gitloom.functions.blobs import decode_text, is_binary, is_valid_text
 from gitloom.functions.dates import rfc3339
 from gitloom.functions.grams import gram_bag, grams, identifiers, keywords
-from gitloom.functions.ids import file_id, mirror_path, repo_id
+from gitloom.functions.ids import file_id, mirror_path, packed, repo_id, unpacked
 
 __all__ = [
     "decode_text",
@@ -19,6 +19,8 @@ __all__ = [
     "is_valid_text",
     "keywords",
     "mirror_path",
+    "packed",
     "repo_id",
     "rfc3339",
+    "unpacked",
 ]

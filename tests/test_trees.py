@@ -148,3 +148,24 @@ def test_entries_are_shuffled_once_for_dedup_and_join(spark):
     # One shuffle for the folders, one for the entries.
     assert shuffles(joined) == 2
     assert joined.count() == 5
+
+
+def test_changes_keep_what_comes_with_their_pair(spark):
+    rows, old, new = build()
+    root = write_tables(spark, {"git_trees": rows})
+    entries = trees.tree_entries(Tables(spark, root).git_trees)
+    # Two commits that made the same change.
+    pairs = spark.createDataFrame(
+        [(REPO, old, new, "one"), (REPO, old, new, "two")], "repo_id STRING, old_root STRING, new_root STRING, commit_id STRING"
+    )
+    got = {(r.commit_id, r.path, r.status) for r in trees.changes_between(pairs, entries).collect()}
+    changed = {("a.txt", "Modified"), ("swap", "Deleted"), ("swap/c.txt", "Added"), ("new.txt", "Added")}
+    assert got == {(c, *change) for c in ("one", "two") for change in changed}
+
+
+def test_entries_are_shuffled_with_short_ids(spark):
+    rows, *_ = build()
+    root = write_tables(spark, {"git_trees": rows})
+    plan = trees.tree_entries(Tables(spark, root).git_trees)._jdf.queryExecution().executedPlan().toString()
+    # The plan starts with what is done last.
+    assert "unhex" in plan[plan.index("Exchange hashpartitioning") :]
