@@ -77,18 +77,23 @@ def blame_lines(files: DataFrame, changes: DataFrame, git_commits: DataFrame, gi
     )
     now = held.select(F.col("blob_id").alias("object_id"), F.col("lines").alias("now"))
     none = F.array().cast("array<string>")
-    kept = F.array_intersect("now", F.array_except("lines", F.coalesce("before", none)))
+    kept = F.array_except("common", F.coalesce("before", none))
     brought = (
         sets.join(held.withColumnRenamed("blob_id", "new_id"), "new_id")
         .join(now, "object_id")
+        .select("object_id", "new_id", "old_ids", F.array_intersect("now", "lines").alias("common"))
         .join(before, "old_ids", "left")
-        .select("object_id", "new_id", "old_ids", F.explode(kept).alias("line"))
+        .select("object_id", "new_id", "old_ids", kept.alias("kept"))
+        .where(F.size("kept") > 0)
     )
     people = graph.distinct_commits(git_commits).select("repo_id", "commit_id", "epoch_seconds", "author_name", "author_email")
     newest = F.max_by(F.struct("commit_id", "author_name", "author_email"), F.struct("epoch_seconds", "commit_id"))
+    # A file's versions meet with their lines in arrays, so that who and when are not shuffled with every line.
     return (
         touching.join(people, ["repo_id", "commit_id"])
         .join(brought, ["object_id", "new_id", "old_ids"])
+        .repartition("repo_id", "id")
+        .withColumn("line", F.explode("kept"))
         .groupBy("repo_id", "id", "line")
         .agg(F.first("path").alias("path"), newest.alias("w"))
         .select("repo_id", "id", "line", "path", "w.*")
