@@ -17,3 +17,7 @@ def plan_of(df) -> str:
 def test_lines_of_a_file_are_dealt_before_they_are_told_apart(spark, tiny):
     plan = plan_of(history.blame_lines(spark, tiny))
     assert plan.index("Generate explode(kept") < plan.index("Exchange")
+
+
+def test_past_texts_are_searched_in_the_scan(spark, tiny):
+    assert "LeftSemi" not in plan_of(history.find_string_in_history(spark, tiny))
