@@ -21,3 +21,9 @@ def test_lines_of_a_file_are_dealt_before_they_are_told_apart(spark, tiny):
 
 def test_past_texts_are_searched_in_the_scan(spark, tiny):
     assert "LeftSemi" not in plan_of(history.find_string_in_history(spark, tiny))
+
+
+def test_changed_files_are_nested_without_a_shuffle_by_text(spark, tiny):
+    t = Tables(spark, tiny)
+    nested = documents.commit_documents_with_files(t.git_commits, trees.commit_changes(t.git_commits, t.git_trees), t.git_blobs)
+    assert not re.search(r"hashpartitioning\([^)]*text#", plan_of(nested))
