@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gitloom.checkpoints import cut
 from gitloom.functions import is_binary
 from gitloom.operators import graph
+from gitloom.operators.postings import tally
 
 COMMIT = ["repo_id", "commit_id"]
 # Least share of the larger version's pieces that a renamed file keeps.
@@ -19,16 +20,16 @@ RENAMES = "repo_id string, commit_id string, old_path string, new_path string"
 
 
 def piece_counts(git_blobs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(blob_id, piece, n, size): the pieces between line feeds of text blobs, with repeats, and their number."""
+    """(blob_id, piece, n, size): the pieces between line feeds of text blobs, with repeats, and their number.
+
+    Pieces are counted where their blob is, and go by digest, which is shorter than most.
+    """
     # One character for each byte, so that pieces are equal only if their bytes are.
     text = F.decode("content", "ISO-8859-1")
     blobs = git_blobs.where(~is_binary("content")).join(wanted, "blob_id", "left_semi").dropDuplicates(["blob_id"])
     pieces = blobs.select("blob_id", F.split(text, "\n", -1).alias("pieces"))
-    return (
-        pieces.select("blob_id", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
-        .groupBy("blob_id", "piece")
-        .agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("size"))
-    )
+    counted = pieces.select("blob_id", F.size("pieces").alias("size"), F.inline(tally(F.col("pieces"))))
+    return counted.select("blob_id", F.unhex(F.substring(F.sha2(F.encode("gram", "UTF-8"), 256), 1, 32)).alias("piece"), F.col("tf").alias("n"), "size")
 
 
 def alike_blobs(moved: DataFrame, pieces: DataFrame) -> DataFrame:

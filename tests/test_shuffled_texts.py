@@ -27,3 +27,9 @@ def test_changed_files_are_nested_without_a_shuffle_by_text(spark, tiny):
     t = Tables(spark, tiny)
     nested = documents.commit_documents_with_files(t.git_commits, trees.commit_changes(t.git_commits, t.git_trees), t.git_blobs)
     assert not re.search(r"hashpartitioning\([^)]*text#", plan_of(nested))
+
+
+def test_pieces_are_counted_where_their_blob_is(spark, tiny):
+    blobs = Tables(spark, tiny).git_blobs
+    pieces = renames.piece_counts(blobs, blobs.select("blob_id").distinct())
+    assert not re.search(r"hashpartitioning\([^)]*piece#", plan_of(pieces))
